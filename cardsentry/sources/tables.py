@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -77,10 +77,7 @@ class TableStore:
             parts.append(read_table(self.spark, self.seed, name))
         appended = self.path(name)
         if self._exists(appended):
-            reader = self.spark.read
-            if struct is not None:
-                reader = reader.schema(struct)
-            parts.append(reader.parquet(appended))
+            parts.append(self.spark.read.parquet(appended))
         if not parts:
             if struct is None:
                 raise FileNotFoundError(name)
@@ -92,19 +89,32 @@ class TableStore:
             out = out.unionByName(p)
         return out
 
-    def append(self, name: str, df: DataFrame) -> None:
+    def append(self, name: str, df: DataFrame, part: str | None = None) -> None:
+        """Append ``df`` as the part ``part`` of table ``name``.
+
+        Each part is its own folder written in overwrite mode, so re-running
+        the same part (a retried stream batch) replaces it instead of adding
+        rows twice. Without ``part`` a fresh token is used.
+        """
         struct = self.SCHEMAS.get(name)
         if struct is not None:
             df = conform(df, struct)
-        df.write.mode("append").parquet(self.path(name))
+        df.write.mode("overwrite").parquet(f"{self.path(name)}/part={part or new_part()}")
 
-    def write_side(self, name: str, df: DataFrame) -> None:
+    def write_side(self, name: str, df: DataFrame, part: str | None = None) -> None:
         """Append to a side table (quarantine, rejects, alerts) under the store."""
-        df.write.mode("append").parquet(self.path(name))
+        df.write.mode("overwrite").parquet(f"{self.path(name)}/part={part or new_part()}")
+
+    def side(self, name: str, exclude_part: str | None = None) -> DataFrame:
+        """A side table with its ``part`` column; rows of ``exclude_part`` left out."""
+        df = self.spark.read.parquet(self.path(name))
+        if exclude_part is not None:
+            df = df.where(F.col("part") != F.lit(exclude_part))
+        return df
 
-    def side(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
+    def has(self, name: str) -> bool:
+        return self._exists(self.path(name))
 
 
-def local_folder_exists(path: str) -> bool:
-    return os.path.exists(path)
+def new_part() -> str:
+    return "run-" + uuid.uuid4().hex[:12]
