@@ -182,3 +182,66 @@ def modes(long_df: DataFrame, group: str, value: str) -> DataFrame:
     return counts.groupBy(group).agg(
         F.min_by(F.col(value), F.struct(-F.col("_n"), F.col(value))).alias("mode")
     )
+
+
+_SIGN_BIT = -(1 << 63)
+
+
+def hashed_rank(df: DataFrame, by: list[str], hash_col: str, tiebreak: str, bits: int = 10,
+                name: str = "rank") -> DataFrame:
+    """1-based rank within ``by`` ordered by (``hash_col``, ``tiebreak``), for a uniform 64-bit hash.
+
+    The top ``bits`` bits of the hash (read as unsigned) are an order-preserving
+    bucket, so no sampling is needed: rows are ranked inside (group, bucket)
+    and shifted by the sizes of the earlier buckets of their group, taken
+    from a broadcast table of at most ``groups * 2^bits`` rows. The result is
+    a pure function of the rows, whatever the partitioning.
+    """
+    bucket = F.shiftrightunsigned(F.col(hash_col).bitwiseXOR(F.lit(_SIGN_BIT)), 64 - bits)
+    keyed = df.withColumn("_bucket", bucket)
+    local_w = Window.partitionBy(*by, "_bucket").orderBy(hash_col, tiebreak)
+    local = keyed.withColumn("_local", F.row_number().over(local_w))
+    sizes = keyed.groupBy(*by, "_bucket").agg(F.count(F.lit(1)).alias("_cnt"))
+    before = Window.partitionBy(*by).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(*by, "_bucket", F.coalesce(F.sum("_cnt").over(before), F.lit(0)).alias("_off"))
+    return (
+        local.join(F.broadcast(offsets), [*by, "_bucket"])
+        .withColumn(name, (F.col("_local") + F.col("_off")).cast("long"))
+        .drop("_bucket", "_local", "_off")
+    )
+
+
+# Distinct values one task may hold for Spark's exact ``percentile`` buffer.
+EXACT_BUFFER_LIMIT = 2_000_000
+
+
+def column_quantiles(
+    df: DataFrame, cols: list[str], probs: list[float], buffer_limit: int = EXACT_BUFFER_LIMIT
+) -> dict[tuple[str, float], float | None]:
+    """Exact linear-interpolation quantiles of numeric columns (NULLs ignored).
+
+    A first pass estimates each column's distinct count. Columns whose value
+    buffer stays under ``buffer_limit`` use Spark's exact ``percentile`` in one
+    aggregate; larger ones use the distributed ordered scan, so no task ever
+    holds an unbounded set of values. Returns {(column, prob): value}.
+    """
+    distinct = df.agg(*[F.approx_count_distinct(c).alias(c) for c in cols]).collect()[0]
+    small = [c for c in cols if distinct[c] <= buffer_limit]
+    large = [c for c in cols if distinct[c] > buffer_limit]
+    out: dict[tuple[str, float], float | None] = {}
+    if small:
+        row = df.agg(
+            *[F.percentile(F.col(c), F.array(*[F.lit(p) for p in probs])).alias(c) for c in small]
+        ).collect()[0]
+        for c in small:
+            values = row[c] or [None] * len(probs)
+            for p, v in zip(probs, values):
+                out[(c, p)] = v
+    if large:
+        long = df.select(*large).unpivot([], large, "feature", "value")
+        for r in exact_quantiles(long, "feature", "value", probs).collect():
+            out[(r["feature"], r["prob"])] = r["quantile"]
+    for c in cols:
+        for p in probs:
+            out.setdefault((c, p), None)
+    return out

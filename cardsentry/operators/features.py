@@ -1,9 +1,9 @@
 """Feature projection, gap filling (median / mode), scaling and derived features.
 
-Fill values are learned with distributed aggregates: exact medians through
-value counts and an ordered scan (no task holds a whole column), modes
-through value counts, and approximate medians with one ``percentile_approx``
-pass for very large tables. Learned fills are 12 numbers; they are applied
+Fill values are learned with distributed aggregates: exact medians with a
+size check (Spark's exact percentile while the value buffer is bounded, a
+distributed ordered scan beyond it), modes through value counts, and
+approximate medians with one ``percentile_approx`` pass for very large tables. Learned fills are 12 numbers; they are applied
 as literals so scoring needs no join.
 """
 
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from cardsentry import schema
 from cardsentry.functions.columns import clean_double, derived_features, missing
-from cardsentry.functions.scan import exact_quantiles, modes
+from cardsentry.functions.scan import column_quantiles, modes
 
 
 class MissingFeatureError(ValueError):
@@ -48,9 +48,11 @@ def _with_all_features(spark, cols: list[str], fills: DataFrame, counts: DataFra
 def median_fills(fit_rows: DataFrame, cols: list[str] | None = None) -> DataFrame:
     """(feature, fill, n_missing): exact interpolated median of each continuous feature."""
     cols = cols or schema.CONTINUOUS
-    q = exact_quantiles(long_values(fit_rows, cols), "feature", "value", [0.5])
-    fills = q.select("feature", F.col("quantile").alias("fill"))
-    return _with_all_features(fit_rows.sparkSession, cols, fills, _missing_counts(fit_rows, cols))
+    clean = fit_rows.select(*[clean_double(c).alias(c) for c in cols])
+    q = column_quantiles(clean, cols, [0.5])
+    spark = fit_rows.sparkSession
+    fills = spark.createDataFrame([(c, q[(c, 0.5)]) for c in cols], "feature string, fill double")
+    return _with_all_features(spark, cols, fills, _missing_counts(fit_rows, cols))
 
 
 def approx_median_fills(

@@ -11,6 +11,7 @@ from __future__ import annotations
 import itertools
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -18,7 +19,7 @@ from pyspark.sql import types as T
 from cardsentry import schema
 from cardsentry.functions.columns import clean_double, missing
 from cardsentry.functions.distributions import chi2_upper
-from cardsentry.functions.scan import exact_quantiles
+from cardsentry.functions.scan import column_quantiles
 from cardsentry.operators.features import apply_fills, learn_fills, model_features
 
 _TYPE_NAMES = {
@@ -100,36 +101,68 @@ def table_profile(transactions: DataFrame) -> DataFrame:
     )
 
 
-def pairwise_correlation(df: DataFrame, cols: list[str], names: tuple[str, str] = ("feature_a", "feature_b")) -> DataFrame:
-    """Pearson correlation of every ordered pair over pairwise-complete rows, in one pass.
+def _partial_moments(cols: list[str]):
+    """Per partition: pairwise-complete sums for every (i, j), from numpy matrix products."""
+    k = len(cols)
+
+    def run(batches):
+        n = np.zeros((k, k))
+        s1 = np.zeros((k, k))
+        s2 = np.zeros((k, k))
+        sxy = np.zeros((k, k))
+        for pdf in batches:
+            x = pdf[cols].to_numpy(dtype=float, na_value=np.nan)
+            present = ~np.isnan(x)
+            z = np.where(present, x, 0.0)
+            m = present.astype(float)
+            n += m.T @ m
+            s1 += z.T @ m
+            s2 += (z * z).T @ m
+            sxy += z.T @ z
+        ii, jj = np.triu_indices(k)
+        yield pd.DataFrame(
+            {
+                "i": ii.astype("int32"), "j": jj.astype("int32"), "n": n[ii, jj],
+                "sx": s1[ii, jj], "sy": s1[jj, ii], "sxx": s2[ii, jj], "syy": s2[jj, ii], "sxy": sxy[ii, jj],
+            }
+        )
+
+    return run
 
-    NULL when either side is constant on those rows or fewer than two rows remain.
+
+def pairwise_correlation(df: DataFrame, cols: list[str], names: tuple[str, str] = ("feature_a", "feature_b")) -> DataFrame:
+    """Pearson correlation of every ordered pair over pairwise-complete rows.
+
+    Each partition forms its co-moment matrices with numpy (masked matrix
+    products over Arrow batches) and emits one row per pair; Spark sums those
+    partial rows, so the shuffle carries ``pairs x partitions`` rows. Values
+    are shifted by each column's minimum first, which keeps the sums small and
+    makes a constant column exactly constant. NULL when either side is
+    constant on the pair's complete rows or fewer than two rows remain.
     """
-    aggs: list[Column] = []
-    pairs = list(itertools.combinations_with_replacement(range(len(cols)), 2))
-    for i, j in pairs:
-        a, b = cols[i], cols[j]
-        both = F.col(a).isNotNull() & F.col(b).isNotNull()
-        xa, xb = F.when(both, F.col(a)), F.when(both, F.col(b))
-        aggs += [
-            F.covar_samp(xa, xb).alias(f"cov_{i}_{j}"),
-            F.stddev_samp(xa).alias(f"sa_{i}_{j}"),
-            F.stddev_samp(xb).alias(f"sb_{i}_{j}"),
-        ]
-    row = df.agg(*aggs)
-    entries = []
-    for i, j in pairs:
-        cov, sa, sb = F.col(f"cov_{i}_{j}"), F.col(f"sa_{i}_{j}"), F.col(f"sb_{i}_{j}")
-        defined = (sa > 0) & (sb > 0)
-        if i == j:
-            corr = F.when(defined, F.lit(1.0))
-        else:
-            corr = F.when(defined, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), cov / (sa * sb))))
-        entries.append(F.struct(F.lit(cols[i]).alias("a"), F.lit(cols[j]).alias("b"), corr.alias("corr")))
-        if i != j:
-            entries.append(F.struct(F.lit(cols[j]).alias("a"), F.lit(cols[i]).alias("b"), corr.alias("corr")))
-    return row.select(F.explode(F.array(*entries)).alias("e")).select(
-        F.col("e.a").alias(names[0]), F.col("e.b").alias(names[1]), F.col("e.corr").alias("corr")
+    shifts = df.agg(*[F.min(F.col(c).cast("double")).alias(c) for c in cols])
+    shifted = df.crossJoin(F.broadcast(shifts.select(*[F.col(c).alias(f"_m_{c}") for c in cols]))).select(
+        *[(F.col(c).cast("double") - F.coalesce(F.col(f"_m_{c}"), F.lit(0.0))).alias(c) for c in cols]
+    )
+    schema_ = "i int, j int, n double, sx double, sy double, sxx double, syy double, sxy double"
+    sums = shifted.mapInPandas(_partial_moments(cols), schema_).groupBy("i", "j").agg(
+        *[F.sum(c).alias(c) for c in ("n", "sx", "sy", "sxx", "syy", "sxy")]
+    )
+    n = F.col("n")
+    cxy = F.col("sxy") - F.col("sx") * F.col("sy") / n
+    cxx = F.col("sxx") - F.col("sx") * F.col("sx") / n
+    cyy = F.col("syy") - F.col("sy") * F.col("sy") / n
+    defined = (n >= 2) & (cxx > 0) & (cyy > 0)
+    corr = F.when(F.col("i") == F.col("j"), F.when(defined, F.lit(1.0))).otherwise(
+        F.when(defined, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), cxy / F.sqrt(cxx * cyy))))
+    )
+    name = F.array(*[F.lit(c) for c in cols])
+    one_way = sums.select("i", "j", corr.alias("corr"))
+    other_way = one_way.where(F.col("i") != F.col("j")).select(F.col("j").alias("i"), F.col("i").alias("j"), "corr")
+    return one_way.unionByName(other_way).select(
+        F.element_at(name, F.col("i") + 1).alias(names[0]),
+        F.element_at(name, F.col("j") + 1).alias(names[1]),
+        "corr",
     )
 
 
@@ -149,24 +182,11 @@ def feature_correlation(features: DataFrame) -> DataFrame:
 
 def target_correlation(features: DataFrame) -> DataFrame:
     """Pearson correlation of each model feature with the label (16 rows)."""
-    aggs = []
-    for c in schema.MODEL_FEATURES:
-        x = F.col(c).cast("double")
-        both = x.isNotNull() & F.col("is_fraud").isNotNull()
-        xa, ya = F.when(both, x), F.when(both, F.col("is_fraud").cast("double"))
-        aggs += [F.covar_samp(xa, ya).alias(f"cov_{c}"), F.stddev_samp(xa).alias(f"sx_{c}"), F.stddev_samp(ya).alias(f"sy_{c}")]
-    row = features.agg(*aggs)
-    entries = [
-        F.struct(
-            F.lit(c).alias("feature"),
-            F.when(
-                (F.col(f"sx_{c}") > 0) & (F.col(f"sy_{c}") > 0),
-                F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.col(f"cov_{c}") / (F.col(f"sx_{c}") * F.col(f"sy_{c}")))),
-            ).alias("corr"),
-        )
-        for c in schema.MODEL_FEATURES
-    ]
-    return row.select(F.explode(F.array(*entries)).alias("e")).select("e.feature", "e.corr")
+    cols = schema.MODEL_FEATURES + [schema.LABEL]
+    matrix = pairwise_correlation(features, cols)
+    return matrix.where(
+        (F.col("feature_b") == schema.LABEL) & (F.col("feature_a") != schema.LABEL)
+    ).select(F.col("feature_a").alias("feature"), "corr")
 
 
 def top_correlations(features: DataFrame, k: int = 5) -> DataFrame:
@@ -254,10 +274,9 @@ def iqr_outliers(imputed: DataFrame, cols: list[str] | None = None, approximate:
             "feature", F.col("qs")[0].alias("q1"), F.col("qs")[1].alias("q3")
         )
     else:
-        qs = exact_quantiles(long, "feature", "value", [0.25, 0.75])
-        q = qs.groupBy("feature").agg(
-            F.max(F.when(F.col("prob") == 0.25, F.col("quantile"))).alias("q1"),
-            F.max(F.when(F.col("prob") == 0.75, F.col("quantile"))).alias("q3"),
+        qs = column_quantiles(imputed.select(*cols), cols, [0.25, 0.75])
+        q = imputed.sparkSession.createDataFrame(
+            [(c, qs[(c, 0.25)], qs[(c, 0.75)]) for c in cols], "feature string, q1 double, q3 double"
         )
     fences = q.select(
         "feature", "q1", "q3",

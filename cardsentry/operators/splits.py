@@ -1,8 +1,9 @@
 """Seeded, exactly stratified splits and folds that do not depend on partitioning.
 
 Each row gets a pseudo-random key from ``xxhash64(seed, id)``; rows are ranked
-by that key within their class with a distributed ordered scan, and the class
-quota is cut on the rank. Membership depends only on the seed and the ids.
+by that key within their class, in hash-prefix buckets with broadcast offsets
+(no single-task window, no sampling), and the class quota is cut on the rank.
+Membership depends only on the seed and the ids.
 """
 
 from __future__ import annotations
@@ -10,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardsentry.functions.scan import ordered_rank
+from cardsentry.functions.scan import hashed_rank
 
 DEFAULT_SEED = 42
 
@@ -18,7 +19,7 @@ DEFAULT_SEED = 42
 def _class_ranks(rows: DataFrame, seed: int, salt: str) -> DataFrame:
     key = F.xxhash64(F.lit(seed), F.lit(salt), F.col("id"))
     keyed = rows.select("id", "is_fraud", key.alias("_key"))
-    ranked = ordered_rank(keyed, ["is_fraud"], ["_key", "id"], name="_rank")
+    ranked = hashed_rank(keyed, ["is_fraud"], "_key", "id", name="_rank")
     sizes = rows.groupBy("is_fraud").agg(F.count(F.lit(1)).alias("_n_class"))
     return ranked.join(F.broadcast(sizes), "is_fraud", "left")
 

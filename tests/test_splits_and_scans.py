@@ -78,3 +78,37 @@ def test_exact_quantiles_match_numpy(spark):
     got = {r["prob"]: r["quantile"] for r in exact_quantiles(df, "feature", "value", [0.25, 0.5, 0.75]).collect()}
     for p in (0.25, 0.5, 0.75):
         assert got[p] == pytest.approx(float(np.quantile(values, p)))
+
+
+def test_both_quantile_paths_agree(spark):
+    from cardsentry.functions.scan import column_quantiles
+
+    rng = np.random.default_rng(2)
+    rows = [(float(a), float(b) if i % 7 else None) for i, (a, b) in enumerate(rng.normal(0, 5, (801, 2)))]
+    df = spark.createDataFrame(rows, "a double, b double")
+    exact = column_quantiles(df, ["a", "b"], [0.25, 0.5, 0.75])
+    scanned = column_quantiles(df, ["a", "b"], [0.25, 0.5, 0.75], buffer_limit=0)
+    for key, value in exact.items():
+        assert scanned[key] == pytest.approx(value)
+    assert exact[("a", 0.5)] == pytest.approx(float(np.median([r[0] for r in rows])))
+
+
+def test_pairwise_correlation_matches_pandas(spark):
+    import pandas as pd
+
+    from cardsentry.operators.profiling import pairwise_correlation
+
+    rng = np.random.default_rng(4)
+    base = rng.normal(0, 1, (500, 1))
+    data = np.hstack([base, base * 2 + rng.normal(0, 0.5, (500, 1)), rng.normal(10, 3, (500, 1)), np.full((500, 1), 3.3)])
+    data[rng.random((500, 4)) < 0.1] = np.nan
+    pdf = pd.DataFrame(data, columns=["a", "b", "c", "k"])
+    df = spark.createDataFrame([tuple(None if np.isnan(v) else float(v) for v in r) for r in data],
+                               "a double, b double, c double, k double").repartition(3)
+    got = {(r["feature_a"], r["feature_b"]): r["corr"] for r in pairwise_correlation(df, list(pdf.columns)).collect()}
+    want = pdf.corr()
+    for a in "abc":
+        for b in "abc":
+            assert got[(a, b)] == pytest.approx(want.loc[a, b], abs=1e-9)
+        assert got[(a, "k")] is None and got[("k", a)] is None
+    assert got[("k", "k")] is None
