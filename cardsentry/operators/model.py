@@ -162,11 +162,12 @@ def fit(train: DataFrame, params: dict | None = None, seed: int = DEFAULT_SEED)
     neg, pos = check_classes(train)
     weight = neg / pos
     rows = fit_rows(train, weight)
-    # Boosting runs a few jobs per tree level; keep the task count in line with
-    # the data size (about 1M rows per partition) so small fits are not
-    # dominated by scheduling, while large fits keep full parallelism.
-    n_parts = max(1, min(rows.rdd.getNumPartitions(), (neg + pos) // 1_000_000 + 1))
-    rows = rows.repartition(n_parts).persist() if n_parts < rows.rdd.getNumPartitions() else rows.persist()
+    # Boosting runs a few jobs per tree level; size partitions at about 10k rows
+    # so small fits are not dominated by task scheduling, while large inputs
+    # keep their full parallelism.
+    parallelism = rows.sparkSession.sparkContext.defaultParallelism
+    n_parts = max(1, min(parallelism, (neg + pos) // 10_000 + 1))
+    rows = rows.repartition(n_parts).persist() if (neg + pos) < 10_000 * parallelism else rows.persist()
     try:
         model = build_pipeline(params, seed).fit(rows)
     finally:

@@ -270,9 +270,11 @@ def iqr_outliers(imputed: DataFrame, cols: list[str] | None = None, approximate:
         row = imputed.agg(
             *[F.percentile_approx(F.col(c), [0.25, 0.75], accuracy).alias(c) for c in cols]
         )
-        q = row.unpivot([], cols, "feature", "qs").select(
-            "feature", F.col("qs")[0].alias("q1"), F.col("qs")[1].alias("q3")
+        per_feature = F.array(
+            *[F.struct(F.lit(c).alias("feature"), F.get(F.col(c), 0).alias("q1"), F.get(F.col(c), 1).alias("q3"))
+              for c in cols]
         )
+        q = row.select(F.inline(per_feature))
     else:
         qs = column_quantiles(imputed.select(*cols), cols, [0.25, 0.75])
         q = imputed.sparkSession.createDataFrame(
