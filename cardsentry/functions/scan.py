@@ -15,6 +15,8 @@ lost executor recovers them from the checkpoint instead of re-sampling.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -187,7 +189,12 @@ def modes(long_df: DataFrame, group: str, value: str) -> DataFrame:
 _SIGN_BIT = -(1 << 63)
 
 
-def hashed_rank(df: DataFrame, by: list[str], hash_col: str, tiebreak: str, bits: int = 10,
+def hash_bucket_bits(df: DataFrame) -> int:
+    """Bucket bits for ``hashed_rank``: 16 buckets per shuffle partition, 2^10 to 2^20."""
+    return max(10, min(20, math.ceil(math.log2(max(1, _width(df)))) + 4))
+
+
+def hashed_rank(df: DataFrame, by: list[str], hash_col: str, tiebreak: str, bits: int | None = None,
                 name: str = "rank") -> DataFrame:
     """1-based rank within ``by`` ordered by (``hash_col``, ``tiebreak``), for a uniform 64-bit hash.
 
@@ -197,6 +204,7 @@ def hashed_rank(df: DataFrame, by: list[str], hash_col: str, tiebreak: str, bits
     from a broadcast table of at most ``groups * 2^bits`` rows. The result is
     a pure function of the rows, whatever the partitioning.
     """
+    bits = bits or hash_bucket_bits(df)
     bucket = F.shiftrightunsigned(F.col(hash_col).bitwiseXOR(F.lit(_SIGN_BIT)), 64 - bits)
     keyed = df.withColumn("_bucket", bucket)
     local_w = Window.partitionBy(*by, "_bucket").orderBy(hash_col, tiebreak)

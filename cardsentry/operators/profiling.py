@@ -130,6 +130,22 @@ def _partial_moments(cols: list[str]):
     return run
 
 
+def pairwise_moments(df: DataFrame, cols: list[str]) -> DataFrame:
+    """Pairwise-complete sums per unordered pair (i <= j) of ``cols``.
+
+    Columns: i, j, n, sx, sy, sxx, syy, sxy, where x is column i and y column
+    j, both shifted by their column minimum, over rows where both are present.
+    """
+    shifts = df.agg(*[F.min(F.col(c).cast("double")).alias(c) for c in cols])
+    shifted = df.crossJoin(F.broadcast(shifts.select(*[F.col(c).alias(f"_m_{c}") for c in cols]))).select(
+        *[(F.col(c).cast("double") - F.coalesce(F.col(f"_m_{c}"), F.lit(0.0))).alias(c) for c in cols]
+    )
+    schema_ = "i int, j int, n double, sx double, sy double, sxx double, syy double, sxy double"
+    return shifted.mapInPandas(_partial_moments(cols), schema_).groupBy("i", "j").agg(
+        *[F.sum(c).alias(c) for c in ("n", "sx", "sy", "sxx", "syy", "sxy")]
+    )
+
+
 def pairwise_correlation(df: DataFrame, cols: list[str], names: tuple[str, str] = ("feature_a", "feature_b")) -> DataFrame:
     """Pearson correlation of every ordered pair over pairwise-complete rows.
 
@@ -140,14 +156,7 @@ def pairwise_correlation(df: DataFrame, cols: list[str], names: tuple[str, str]
     makes a constant column exactly constant. NULL when either side is
     constant on the pair's complete rows or fewer than two rows remain.
     """
-    shifts = df.agg(*[F.min(F.col(c).cast("double")).alias(c) for c in cols])
-    shifted = df.crossJoin(F.broadcast(shifts.select(*[F.col(c).alias(f"_m_{c}") for c in cols]))).select(
-        *[(F.col(c).cast("double") - F.coalesce(F.col(f"_m_{c}"), F.lit(0.0))).alias(c) for c in cols]
-    )
-    schema_ = "i int, j int, n double, sx double, sy double, sxx double, syy double, sxy double"
-    sums = shifted.mapInPandas(_partial_moments(cols), schema_).groupBy("i", "j").agg(
-        *[F.sum(c).alias(c) for c in ("n", "sx", "sy", "sxx", "syy", "sxy")]
-    )
+    sums = pairwise_moments(df, cols)
     n = F.col("n")
     cxy = F.col("sxy") - F.col("sx") * F.col("sy") / n
     cxx = F.col("sxx") - F.col("sx") * F.col("sx") / n
@@ -223,24 +232,22 @@ def missing_patterns(transactions: DataFrame, cols: list[str] | None = None) ->
 def little_mcar_test(transactions: DataFrame, cols: list[str] | None = None) -> DataFrame:
     """Little's MCAR chi-square test (simplified, without an EM step).
 
-    The per-pattern means come from one grouped aggregate and the mean
-    vector and pairwise-complete covariance from one wide aggregate; the
-    matrix algebra then runs on those few hundred numbers.
+    The per-pattern means come from one grouped aggregate, the mean vector
+    from one aggregate and the pairwise-complete covariance from the
+    per-partition co-moment sums; the matrix algebra then runs on those few
+    hundred numbers.
     """
     cols = cols or schema.NUMERIC_FEATURES
     p = len(cols)
     spark = transactions.sparkSession
     clean = transactions.select(*[clean_double(c).alias(c) for c in cols])
-    cov_aggs = [F.avg(c).alias(f"mu_{i}") for i, c in enumerate(cols)]
-    for i, j in itertools.combinations_with_replacement(range(p), 2):
-        a, b = cols[i], cols[j]
-        cov_aggs.append(F.covar_samp(F.col(a), F.col(b)).alias(f"s_{i}_{j}"))
-    stats = clean.agg(*cov_aggs).collect()[0]
-    mu = np.array([stats[f"mu_{i}"] if stats[f"mu_{i}"] is not None else np.nan for i in range(p)])
+    means = clean.agg(*[F.avg(c).alias(c) for c in cols]).collect()[0]
+    mu = np.array([means[c] if means[c] is not None else np.nan for c in cols])
     S = np.full((p, p), np.nan)
-    for i, j in itertools.combinations_with_replacement(range(p), 2):
-        v = stats[f"s_{i}_{j}"]
-        S[i, j] = S[j, i] = np.nan if v is None else v
+    for r in pairwise_moments(clean, cols).collect():
+        n = r["n"]
+        if n >= 2:
+            S[r["i"], r["j"]] = S[r["j"], r["i"]] = (r["sxy"] - r["sx"] * r["sy"] / n) / (n - 1)
     patterns = missing_patterns(transactions, cols).collect()
     chi = 0.0
     dof_sum = 0

@@ -25,8 +25,15 @@ def as_of_literal(as_of: dt.datetime | str | None) -> Column:
 
 
 def unscored_transactions(transactions: DataFrame, predictions: DataFrame) -> DataFrame:
-    """Transactions with no prediction under any model version (left anti join on id)."""
-    scored_ids = predictions.select(F.col("transaction_id").alias("id")).where(F.col("id").isNotNull())
+    """Transactions with no prediction under any model version (left anti join on id).
+
+    Scored ids are deduplicated first: the partial aggregation collapses a
+    transaction scored many times (a hot key) before the shuffle, and the join
+    reuses that hash partitioning.
+    """
+    scored_ids = (
+        predictions.select(F.col("transaction_id").alias("id")).where(F.col("id").isNotNull()).distinct()
+    )
     return transactions.join(scored_ids, "id", "left_anti").select(*schema.TRANSACTION_COLUMNS)
 
 

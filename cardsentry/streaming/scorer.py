@@ -68,15 +68,19 @@ def handle_batch(
             "topic_partition", "msg_offset", "produced_at", "payload", "reason"
         )
         if store.has(DEAD_LETTERS):
-            seen = store.side(DEAD_LETTERS, exclude_part=part).select("topic_partition", "msg_offset")
-            dead = dead.join(seen, ["topic_partition", "msg_offset"], "left_anti")
+            keys = ["topic_partition", "msg_offset"]
+            seen = store.side(DEAD_LETTERS, exclude_part=part).select(*keys).join(dead.select(*keys), keys, "left_semi")
+            dead = dead.join(seen, keys, "left_anti")
         with_retry(lambda: store.write_side(DEAD_LETTERS, dead, part=part))
 
         valid = rows.where(F.col("reason").isNull()).dropDuplicates(["id"])
         stored = _predictions_without(store, part)
-        fresh = valid.join(
-            stored.select(F.col("transaction_id").alias("id")), "id", "left_anti"
-        )
+        # Look up only this batch's ids in the log: the semi join's right side is
+        # the micro-batch (bounded by the trigger size), so adaptive execution can
+        # broadcast it instead of shuffling the whole log every batch.
+        batch_ids = valid.select("id")
+        seen = stored.select(F.col("transaction_id").alias("id")).join(batch_ids, "id", "left_semi")
+        fresh = valid.join(seen.distinct(), "id", "left_anti")
         records, _ = model_ops.score_records(model, fresh, threshold, model_version, None)
         records = records.persist()
         appended = pred_ops.append_predictions(records, stored, None)
