@@ -322,6 +322,8 @@ def profile_report(transactions: DataFrame) -> DataFrame:
         rows(iqr_outliers(imputed), "iqr_outliers", "feature", ["q1", "q3", "lower", "upper", "n_outliers"]),
         rows(target_correlation(feats), "target_correlation", "feature", ["corr"]),
         rows(underage_count(transactions).withColumn("item", F.lit("customer_age")), "underage", "item", ["underage"]),
+        rows(imputed.agg(sum(F.count_if(missing(c)) for c in schema.RAW_FEATURES).alias("gaps_after_fill"))
+             .withColumn("item", F.lit("model_features")), "imputation", "item", ["gaps_after_fill"]),
         rows(transactions.groupBy(F.col("is_fraud").alias("item")).agg((F.count(F.lit(1)) / F.lit(n)).alias("share"),
                                                                       F.count(F.lit(1)).alias("n_rows")),
              "class_balance", "item", ["n_rows", "share"]),

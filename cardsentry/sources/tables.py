@@ -118,3 +118,64 @@ class TableStore:
 
 def new_part() -> str:
     return "run-" + uuid.uuid4().hex[:12]
+
+
+def jdbc_table(
+    spark: SparkSession,
+    url: str,
+    table: str,
+    properties: dict | None = None,
+    partition_column: str = "id",
+    num_partitions: int | None = None,
+) -> DataFrame:
+    """Read a database table in parallel ranges of ``partition_column``.
+
+    The bounds come from one ``min``/``max`` query; each of ``num_partitions``
+    tasks then reads its own id range, so the scan is not a single connection.
+    Needs the database's JDBC driver on the classpath.
+    """
+    props = dict(properties or {})
+    bounds = spark.read.jdbc(
+        url,
+        f"(SELECT MIN({partition_column}) AS lo, MAX({partition_column}) AS hi FROM {table}) bounds",
+        properties=props,
+    ).collect()[0]
+    if bounds["lo"] is None:
+        return spark.read.jdbc(url, table, properties=props)
+    return spark.read.jdbc(
+        url,
+        table,
+        column=partition_column,
+        lowerBound=int(bounds["lo"]),
+        upperBound=int(bounds["hi"]) + 1,
+        numPartitions=num_partitions or spark.sparkContext.defaultParallelism,
+        properties=props,
+    )
+
+
+def kafka_messages(
+    spark: SparkSession,
+    bootstrap_servers: str,
+    topic: str = "transactions",
+    starting_offsets: str = "earliest",
+    max_offsets_per_trigger: int | None = 100_000,
+) -> DataFrame:
+    """The transaction topic as a stream with the message-table columns.
+
+    ``maxOffsetsPerTrigger`` bounds each micro-batch, which keeps the
+    scorer's per-batch lookups small. Needs the Kafka connector on the classpath.
+    """
+    reader = (
+        spark.readStream.format("kafka")
+        .option("kafka.bootstrap.servers", bootstrap_servers)
+        .option("subscribe", topic)
+        .option("startingOffsets", starting_offsets)
+    )
+    if max_offsets_per_trigger:
+        reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
+    return reader.load().select(
+        F.col("offset").alias("msg_offset"),
+        F.col("partition").alias("topic_partition"),
+        F.col("timestamp").alias("produced_at"),
+        F.col("value").cast("string").alias("payload"),
+    )

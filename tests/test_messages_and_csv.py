@@ -116,3 +116,19 @@ def test_missing_label_rejects_the_line(spark):
     df = spark.createDataFrame([("f.csv", 2, *(["1"] * 12), "NaN")],
                                "source_file string, line_no long, " + ", ".join(f"{c} string" for c in cols))
     assert csv_upload.parse_csv_rows(df).collect()[0]["bad_columns"] == ["is_fraud"]
+
+
+def test_reading_raw_upload_files(spark, tmp_path):
+    # Made-up upload for the test: a header, two good lines and a bad one.
+    header = ("transaction_amount,hour_of_day,is_weekend,num_items,customer_age,prev_transactions,"
+              "distance_from_home,device_type,network_quality,is_first_transaction,store_type,velocity_score,is_fraud")
+    lines = [header, "150.0,2,False,3.0,35,5,20,1,75,0,0,5,0", " 1.5e+02 ,NaN,true,2,,1,2,0,9,1,1,2,1",
+             "abc,1,0,1,1,1,1,1,1,1,1,1,0"]
+    (tmp_path / "upload.csv").write_text("\n".join(lines) + "\n")
+    raw = csv_upload.read_uploads(spark, str(tmp_path / "upload.csv"))
+    parsed = {r["line_no"]: r for r in csv_upload.parse_csv_rows(raw).collect()}
+    assert sorted(parsed) == [2, 3, 4]
+    assert parsed[2]["num_items"] == 3 and parsed[2]["is_weekend"] is False and parsed[2]["bad_columns"] == []
+    assert parsed[3]["transaction_amount"] == 150.0 and parsed[3]["hour_of_day"] is None
+    assert parsed[3]["customer_age"] is None and parsed[3]["bad_columns"] == []
+    assert parsed[4]["bad_columns"] == ["transaction_amount"]
