@@ -43,6 +43,7 @@ def read_trees(spark: SparkSession, gbt_path: str, tree_weights: list[float]) ->
         "nodeData.rightChild",
         F.col("nodeData.split.featureIndex").alias("feature"),
         F.get(F.col("nodeData.split.leftCategoriesOrThreshold"), 0).alias("threshold"),
+        F.col("nodeData.gain").alias("gain"),
     ).toPandas()
     wmap = dict(enumerate(tree_weights))
     trees = []
@@ -58,6 +59,7 @@ def read_trees(spark: SparkSession, gbt_path: str, tree_weights: list[float]) ->
                 "right": grp["rightChild"].to_numpy(int),
                 "feature": grp["feature"].to_numpy(int),
                 "threshold": grp["threshold"].to_numpy(float),
+                "gain": grp["gain"].to_numpy(float),
             }
         )
     return trees
@@ -152,6 +154,16 @@ def margin(x: np.ndarray, trees: list[dict]) -> np.ndarray:
     return out
 
 
+def gain_importance(trees: list[dict], n_features: int) -> np.ndarray:
+    """Each feature's share of the total split gain (impurity decrease times node cover)."""
+    total = np.zeros(n_features)
+    for tree in trees:
+        internal = tree["left"] >= 0
+        np.add.at(total, tree["feature"][internal], tree["gain"][internal] * tree["cover"][internal])
+    s = total.sum()
+    return total / s if s > 0 else total
+
+
 def gbt_stage_path(model_path: str, model: PipelineModel) -> str:
     """Folder of the boosted-tree stage inside a saved pipeline."""
     uid = model.stages[-1].uid

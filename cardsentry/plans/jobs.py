@@ -312,8 +312,13 @@ def monitor_drift(
     prediction_threshold: float = 0.1,
     registry: model_ops.ModelRegistry | None = None,
     retrain: bool = False,
+    retrain_params: dict | None = None,
 ) -> DataFrame:
-    """Compare the baseline and current windows, store the report and decide on retraining."""
+    """Compare the baseline and current windows, store the report and decide on retraining.
+
+    With ``retrain`` and a registry, a flagged report starts training right away
+    (``retrain_params`` or the defaults) and registers the new model.
+    """
     tx, log_ = store.read("transactions"), store.read("predictions")
     ref = win_ops.reference_window(tx, n).persist()
     cur = win_ops.current_window(tx, log_, as_of, days, n).persist()
@@ -337,7 +342,8 @@ def monitor_drift(
     stored = out.drop("needs_retrain").withColumn("id", F.lit(previous + 1).cast("long"))
     store.append("drift_reports", stored)
     if retrain and r["needs_retrain"] and registry is not None:
-        train_fraud_model(spark, store, registry)
+        log.warning("retraining after drift")
+        train_fraud_model(spark, store, registry, retrain_params)
     return out
 
 
@@ -376,9 +382,17 @@ def holdout_rows(spark: SparkSession, registry: model_ops.ModelRegistry, store:
     return tx.join(split.where(F.col("split") == "test").select("id"), "id", "left_semi")
 
 
-def feature_importance(model: PipelineModel, spark: SparkSession) -> DataFrame:
-    """The 16 features ranked by the model's normalised importance (ties by name)."""
-    imp = sorted(model_ops.feature_importance(model), key=lambda t: (-t[1], t[0]))
+def feature_importance(model: PipelineModel, model_path: str, spark: SparkSession) -> DataFrame:
+    """The 16 features ranked by their share of the trees' total split gain (ties by name).
+
+    Gain is read from the saved node table (impurity decrease times node
+    cover, summed over every split on the feature in every tree).
+    """
+    trees = explain_ops.read_trees(
+        spark, explain_ops.gbt_stage_path(model_path, model), list(model.stages[-1].treeWeights)
+    )
+    shares = explain_ops.gain_importance(trees, len(schema.MODEL_FEATURES))
+    imp = sorted(zip(schema.MODEL_FEATURES, map(float, shares)), key=lambda t: (-t[1], t[0]))
     return spark.createDataFrame(
         [(i + 1, f, v) for i, (f, v) in enumerate(imp)], "rank int, feature string, importance double"
     )

@@ -83,8 +83,8 @@ def weekly_retrain(spark: SparkSession, folder: str, n_trials: int = 2, space: d
 
 
 def feature_importance(spark: SparkSession, folder: str) -> DataFrame:
-    model, _, _ = production_model(spark, folder)
-    return jobs.feature_importance(model, spark)
+    model, version, registry = production_model(spark, folder)
+    return jobs.feature_importance(model, registry.model_path(jobs.MODEL_NAME, version), spark)
 
 
 def shap_values(spark: SparkSession, folder: str) -> DataFrame:
@@ -147,8 +147,11 @@ def score_request_table(spark: SparkSession, folder: str, threshold: float = 0.5
 
 
 def monitor_drift(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
+    """Drift report for the folder; when retraining is called for, a model is trained
+    and registered in this run's own registry."""
     store = _store(spark, folder, "drift")
-    return jobs.monitor_drift(spark, store, as_of)
+    registry = model_ops.ModelRegistry(spark, f"{store.root}/models")
+    return jobs.monitor_drift(spark, store, as_of, registry=registry, retrain=True)
 
 
 def ingest_transactions_csv(spark: SparkSession, folder: str) -> DataFrame:

@@ -131,3 +131,40 @@ def test_treeshap_is_exact_and_additive(spark, fitted, tmp_path):
         assert base + got.sum() == pytest.approx(margins[k], abs=1e-6)
         if k < 5:
             assert got == pytest.approx(brute_shapley(x[k], trees, len(schema.MODEL_FEATURES)), abs=1e-9)
+
+
+def test_gain_importance_shares(spark, fitted, tmp_path):
+    _, model, _ = fitted
+    path = str(tmp_path / "m")
+    model.write().overwrite().save(path)
+    trees = explain.read_trees(spark, explain.gbt_stage_path(path, model), list(model.stages[-1].treeWeights))
+    shares = explain.gain_importance(trees, len(schema.MODEL_FEATURES))
+    used = {int(f) for t in trees for f, l in zip(t["feature"], t["left"]) if l >= 0}
+    assert shares.sum() == pytest.approx(1.0) and (shares >= 0).all()
+    for i in range(len(schema.MODEL_FEATURES)):
+        if i not in used:
+            assert shares[i] == 0.0
+
+
+def test_retrain_starts_when_drift_is_flagged(spark, tmp_path):
+    from cardsentry.plans import jobs
+    from cardsentry.sources.tables import TableStore
+
+    # Made-up tables: a baseline and a later, shifted, recently scored period.
+    tx = made_up_transactions(spark, n=300)
+    shifted = tx.withColumn("distance_from_home", F.col("distance_from_home") + 1000.0)
+    tables = str(tmp_path / "tables")
+    tx.where("id < 150").unionByName(shifted.where("id >= 150")).write.parquet(f"{tables}/transactions.parquet")
+    preds = shifted.where("id >= 150").selectExpr(
+        "id", "id AS transaction_id", "0.9 AS fraud_probability", "true AS predicted_fraud", "0.5 AS threshold",
+        "'v0' AS model_version", "TIMESTAMP '2025-03-28 00:00:00' AS predicted_at")
+    preds.write.parquet(f"{tables}/predictions.parquet")
+    store = TableStore(spark, tables, str(tmp_path / "store"))
+    registry = model_ops.ModelRegistry(spark, str(tmp_path / "models"))
+    report = jobs.monitor_drift(
+        spark, store, registry=registry, retrain=True, share_threshold=0.05, retrain_params=SMALL
+    ).collect()[0]
+    assert report["data_drift_detected"] and report["prediction_drift_detected"] and report["needs_retrain"]
+    assert store.read("drift_reports").count() == 1
+    _, version = registry.load(jobs.MODEL_NAME)
+    assert version.startswith("gbt-")
