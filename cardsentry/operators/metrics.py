@@ -156,6 +156,33 @@ def production_model_quality(pairs: DataFrame) -> DataFrame:
     )
 
 
+# Decision thresholds examined by the sweep: 0.05 to 0.95 in steps of 0.05.
+SWEEP_THRESHOLDS = [round(0.05 * k, 2) for k in range(1, 20)]
+
+
+def threshold_sweep(pairs: DataFrame, thresholds: list[float] | None = None) -> DataFrame:
+    """Precision, recall and F1 of ``score >= t`` for each threshold, in one pass.
+
+    Helps choose the decision threshold: each row says how many pairs would be
+    flagged and how good those flags are (precision 0 when nothing is flagged).
+    """
+    thresholds = thresholds or SWEEP_THRESHOLDS
+    s, y = F.col("score"), F.col("label")
+    aggs = [F.count_if(y == 1).alias("pos")]
+    for i, t in enumerate(thresholds):
+        aggs += [F.count_if(s >= F.lit(t)).alias(f"f{i}"), F.count_if((s >= F.lit(t)) & (y == 1)).alias(f"t{i}")]
+    row = pairs.agg(*aggs)
+    entries = []
+    for i, t in enumerate(thresholds):
+        flagged, tp = F.col(f"f{i}"), F.col(f"t{i}")
+        p, r, f = _prf(tp, flagged - tp, F.col("pos") - tp)
+        entries.append(
+            F.struct(F.lit(float(t)).alias("threshold"), flagged.cast("long").alias("n_flagged"),
+                     p.alias("precision"), r.alias("recall"), f.alias("f1"))
+        )
+    return row.select(F.inline(F.array(*entries)))
+
+
 _PAIRS = """pairs AS (SELECT t.is_fraud AS label, p.fraud_probability AS score,
   CAST(p.predicted_fraud AS INT) AS predicted, p.model_version
   FROM predictions p JOIN transactions t ON t.id = p.transaction_id)"""
@@ -229,3 +256,14 @@ SELECT r.model_version, r.n_pairs, m.fraud_rate, m.flagged_rate,
   CASE WHEN m.precision + m.recall = 0 THEN 0
        ELSE 2 * m.precision * m.recall / (m.precision + m.recall) END AS f1
 FROM r JOIN m USING (model_version)"""
+
+THRESHOLD_SWEEP_SQL = f"""WITH {_PAIRS},
+t AS (SELECT round(0.05 * k, 2) AS threshold FROM range(1, 20) r(k)),
+k AS (SELECT t.threshold, count(p.label) FILTER (WHERE p.score >= t.threshold) AS n_flagged,
+  count(p.label) FILTER (WHERE p.score >= t.threshold AND p.label = 1) AS tp,
+  (SELECT count(*) FROM pairs WHERE label = 1) AS pos
+  FROM t CROSS JOIN pairs p GROUP BY t.threshold),
+m AS (SELECT *, coalesce(tp / nullif(n_flagged, 0), 0) AS precision, coalesce(tp / nullif(pos, 0), 0) AS recall FROM k)
+SELECT threshold, n_flagged, precision, recall,
+  CASE WHEN precision + recall = 0 THEN 0 ELSE 2 * precision * recall / (precision + recall) END AS f1
+FROM m"""

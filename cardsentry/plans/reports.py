@@ -108,6 +108,10 @@ def classification_report(spark: SparkSession, folder: str) -> DataFrame:
     return metric_ops.classification_report(_pairs(spark, folder))
 
 
+def threshold_sweep(spark: SparkSession, folder: str) -> DataFrame:
+    return metric_ops.threshold_sweep(_pairs(spark, folder))
+
+
 def production_model_quality(spark: SparkSession, folder: str) -> DataFrame:
     return metric_ops.production_model_quality(_pairs(spark, folder))
 
