@@ -20,6 +20,8 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cardsentry.session import reliable_checkpoint
+
 _POS_MASK = (1 << 33) - 1
 
 
@@ -33,7 +35,7 @@ def _as_cols(items) -> list[Column]:
 
 def _materialize(df: DataFrame) -> DataFrame:
     """Checkpoint ``df`` (reliably, to the shared checkpoint folder) and read it back."""
-    return df.checkpoint(eager=True)
+    return reliable_checkpoint(df)
 
 
 def ordered_rank(df: DataFrame, by: list[str], order: list, name: str = "rank") -> DataFrame:

@@ -28,6 +28,7 @@ from cardsentry.operators import validation as valid_ops
 from cardsentry.operators import windows as win_ops
 from cardsentry.operators.metrics import precision_recall_f1, ranking_metrics
 from cardsentry.sources import csv_upload
+from cardsentry.session import reliable_checkpoint
 from cardsentry.sources.tables import TableStore, conform
 
 log = logging.getLogger(__name__)
@@ -362,7 +363,7 @@ def ingest_transactions_csv(
         done = store.side("loaded_lines").select("source_file", "line_no")
         fresh = landing.join(done, ["source_file", "line_no"], "left_anti")
     accepted, rejected = csv_upload.ingest_lines(fresh, store.read("transactions"))
-    accepted = accepted.checkpoint(eager=True)
+    accepted = reliable_checkpoint(accepted)
     run = f"ingest-{registry_token()}"
     store.append("transactions", accepted, part=run)
     store.write_side("quarantine", rejected, part=run)

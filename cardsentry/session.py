@@ -6,7 +6,7 @@ import os
 import uuid
 import zipfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC times, adaptive execution with skew
 # handling, and Arrow for the few pandas stages.
@@ -74,3 +74,16 @@ def ship_library(spark: SparkSession) -> None:
                     zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
     spark.sparkContext.addPyFile(archive)
     spark.conf.set("spark.cardsentry.shipped", "true")
+
+
+def reliable_checkpoint(df: DataFrame) -> DataFrame:
+    """Checkpoint ``df`` eagerly into the shared checkpoint folder and read it back.
+
+    Used where one evaluation must feed several reads (sampled range bounds,
+    row numbering); a lost executor then recovers the rows from the folder.
+    """
+    spark = df.sparkSession
+    jsc = spark.sparkContext._jsc.sc()
+    if jsc.getCheckpointDir().isEmpty():
+        spark.sparkContext.setCheckpointDir(checkpoint_dir(spark))
+    return df.checkpoint(eager=True)
