@@ -60,3 +60,13 @@ def test_running_counts_equal_batch_counts(spark, setup, tmp_path):
     want = {r["predicted_fraud"]: r["n_predictions"]
             for r in prediction_stats.prediction_counts(read_table(spark, folder, "predictions")).collect()}
     assert got == want
+
+
+def test_stream_prediction_ids_are_new_and_distinct(spark, setup, tmp_path):
+    folder, model = setup
+    store = TableStore(spark, folder, str(tmp_path / "store"))
+    run(spark, folder, model, store, str(tmp_path / "ck"))
+    out = store.side("predictions").where(F.col("part").startswith("scorer"))
+    before = read_table(spark, folder, "predictions").agg(F.max("id")).collect()[0][0]
+    ids = [r["id"] for r in out.select("id").collect()]
+    assert len(ids) == len(set(ids)) and min(ids) > before
