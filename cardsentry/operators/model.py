@@ -114,10 +114,9 @@ def gbt_params(params: dict | None) -> tuple[dict, list[str]]:
     return out, unsupported
 
 
-def build_pipeline(params: dict | None = None, seed: int = DEFAULT_SEED) -> Pipeline:
-    """Gap filler, derived features, assembler and class-weighted boosted trees."""
+def build_classifier(params: dict | None = None, seed: int = DEFAULT_SEED) -> GBTClassifier:
     settings, _ = gbt_params(params)
-    gbt = GBTClassifier(
+    return GBTClassifier(
         featuresCol="features",
         labelCol="label",
         weightCol="weight",
@@ -126,8 +125,12 @@ def build_pipeline(params: dict | None = None, seed: int = DEFAULT_SEED) -> Pipe
         maxMemoryInMB=512,
         **settings,
     )
+
+
+def build_pipeline(params: dict | None = None, seed: int = DEFAULT_SEED) -> Pipeline:
+    """Gap filler, derived features, assembler and class-weighted boosted trees."""
     assembler = VectorAssembler(inputCols=schema.MODEL_FEATURES, outputCol="features", handleInvalid="keep")
-    return Pipeline(stages=[GapFiller(), DerivedFeatures(), assembler, gbt])
+    return Pipeline(stages=[GapFiller(), DerivedFeatures(), assembler, build_classifier(params, seed)])
 
 
 def undefined_ratio(df: DataFrame) -> F.Column:
@@ -158,9 +161,15 @@ def check_classes(train: DataFrame) -> tuple[int, int]:
 
 
 def fit(train: DataFrame, params: dict | None = None, seed: int = DEFAULT_SEED) -> tuple[PipelineModel, float]:
-    """Fit the whole pipeline on ``train``; returns the model and the positive-class weight."""
+    """Fit the whole pipeline on ``train``; returns the model and the positive-class weight.
+
+    Fill values are learned on every training row; the trees are fitted on the
+    rows whose derived ratios are defined. The result is one ``PipelineModel``
+    (gap filler, derived features, assembler, trees).
+    """
     neg, pos = check_classes(train)
     weight = neg / pos
+    filler = GapFiller().fit(train)
     rows = fit_rows(train, weight)
     # Boosting runs a few jobs per tree level; size partitions at about 10k rows
     # so small fits are not dominated by task scheduling, while large inputs
@@ -169,10 +178,13 @@ def fit(train: DataFrame, params: dict | None = None, seed: int = DEFAULT_SEED)
     n_parts = max(1, min(parallelism, (neg + pos) // 10_000 + 1))
     rows = rows.repartition(n_parts).persist() if (neg + pos) < 10_000 * parallelism else rows.persist()
     try:
-        model = build_pipeline(params, seed).fit(rows)
+        assembler = VectorAssembler(inputCols=schema.MODEL_FEATURES, outputCol="features", handleInvalid="keep")
+        tail = Pipeline(stages=[DerivedFeatures(), assembler, build_classifier(params, seed)]).fit(
+            filler.transform(rows)
+        )
     finally:
         rows.unpersist()
-    return model, weight
+    return PipelineModel(stages=[filler, *tail.stages]), weight
 
 
 def fraud_probability(model: PipelineModel, rows: DataFrame) -> DataFrame:

@@ -168,3 +168,10 @@ def test_retrain_starts_when_drift_is_flagged(spark, tmp_path):
     assert store.read("drift_reports").count() == 1
     _, version = registry.load(jobs.MODEL_NAME)
     assert version.startswith("gbt-")
+
+
+def test_fills_are_learned_on_every_training_row(spark, fitted):
+    from cardsentry.operators.features import learn_fills
+
+    tx, model, _ = fitted
+    assert model.stages[0].fills() == pytest.approx(learn_fills(tx))
