@@ -84,7 +84,7 @@ def learn_fills(
     median_cols: list[str] | None = None,
     mode_cols: list[str] | None = None,
 ) -> dict[str, float]:
-    """Learn the 12 fill values (a small aggregate brought to the driver).
+    """Learn the 12 fill values (a small aggregate brought to the Spark driver).
 
     Raises ``MissingFeatureError`` naming the columns that have no value.
     """

@@ -1,4 +1,4 @@
-"""Column contract of the transaction, prediction and report tables."""
+"""Column layout of the transaction, prediction, message and report tables."""
 
 from __future__ import annotations
 
