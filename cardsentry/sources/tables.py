@@ -33,13 +33,24 @@ def conform(df: DataFrame, struct: T.StructType) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in struct.fields])
 
 
+def _is_dir(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
+
+
 def stream_source(spark: SparkSession, folder: str, name: str, struct: T.StructType) -> DataFrame:
-    """A file-stream reader over one table of the folder, with an explicit schema."""
-    return (
-        spark.readStream.schema(struct)
-        .option("pathGlobFilter", f"{name}.parquet")
-        .parquet(folder)
-    )
+    """A file-stream reader over one table of the folder, with an explicit schema.
+
+    The table is ``<folder>/<name>.parquet``: a folder of Parquet files (new
+    files are picked up as they land) or a single file.
+    """
+    path = table_path(folder, name)
+    reader = spark.readStream.schema(struct)
+    if _is_dir(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
 
 
 class TableStore:

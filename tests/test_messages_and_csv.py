@@ -132,3 +132,52 @@ def test_reading_raw_upload_files(spark, tmp_path):
     assert parsed[3]["transaction_amount"] == 150.0 and parsed[3]["hour_of_day"] is None
     assert parsed[3]["customer_age"] is None and parsed[3]["bad_columns"] == []
     assert parsed[4]["bad_columns"] == ["transaction_amount"]
+
+
+def python_double_rule(text):
+    """The double-cell rule written plainly: trimmed, missing tokens, finite ASCII decimal."""
+    import math
+    import re
+
+    t = re.sub(r"^\s+|\s+$", "", text)
+    if t in csv_upload.MISSING_TOKENS:
+        return "missing", None
+    if not re.fullmatch(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?", t):
+        return "bad", None
+    v = float(t)
+    return ("bad", None) if math.isinf(v) else ("ok", v)
+
+
+def test_double_cells_follow_the_rule(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    numbers = st.builds(
+        lambda sign, a, b, e, pad: f"{pad}{sign}{a}{b}{e}{pad}",
+        st.sampled_from(["", "+", "-"]),
+        st.integers(0, 10**6).map(str),
+        st.sampled_from(["", ".", ".5", ".25"]),
+        st.sampled_from(["", "e3", "E-2", "e+400", "e"]),
+        st.sampled_from(["", " ", "\t"]),
+    )
+    junk = st.text(alphabet="0123456789.,eE+- abcNA/１", max_size=8)
+    cells = st.lists(st.one_of(numbers, junk, st.sampled_from(csv_upload.MISSING_TOKENS)), min_size=1, max_size=60)
+
+    @settings(max_examples=5, deadline=None)
+    @given(cells)
+    def check(values):
+        cols = ["transaction_amount", "hour_of_day", "is_weekend", "num_items", "customer_age", "prev_transactions",
+                "distance_from_home", "device_type", "network_quality", "is_first_transaction", "store_type",
+                "velocity_score", "is_fraud"]
+        rows = [("f.csv", i, v, *([""] * 11), "0") for i, v in enumerate(values)]
+        df = spark.createDataFrame(rows, "source_file string, line_no long, " + ", ".join(f"{c} string" for c in cols))
+        got = {r["line_no"]: r for r in csv_upload.parse_csv_rows(df).collect()}
+        for i, v in enumerate(values):
+            kind, value = python_double_rule(v)
+            assert ("transaction_amount" in got[i]["bad_columns"]) == (kind == "bad"), v
+            if kind == "ok":
+                assert got[i]["transaction_amount"] == pytest.approx(value), v
+            else:
+                assert got[i]["transaction_amount"] is None, v
+
+    check()

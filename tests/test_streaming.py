@@ -70,3 +70,28 @@ def test_stream_prediction_ids_are_new_and_distinct(spark, setup, tmp_path):
     before = read_table(spark, folder, "predictions").agg(F.max("id")).collect()[0][0]
     ids = [r["id"] for r in out.select("id").collect()]
     assert len(ids) == len(set(ids)) and min(ids) > before
+
+
+def test_running_histogram_resumes_after_restart(spark, setup, tmp_path):
+    folder, _ = setup
+    preds = read_table(spark, folder, "predictions")
+    src = str(tmp_path / "src")
+    first, second = preds.where("id % 2 = 0"), preds.where("id % 2 = 1")
+    first.write.parquet(f"{src}/predictions.parquet")
+    snap, ck = str(tmp_path / "snap"), str(tmp_path / "ck")
+
+    def run_once():
+        source = stream_source(spark, src, "predictions", schema.PREDICTIONS)
+        running_stats.start_probability_histogram(source, snap, ck).awaitTermination()
+        return {r["le"]: (r["cumulative_count"], r["total_count"]) for r in spark.read.parquet(snap).collect()}
+
+    after_first = run_once()
+    assert after_first["+Inf"] == (first.count(), first.count())
+    # A second file lands; the restarted query adds only its rows.
+    second.coalesce(1).write.parquet(f"{src}/more/predictions.parquet")
+    shutil.copy(next((tmp_path / "src" / "more" / "predictions.parquet").glob("*.parquet")),
+                f"{src}/predictions.parquet/part-more.parquet")
+    after_second = run_once()
+    want = {r["le"]: (r["cumulative_count"], r["total_count"])
+            for r in prediction_stats.probability_histogram(preds).collect()}
+    assert after_second == want
