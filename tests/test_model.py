@@ -175,3 +175,16 @@ def test_fills_are_learned_on_every_training_row(spark, fitted):
 
     tx, model, _ = fitted
     assert model.stages[0].fills() == pytest.approx(learn_fills(tx))
+
+
+def test_scores_equal_an_independent_walk_of_the_trees(spark, fitted, tmp_path):
+    tx, model, _ = fitted
+    path = str(tmp_path / "m")
+    model.write().overwrite().save(path)
+    trees = explain.read_trees(spark, explain.gbt_stage_path(path, model), list(model.stages[-1].treeWeights))
+    rows = model.stages[1].transform(model.stages[0].transform(tx)).select(
+        "id", *[F.col(c).cast("double").alias(c) for c in schema.MODEL_FEATURES]).toPandas()
+    walked = 1.0 / (1.0 + np.exp(-explain.margin(rows[schema.MODEL_FEATURES].to_numpy(dtype=float, na_value=np.nan), trees)))
+    scored = {r["id"]: r["p"] for r in model_ops.fraud_probability(model, tx).select("id", "p").collect()}
+    for rid, p in zip(rows["id"], walked):
+        assert scored[rid] == pytest.approx(p, abs=1e-12)

@@ -48,3 +48,17 @@ def test_stored_transactions_ignore_boolean_bounds(spark):
     )
     r = validation.validate_transactions(df).collect()[0]
     assert r["valid"] is False and r["errors"] == ["hour_of_day", "is_first_transaction"]
+
+
+def test_lookback_includes_its_start(spark):
+    import datetime as dt
+
+    from cardsentry.operators import windows
+
+    start = dt.datetime(2025, 3, 22, 0, 0, 0)
+    df = spark.createDataFrame(
+        [(1, start), (2, start - dt.timedelta(microseconds=1)), (3, None), (4, dt.datetime(2025, 4, 2))],
+        "id long, predicted_at timestamp",
+    )
+    got = sorted(r["id"] for r in windows.lookback_predictions(df, dt.datetime(2025, 3, 29), 7).collect())
+    assert got == [1, 4]
