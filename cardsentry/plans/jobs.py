@@ -249,13 +249,22 @@ def score_backlog(
         backlog = backlog.orderBy("id").limit(limit)
     scored, rejected = model_ops.score_records(model, backlog, threshold, model_version, as_of)
     scored = scored.persist()
-    summary = scored.agg(F.count(F.lit(1)).alias("n"), F.count_if("predicted_fraud").alias("flagged")).collect()[0]
-    if summary["n"] > 0:
-        store.append("predictions", pred_ops.append_predictions(scored, log_, as_of))
-        store.write_side("scoring_rejects", rejected.withColumn("rejected_at", F.lit(as_of).cast("timestamp")))
+    try:
+        summary = scored.agg(
+            F.count(F.lit(1)).alias("n"), F.count_if("predicted_fraud").alias("flagged")
+        ).collect()[0]
+        written = None
+        if summary["n"] > 0:
+            written = store.append("predictions", pred_ops.append_predictions(scored, log_, as_of))
+            store.write_side("scoring_rejects", rejected.withColumn("rejected_at", F.lit(as_of).cast("timestamp")))
+    finally:
+        scored.unpersist()
     pct = 100.0 * summary["flagged"] / summary["n"] if summary["n"] else 0.0
     log.info("scored %d transactions, %d flagged (%.2f%%)", summary["n"], summary["flagged"], pct)
-    return scored
+    cols = ["transaction_id", "fraud_probability", "predicted_fraud", "threshold", "model_version", "predicted_at"]
+    if written is None:
+        return spark.createDataFrame([], schema.PREDICTIONS).select(*cols)
+    return store.side("predictions").where(F.col("part") == F.lit(written)).select(*cols)
 
 
 def score_request_table(

@@ -100,7 +100,7 @@ class TableStore:
             out = out.unionByName(p)
         return out
 
-    def append(self, name: str, df: DataFrame, part: str | None = None) -> None:
+    def append(self, name: str, df: DataFrame, part: str | None = None) -> str:
         """Append ``df`` as the part ``part`` of table ``name``.
 
         Each part is its own folder written in overwrite mode, so re-running
@@ -110,7 +110,9 @@ class TableStore:
         struct = self.SCHEMAS.get(name)
         if struct is not None:
             df = conform(df, struct)
-        df.write.mode("overwrite").parquet(f"{self.path(name)}/part={part or new_part()}")
+        part = part or new_part()
+        df.write.mode("overwrite").parquet(f"{self.path(name)}/part={part}")
+        return part
 
     def write_side(self, name: str, df: DataFrame, part: str | None = None) -> None:
         """Append to a side table (quarantine, rejects, alerts) under the store."""
