@@ -90,15 +90,14 @@ def learn_fills(
     """
     median_cols = schema.CONTINUOUS if median_cols is None else median_cols
     mode_cols = schema.CATEGORICAL if mode_cols is None else mode_cols
-    parts = []
+    fills: dict[str, float] = {}
     if median_cols:
-        parts.append(median_fills(fit_rows, median_cols))
+        clean = fit_rows.select(*[clean_double(c).alias(c) for c in median_cols])
+        q = column_quantiles(clean, median_cols, [0.5])
+        fills.update({c: q[(c, 0.5)] for c in median_cols})
     if mode_cols:
-        parts.append(mode_fills(fit_rows, mode_cols))
-    learned = parts[0]
-    for p in parts[1:]:
-        learned = learned.unionByName(p)
-    fills = {r["feature"]: r["fill"] for r in learned.select("feature", "fill").collect()}
+        found = {r["feature"]: r["mode"] for r in modes(long_values(fit_rows, mode_cols), "feature", "value").collect()}
+        fills.update({c: found.get(c) for c in mode_cols})
     empty = sorted(c for c, v in fills.items() if v is None)
     if empty:
         raise MissingFeatureError(f"no value to learn a fill from in column(s): {', '.join(empty)}")
