@@ -188,3 +188,17 @@ def test_scores_equal_an_independent_walk_of_the_trees(spark, fitted, tmp_path):
     scored = {r["id"]: r["p"] for r in model_ops.fraud_probability(model, tx).select("id", "p").collect()}
     for rid, p in zip(rows["id"], walked):
         assert scored[rid] == pytest.approx(p, abs=1e-12)
+
+
+def test_holdout_auc_clearly_beats_chance(spark):
+    from cardsentry.operators import splits
+    from cardsentry.plans import jobs
+
+    tx = made_up_transactions(spark, n=1500, seed=11)
+    split = splits.stratified_split(tx)
+    train = splits.training_rows(tx, split)
+    test = tx.join(split.where("split = 'test'").select("id"), "id", "left_semi")
+    model, _ = model_ops.fit(train, {"n_estimators": 10, "max_depth": 3})
+    metrics = jobs.evaluate(model, test)
+    assert metrics["roc_auc"] > 0.65
+    assert 0.0 <= metrics["pr_auc"] <= 1.0 and 0.0 <= metrics["f1"] <= 1.0
