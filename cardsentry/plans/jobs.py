@@ -384,6 +384,34 @@ def ingest_transactions_csv(
     return accepted
 
 
+# -- validation and appends -----------------------------------------------------
+
+def validate_and_route(store: TableStore, transactions: DataFrame) -> DataFrame:
+    """Check every stored transaction against the request rules and write the valid
+    rows and the rejected rows (with their failing fields) to separate tables.
+
+    Returns (id, valid, errors) for every row.
+    """
+    checked = reliable_checkpoint(valid_ops.validate_transactions(transactions))
+    run = f"validate-{registry_token()}"
+    rows = transactions.join(checked, "id")
+    store.write_side("valid_transactions", rows.where("valid").drop("valid", "errors"), part=run)
+    store.write_side("rejected_transactions", rows.where(~F.col("valid")).drop("valid"), part=run)
+    return checked
+
+
+def append_prediction_batch(store: TableStore, batch: DataFrame, as_of=win_ops.DEFAULT_AS_OF) -> DataFrame:
+    """Append prediction records with new ids and default times; an empty batch writes nothing.
+
+    Returns exactly the rows appended.
+    """
+    records = reliable_checkpoint(pred_ops.append_predictions(batch, store.read("predictions"), as_of))
+    if records.isEmpty():
+        return records
+    part = store.append("predictions", records)
+    return store.side("predictions").where(F.col("part") == F.lit(part)).select(*schema.PREDICTION_COLUMNS)
+
+
 # -- explanation ---------------------------------------------------------------
 
 def holdout_rows(spark: SparkSession, registry: model_ops.ModelRegistry, store: TableStore, version: str) -> DataFrame:

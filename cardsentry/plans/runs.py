@@ -159,6 +159,20 @@ def ingest_transactions_csv(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.ingest_transactions_csv(spark, store, read_table(spark, folder, "csv_landing"))
 
 
+def validate_transactions(spark: SparkSession, folder: str) -> DataFrame:
+    """Validate every stored transaction; valid and rejected rows go to separate tables."""
+    store = _store(spark, folder, "validate")
+    return jobs.validate_and_route(store, read_table(spark, folder, "transactions"))
+
+
+def append_predictions(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
+    """Re-submit the prediction log without ids as one batch and append it to a copy
+    of the log; returns the appended records."""
+    store = _store(spark, folder, "append")
+    batch = read_table(spark, folder, "predictions").drop("id")
+    return jobs.append_prediction_batch(store, batch, as_of)
+
+
 # -- streaming ---------------------------------------------------------------------
 
 def _run_scorer(spark: SparkSession, folder: str, threshold: float = 0.5) -> TableStore:

@@ -67,3 +67,26 @@ def test_request_table_scores_only_valid_rows(spark, tables):
         assert r["accepted"] == (r["errors"] == [])
         assert (r["fraud_probability"] is None) == (not r["accepted"])
         assert r["threshold"] == 0.5
+
+
+def test_validation_routes_rows(spark, tables, tmp_path):
+    folder, _ = tables
+    store = TableStore(spark, folder, str(tmp_path / "store"))
+    tx = read_table(spark, folder, "transactions")
+    checked = jobs.validate_and_route(store, tx)
+    n_valid = checked.where("valid").count()
+    assert store.side("valid_transactions").count() == n_valid
+    assert store.side("rejected_transactions").count() == tx.count() - n_valid
+    assert store.side("rejected_transactions").where("size(errors) = 0").count() == 0
+
+
+def test_append_batch_gives_new_ids_and_skips_empty(spark, tables, tmp_path):
+    folder, _ = tables
+    store = TableStore(spark, folder, str(tmp_path / "store"))
+    log = read_table(spark, folder, "predictions")
+    out = jobs.append_prediction_batch(store, log.drop("id").limit(20))
+    ids = [r["id"] for r in out.collect()]
+    assert len(ids) == 20 == len(set(ids)) and min(ids) > log.agg(F.max("id")).collect()[0][0]
+    assert out.where("predicted_at IS NULL").count() == 0
+    empty = jobs.append_prediction_batch(store, log.drop("id").limit(0))
+    assert empty.count() == 0 and store.read("predictions").count() == log.count() + 20
