@@ -59,6 +59,16 @@ def production_model(spark: SparkSession, folder: str, params: dict | None = Non
 
 # -- training and tuning -----------------------------------------------------------
 
+def stratified_split(spark: SparkSession, folder: str, test_size: float = 0.2, seed: int = 42) -> DataFrame:
+    """The seeded holdout split, saved beside the folder's models for later jobs to reuse."""
+    from cardsentry.operators import splits
+
+    path = f"{registry_for(spark, folder).root}/splits/stratified-seed{seed}-test{test_size}"
+    split = splits.stratified_split(read_table(spark, folder, "transactions"), test_size, seed)
+    split.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def train_fraud_model(spark: SparkSession, folder: str, params: dict | None = None) -> DataFrame:
     registry = registry_for(spark, folder)
     return jobs.train_fraud_model(spark, _store(spark, folder, "train"), registry, params)
