@@ -247,6 +247,8 @@ def score_backlog(
     backlog = win_ops.unscored_transactions(tx, log_)
     if limit is not None:
         backlog = backlog.orderBy("id").limit(limit)
+    # The anti join feeds both the scored and the rejected rows: compute it once.
+    backlog = backlog.persist()
     scored, rejected = model_ops.score_records(model, backlog, threshold, model_version, as_of)
     scored = scored.persist()
     try:
@@ -259,6 +261,7 @@ def score_backlog(
             store.write_side("scoring_rejects", rejected.withColumn("rejected_at", F.lit(as_of).cast("timestamp")))
     finally:
         scored.unpersist()
+        backlog.unpersist()
     pct = 100.0 * summary["flagged"] / summary["n"] if summary["n"] else 0.0
     log.info("scored %d transactions, %d flagged (%.2f%%)", summary["n"], summary["flagged"], pct)
     cols = ["transaction_id", "fraud_probability", "predicted_fraud", "threshold", "model_version", "predicted_at"]
@@ -273,18 +276,16 @@ def score_request_table(
     """Validate and score requests: accepted rows get probability and flag, rejected
     rows their sorted failing fields. Nothing is stored."""
     checked = requests.withColumn("errors", valid_ops.request_errors(requests))
-    accepted = checked.where(F.size("errors") == 0)
-    scored = model_ops.fraud_probability(model, accepted).select(
+    # One pass: every request goes through the model and rejected rows drop
+    # their outputs, which avoids joining the accepted scores back.
+    scored = model_ops.fraud_probability(model, checked)
+    accepted = F.size("errors") == 0
+    return scored.select(
         "request_id",
-        model_ops.round_half_even(F.col("p"), 4).alias("fraud_probability"),
-        (F.col("p") >= F.lit(threshold)).alias("is_fraud"),
-    )
-    return checked.select("request_id", "errors").join(scored, "request_id", "left").select(
-        "request_id",
-        (F.size("errors") == 0).alias("accepted"),
+        accepted.alias("accepted"),
         "errors",
-        "fraud_probability",
-        "is_fraud",
+        F.when(accepted, model_ops.round_half_even(F.col("p"), 4)).alias("fraud_probability"),
+        F.when(accepted, F.col("p") >= F.lit(threshold)).alias("is_fraud"),
         F.lit(float(threshold)).alias("threshold"),
     )
 
