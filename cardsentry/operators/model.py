@@ -251,10 +251,11 @@ class ModelRegistry:
         return f"{self.root}/{name}/{version}/model"
 
     def save(self, model: PipelineModel, name: str, version: str, meta: dict) -> str:
+        """Save a new version; an existing version folder is never replaced."""
         path = self.model_path(name, version)
-        model.write().overwrite().save(path)
+        model.write().save(path)
         record = json.dumps({"name": name, "version": version, **meta}, default=str)
-        self.spark.createDataFrame([(record,)], "meta string").coalesce(1).write.mode("overwrite").text(
+        self.spark.createDataFrame([(record,)], "meta string").coalesce(1).write.text(
             f"{self.root}/{name}/{version}/meta"
         )
         return path
@@ -264,12 +265,16 @@ class ModelRegistry:
         return json.loads(rows[0]["value"])
 
     def promote(self, name: str, version: str, stage: str = "Production") -> None:
-        self.spark.createDataFrame([(version,)], "version string").coalesce(1).write.mode("overwrite").text(
-            f"{self.root}/{name}/stages/{stage}"
+        """Record that ``version`` now serves ``stage``; earlier records are kept."""
+        stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%d%H%M%S%f")
+        self.spark.createDataFrame([(stamp, version)], "promoted_at string, version string").coalesce(1).write.json(
+            f"{self.root}/{name}/stages/{stage}/{stamp}-{uuid.uuid4().hex[:6]}"
         )
 
     def version_of(self, name: str, stage: str = "Production") -> str:
-        return self.spark.read.text(f"{self.root}/{name}/stages/{stage}").collect()[0]["value"]
+        """The most recently promoted version of ``stage``."""
+        records = self.spark.read.json(f"{self.root}/{name}/stages/{stage}/*")
+        return records.orderBy(F.desc("promoted_at")).first()["version"]
 
     def load(self, name: str, stage: str = "Production") -> tuple[PipelineModel, str]:
         version = self.version_of(name, stage)

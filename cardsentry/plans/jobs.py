@@ -56,7 +56,7 @@ def _holdout(store: TableStore, split_root: str | None, seed: int) -> tuple[Data
     tx = store.read("transactions")
     split = split_ops.stratified_split(tx, 0.2, seed)
     if split_root:
-        split.write.mode("overwrite").parquet(split_root)
+        split.write.parquet(split_root)
         split = tx.sparkSession.read.parquet(split_root)
     return tx, split, split_ops.training_rows(tx, split)
 
@@ -215,7 +215,7 @@ def tune_hyperparameters(
         "random_state": seed,
         "unsupported_params": unsupported,
     }
-    spark.createDataFrame([(json.dumps(record),)], "value string").coalesce(1).write.mode("overwrite").text(out_path)
+    spark.createDataFrame([(json.dumps(record),)], "value string").coalesce(1).write.text(out_path)
     return spark.createDataFrame(
         [(i, p, s, i == best[0]) for i, p, s in results],
         "trial int, params map<string,double>, cv_roc_auc double, is_best boolean",

@@ -63,9 +63,10 @@ def stratified_split(spark: SparkSession, folder: str, test_size: float = 0.2, s
     """The seeded holdout split, saved beside the folder's models for later jobs to reuse."""
     from cardsentry.operators import splits
 
-    path = f"{registry_for(spark, folder).root}/splits/stratified-seed{seed}-test{test_size}"
+    registry = registry_for(spark, folder)
+    path = f"{registry.root}/splits/stratified-seed{seed}-test{test_size}/{registry.new_version('split')}"
     split = splits.stratified_split(read_table(spark, folder, "transactions"), test_size, seed)
-    split.write.mode("overwrite").parquet(path)
+    split.write.parquet(path)
     return spark.read.parquet(path)
 
 
@@ -222,7 +223,7 @@ def _run_stats(spark: SparkSession, folder: str, start) -> DataFrame:
     root = run_folder(spark, "stream-stats")
     source = stream_source(spark, folder, "predictions", schema.PREDICTIONS)
     start(source, f"{root}/snapshot", f"{root}/_checkpoint").awaitTermination()
-    return spark.read.parquet(f"{root}/snapshot")
+    return running_stats.latest_snapshot(spark, f"{root}/snapshot")
 
 
 def stream_prediction_counts(spark: SparkSession, folder: str) -> DataFrame:

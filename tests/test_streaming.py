@@ -56,7 +56,8 @@ def test_running_counts_equal_batch_counts(spark, setup, tmp_path):
     folder, _ = setup
     source = stream_source(spark, folder, "predictions", schema.PREDICTIONS)
     running_stats.start_prediction_counts(source, str(tmp_path / "snap"), str(tmp_path / "ck")).awaitTermination()
-    got = {r["predicted_fraud"]: r["n_predictions"] for r in spark.read.parquet(str(tmp_path / "snap")).collect()}
+    snap = running_stats.latest_snapshot(spark, str(tmp_path / "snap"))
+    got = {r["predicted_fraud"]: r["n_predictions"] for r in snap.collect()}
     want = {r["predicted_fraud"]: r["n_predictions"]
             for r in prediction_stats.prediction_counts(read_table(spark, folder, "predictions")).collect()}
     assert got == want
@@ -83,7 +84,8 @@ def test_running_histogram_resumes_after_restart(spark, setup, tmp_path):
     def run_once():
         source = stream_source(spark, src, "predictions", schema.PREDICTIONS)
         running_stats.start_probability_histogram(source, snap, ck).awaitTermination()
-        return {r["le"]: (r["cumulative_count"], r["total_count"]) for r in spark.read.parquet(snap).collect()}
+        latest = running_stats.latest_snapshot(spark, snap)
+        return {r["le"]: (r["cumulative_count"], r["total_count"]) for r in latest.collect()}
 
     after_first = run_once()
     assert after_first["+Inf"] == (first.count(), first.count())
