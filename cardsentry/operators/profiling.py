@@ -8,7 +8,6 @@ test does its p-by-p matrix algebra.
 
 from __future__ import annotations
 
-import itertools
 
 import numpy as np
 import pandas as pd

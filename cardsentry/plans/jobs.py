@@ -7,10 +7,10 @@ Jobs read and append tables through a ``TableStore`` and keep models in a
 
 from __future__ import annotations
 
-import datetime as dt
 import json
 import logging
 import math
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
@@ -27,9 +27,9 @@ from cardsentry.operators import splits as split_ops
 from cardsentry.operators import validation as valid_ops
 from cardsentry.operators import windows as win_ops
 from cardsentry.operators.metrics import precision_recall_f1, ranking_metrics
-from cardsentry.sources import csv_upload
 from cardsentry.session import reliable_checkpoint
-from cardsentry.sources.tables import TableStore, conform
+from cardsentry.sources import csv_upload
+from cardsentry.sources.tables import TableStore
 
 log = logging.getLogger(__name__)
 
@@ -446,17 +446,13 @@ def shap_values(
 
 
 def registry_token() -> str:
-    import uuid
-
+    """A short random token naming one run's parts."""
     return uuid.uuid4().hex[:12]
 
 
-def as_timestamp(value) -> dt.datetime:
-    return value if isinstance(value, dt.datetime) else dt.datetime.fromisoformat(str(value))
-
-
 __all__ = [
-    "train_fraud_model", "cross_validate", "tune_hyperparameters", "score_backlog", "score_request_table",
-    "weekly_retrain", "monitor_drift", "ingest_transactions_csv", "feature_importance", "shap_values",
-    "conform",
+    "train_fraud_model", "evaluate", "cross_validate", "draw_trials", "tune_hyperparameters",
+    "load_best_params", "score_backlog", "score_request_table", "weekly_retrain", "monitor_drift",
+    "ingest_transactions_csv", "validate_and_route", "append_prediction_batch", "feature_importance",
+    "shap_values",
 ]

@@ -8,7 +8,6 @@ production settings.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cardsentry.operators import drift as drift_ops
 from cardsentry.operators import features as feature_ops
@@ -297,4 +296,7 @@ def prediction_drift(spark: SparkSession, folder: str, threshold: float = 0.1, *
     return drift_ops.prediction_drift(ref, cur, threshold)
 
 
-__all__ = [n for n in dir() if not n.startswith("_") and n not in {"annotations", "F"}]
+__all__ = sorted(
+    name for name, value in list(globals().items())
+    if callable(value) and getattr(value, "__module__", None) == __name__ and not name.startswith("_")
+)

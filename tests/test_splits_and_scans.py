@@ -5,7 +5,6 @@ import random
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from cardsentry.functions.scan import exact_quantiles, ordered_rank, running_totals
 from cardsentry.operators import splits
