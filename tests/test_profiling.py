@@ -50,3 +50,14 @@ def test_approximate_quartiles_stay_within_rank_tolerance(spark, sf001):
         for q, target in ((r["q1"], 0.25 * n), (r["q3"], 0.75 * n)):
             ranks = np.nonzero(values == q)[0] + 1
             assert ranks.size and np.min(np.abs(ranks - target)) <= 0.001 * n + 1
+
+
+def test_profile_report_has_every_section(spark, sf0001):
+    report = profiling.profile_report(transactions(spark, sf0001))
+    sections = {r["section"] for r in report.select("section").distinct().collect()}
+    assert sections == {"missing", "missing_patterns", "little_mcar", "iqr_outliers", "target_correlation",
+                        "underage", "imputation", "class_balance"}
+    gaps = report.where("section = 'imputation'").collect()[0]["value"]
+    assert gaps == 0.0
+    shares = report.where("section = 'class_balance' AND metric = 'share'").groupBy().sum("value").collect()[0][0]
+    assert shares == pytest.approx(1.0)
