@@ -111,3 +111,23 @@ def test_pairwise_correlation_matches_pandas(spark):
             assert got[(a, b)] == pytest.approx(want.loc[a, b], abs=1e-9)
         assert got[(a, "k")] is None and got[("k", a)] is None
     assert got[("k", "k")] is None
+
+
+def test_split_quotas_hold_for_any_class_sizes(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    @settings(max_examples=4, deadline=None)
+    @given(st.integers(1, 400), st.integers(0, 60), st.integers(1, 9), st.integers(0, 10**6))
+    def check(n_neg, n_pos, parts, offset):
+        rows = [(offset + 3 * i, 0) for i in range(n_neg)] + [(offset + 3 * (n_neg + i), 1) for i in range(n_pos)]
+        df = spark.createDataFrame(rows, "id long, is_fraud int").repartition(parts)
+        got = {r["id"]: r["split"] for r in splits.stratified_split(df).collect()}
+        assert len(got) == len(rows)
+        for cls, n_c in ((0, n_neg), (1, n_pos)):
+            n_test = sum(1 for i, lab in rows if lab == cls and got[i] == "test")
+            assert n_test == math.ceil(0.2 * n_c)
+        again = {r["id"]: r["split"] for r in splits.stratified_split(df.repartition(parts + 2)).collect()}
+        assert again == got
+
+    check()
