@@ -31,6 +31,9 @@ from cardsentry.operators.features import learn_fills
 DEFAULT_PARAMS = {"n_estimators": 200, "max_depth": 5, "learning_rate": 0.1}
 DEFAULT_SEED = 42
 REASON_UNDEFINED = "undefined_feature"
+# The minimum split loss reduction ("gamma", searched over 0-5) is a node total;
+# MLlib's minInfoGain is a per-row variance decrease, so it is scaled down.
+GAMMA_TO_MIN_INFO_GAIN = 0.001
 
 
 class GapFiller(Estimator, DefaultParamsReadable, DefaultParamsWritable):
@@ -103,7 +106,7 @@ def gbt_params(params: dict | None) -> tuple[dict, list[str]]:
         elif name == "min_child_weight":
             out["minInstancesPerNode"] = max(1, int(round(value)))
         elif name == "gamma":
-            out["minInfoGain"] = float(value)
+            out["minInfoGain"] = float(value) * GAMMA_TO_MIN_INFO_GAIN
         elif name in ("reg_alpha", "reg_lambda"):
             if float(value) != 0.0:
                 unsupported.append(name)
