@@ -202,3 +202,25 @@ def test_holdout_auc_clearly_beats_chance(spark):
     metrics = jobs.evaluate(model, test)
     assert metrics["roc_auc"] > 0.65
     assert 0.0 <= metrics["pr_auc"] <= 1.0 and 0.0 <= metrics["f1"] <= 1.0
+
+
+def test_parameter_mapping_reports_what_mllib_cannot_honour():
+    settings, unsupported = model_ops.gbt_params(
+        {"n_estimators": 120.0, "max_depth": 4.0, "learning_rate": 0.05, "subsample": 0.8,
+         "colsample_bytree": 0.7, "min_child_weight": 3.0, "gamma": 2.0, "reg_alpha": 1.5, "reg_lambda": 0.0}
+    )
+    assert settings["maxIter"] == 120 and settings["maxDepth"] == 4 and settings["stepSize"] == 0.05
+    assert settings["subsamplingRate"] == 0.8 and settings["featureSubsetStrategy"] == "0.7"
+    assert settings["minInstancesPerNode"] == 3
+    assert settings["minInfoGain"] == pytest.approx(2.0 * model_ops.GAMMA_TO_MIN_INFO_GAIN)
+    assert unsupported == ["reg_alpha"]
+
+
+def test_trials_are_seeded_and_in_range():
+    from cardsentry.plans import jobs
+
+    a, b = jobs.draw_trials(6, seed=42), jobs.draw_trials(6, seed=42)
+    assert a == b and a != jobs.draw_trials(6, seed=7)
+    for trial in a:
+        for name, (lo, hi, _) in jobs.SEARCH_SPACE.items():
+            assert lo <= trial[name] <= hi
