@@ -40,14 +40,19 @@ def _is_dir(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
 
 
-def stream_source(spark: SparkSession, folder: str, name: str, struct: T.StructType) -> DataFrame:
+def stream_source(
+    spark: SparkSession, folder: str, name: str, struct: T.StructType, max_files_per_trigger: int | None = None
+) -> DataFrame:
     """A file-stream reader over one table of the folder, with an explicit schema.
 
     The table is ``<folder>/<name>.parquet``: a folder of Parquet files (new
-    files are picked up as they land) or a single file.
+    files are picked up as they land) or a single file. ``max_files_per_trigger``
+    bounds each micro-batch.
     """
     path = table_path(folder, name)
     reader = spark.readStream.schema(struct)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     if _is_dir(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)

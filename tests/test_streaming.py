@@ -97,3 +97,20 @@ def test_running_histogram_resumes_after_restart(spark, setup, tmp_path):
     want = {r["le"]: (r["cumulative_count"], r["total_count"])
             for r in prediction_stats.probability_histogram(preds).collect()}
     assert after_second == want
+
+
+def test_bounded_batches_score_the_same_rows(spark, setup, tmp_path):
+    folder, model = setup
+    msgs = read_table(spark, folder, "txn_messages")
+    src = str(tmp_path / "src")
+    msgs.repartition(4).write.parquet(f"{src}/txn_messages.parquet")
+    store = TableStore(spark, folder, str(tmp_path / "store"))
+    source = stream_source(spark, src, "txn_messages", schema.MESSAGES, max_files_per_trigger=1)
+    scorer.start_scorer(source, store, model, "test", str(tmp_path / "ck")).awaitTermination()
+    out = scorer.stream_output(store, "predictions", "scorer")
+    ids = [r["transaction_id"] for r in out.collect()]
+    assert len(ids) == len(set(ids))
+    one_batch = TableStore(spark, folder, str(tmp_path / "store1"))
+    run(spark, folder, model, one_batch, str(tmp_path / "ck1"))
+    assert sorted(ids) == sorted(r["transaction_id"] for r in scorer.stream_output(one_batch, "predictions", "scorer").collect())
+    assert store.side("predictions").select("part").distinct().count() >= 2
