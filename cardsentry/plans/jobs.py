@@ -223,9 +223,19 @@ def tune_hyperparameters(
 
 
 def load_best_params(spark: SparkSession, path: str) -> dict:
+    """The best parameters written by ``tune_hyperparameters``."""
     return json.loads(spark.read.text(path).collect()[0]["value"])["params"]
 
 
+def load_best_params_or_none(spark: SparkSession, path: str) -> dict | None:
+    """Saved best parameters, or None when no tuning result is there (use the defaults)."""
+    try:
+        return load_best_params(spark, path)
+    except Exception:
+        log.info("no tuned parameters at %s; using the defaults", path)
+        return None
+
+
 # -- scoring -------------------------------------------------------------------
 
 def score_backlog(
@@ -452,7 +462,7 @@ def registry_token() -> str:
 
 __all__ = [
     "train_fraud_model", "evaluate", "cross_validate", "draw_trials", "tune_hyperparameters",
-    "load_best_params", "score_backlog", "score_request_table", "weekly_retrain", "monitor_drift",
+    "load_best_params", "load_best_params_or_none", "score_backlog", "score_request_table", "weekly_retrain", "monitor_drift",
     "ingest_transactions_csv", "validate_and_route", "append_prediction_batch", "feature_importance",
     "shap_values",
 ]

@@ -70,7 +70,13 @@ def stratified_split(spark: SparkSession, folder: str, test_size: float = 0.2, s
     return spark.read.parquet(path)
 
 
-def train_fraud_model(spark: SparkSession, folder: str, params: dict | None = None) -> DataFrame:
+def train_fraud_model(
+    spark: SparkSession, folder: str, params: dict | None = None, params_path: str | None = None
+) -> DataFrame:
+    """Train with ``params``, else the best parameters saved at ``params_path``
+    by a tuning run, else the defaults (200 trees, depth 5, learning rate 0.1)."""
+    if params is None and params_path:
+        params = jobs.load_best_params_or_none(spark, params_path)
     registry = registry_for(spark, folder)
     return jobs.train_fraud_model(spark, _store(spark, folder, "train"), registry, params)
 

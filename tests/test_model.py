@@ -224,3 +224,15 @@ def test_trials_are_seeded_and_in_range():
     for trial in a:
         for name, (lo, hi, _) in jobs.SEARCH_SPACE.items():
             assert lo <= trial[name] <= hi
+
+
+def test_saved_best_params_are_read_back_or_defaulted(spark, tmp_path):
+    import json
+
+    from cardsentry.plans import jobs
+
+    path = str(tmp_path / "best")
+    spark.createDataFrame([(json.dumps({"params": {"n_estimators": 7.0}, "best_cv_roc_auc": 0.7}),)],
+                          "value string").coalesce(1).write.text(path)
+    assert jobs.load_best_params_or_none(spark, path) == {"n_estimators": 7.0}
+    assert jobs.load_best_params_or_none(spark, str(tmp_path / "absent")) is None
