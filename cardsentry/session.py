@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 import zipfile
 
@@ -16,6 +17,7 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "2000",
     "spark.sql.parquet.filterPushdown": "true",
 }
 
@@ -50,26 +52,19 @@ def run_folder(spark: SparkSession, prefix: str) -> str:
 
 
 def ship_library(spark: SparkSession) -> None:
-    """Make this package importable in Python workers (pandas UDF stages).
+    """Make this package importable in Python workers (pandas and Arrow stages).
 
-    On a cluster where the package is installed on every node this is not
-    needed; otherwise the package is zipped into the checkpoint folder (when
-    that is a local or mounted path) and added with ``addPyFile``.
+    The package is zipped in a temporary folder of the Spark driver, from where
+    Spark serves it to every executor. Once per session.
     """
     if spark.conf.get("spark.cardsentry.shipped", "false") == "true":
         return
-    target = checkpoint_dir(spark)
-    if target.startswith("file:"):
-        target = target[len("file:"):]
-    if "://" in target:
-        return
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
-    os.makedirs(target, exist_ok=True)
-    archive = os.path.join(target, f"cardsentry-{uuid.uuid4().hex[:8]}.zip")
+    archive = os.path.join(tempfile.mkdtemp(prefix="cardsentry-"), "cardsentry.zip")
     with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
         for root, _dirs, files in os.walk(pkg_dir):
             for name in files:
-                if name.endswith(".py") or name.endswith(".sql"):
+                if name.endswith((".py", ".sql")):
                     full = os.path.join(root, name)
                     zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
     spark.sparkContext.addPyFile(archive)
