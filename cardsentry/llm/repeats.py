@@ -6,12 +6,13 @@ wherever they lie; the first occurrence stays.
 
 Comparing every such window of the corpus would shuffle one row for each byte.
 Instead, neighbouring windows are taken together: each window is known by the
-smallest hash among its 37-byte pieces, and a run of windows with one smallest hash
+smallest hash among its 37-byte pieces, and a run of windows with one smallest piece
 is one suffix entry, keyed by that hash. Equal windows have equal keys, and a
 passage that repeats gives equal runs except at its ends. Each batch of documents
 sorts its own entries and settles what repeats within it. The batches' arrays are
-then merged by key: a run that is found whole in an earlier document is repeated,
-and runs that share only their key are compared window by window.
+then merged by key. A run that is found whole earlier is repeated. Other runs of one
+key can only have equal windows if they agree on the 32 bytes before the smallest
+piece or on the 32 bytes after it; the windows that reach so far are then compared.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardsentry.llm.rolling import running_sums, substring_hash
@@ -29,45 +30,68 @@ from cardsentry.session import run_folder
 LENGTH = 100
 PIECES = 64  # pieces in a window, a power of two
 PIECE = LENGTH - PIECES + 1
+SIDE = PIECES // 2  # a window reaches at least so far beyond its smallest piece on one side
 CHUNK_BYTES = 1 << 20
 BATCH_BYTES = 1 << 26
-CROWDED = 32  # runs with one key in a batch, beyond which they skip the merge
-WHOLE, LOOK = 0, 1  # a run that repeats, and one whose windows must be compared
+# A run that repeats; one whose windows must be compared; and, before the merge, a run
+# with one smallest piece, and one in which that piece occurs again.
+WHOLE, LOOK, PLAIN, LOOPING = range(4)
 
 
 def _smallest_in_windows(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Minimum of each ``PIECES`` neighbours, and whether it occurs twice among them."""
+    """Minimum of each ``PIECES`` neighbours, and whether it occurs twice among them.
+
+    The lowest six bits, which hold a place, do not tell values apart.
+    """
     twice, width = np.zeros(len(values), bool), 1
     while width < PIECES:
         a, b, ta, tb = values[:-width], values[width:], twice[:-width], twice[width:]
-        twice = (a == b) | (ta & (a < b)) | (tb & (b < a))
+        twice = ((a ^ b) < PIECES) | np.where(a < b, ta, tb)
         values, width = np.minimum(a, b), 2 * width
     return values, twice
 
 
 def _runs(texts: list[bytes]) -> tuple[np.ndarray, ...]:
-    """Text number, start, windows, key, content hash and self-overlap of all runs, in order."""
+    """All runs in order: text number, start, windows, windows that reach ``SIDE`` bytes before
+    their smallest piece, key, content, both sides and whether the run loops."""
     flat = np.frombuffer(b"".join(texts), np.uint8)
     bounds = np.cumsum([0, *map(len, texts)])
     if len(flat) < LENGTH:
-        return tuple(np.zeros(0, np.int64) for _ in range(6))
+        return tuple(np.zeros(0, np.int64) for _ in range(9))
     sums = running_sums(flat)
-    places = slice(0, len(flat) - PIECE + 1)
-    pieces = substring_hash(sums, places, slice(PIECE, len(flat) + 1))
-    keys, twice = _smallest_in_windows(pieces)
-    inside = np.zeros(len(keys) + 1, np.int8)  # windows that lie in one text
+    pieces = substring_hash(sums, slice(0, len(flat) - PIECE + 1), slice(PIECE, len(flat) + 1))
+    low = np.uint64(PIECES - 1)
+    places = np.arange(len(pieces), dtype=np.uint64) & low
+    smallest, twice = _smallest_in_windows(pieces & ~low | places)
+    inside = np.zeros(len(smallest) + 1, bool)  # windows that lie in one text
     for start, end in zip(bounds[:-1], bounds[1:]):
-        inside[start : max(start, end - LENGTH + 1)] = 1
-    inside = inside[:-1].view(bool)
-    joined = inside[1:] & inside[:-1] & (keys[1:] == keys[:-1])
+        inside[start : max(start, end - LENGTH + 1)] = True
+    inside = inside[:-1]
+    joined = inside[1:] & inside[:-1] & ((smallest[1:] ^ smallest[:-1]) < PIECES)
     first = np.flatnonzero(inside & ~np.concatenate([[False], joined]))
     last = np.flatnonzero(inside & ~np.concatenate([joined, [False]]))
     count = last - first + 1
-    overlaps = np.concatenate([[0], np.cumsum(twice)])
-    loops = (overlaps[last + 1] > overlaps[first]) | (count > PIECES)
+    repeats = np.concatenate([[0], np.cumsum(twice)])
+    loops = (repeats[last + 1] > repeats[first]) | (count > PIECES)
     text = np.searchsorted(bounds, first, "right") - 1
     content = substring_hash(sums, first, last + LENGTH) + count.astype(np.uint64)
-    return text, first - bounds[text], count, keys[first].view(np.int64), content.view(np.int64), loops
+    piece = first + ((smallest[first] - first.astype(np.uint64)) & low).astype(np.int64)
+
+    def side(start: np.ndarray) -> np.ndarray:
+        """Hash of the piece with one side; where the text ends before, the run's own content."""
+        whole = (start >= bounds[text]) & (start + PIECE + SIDE <= bounds[text + 1])
+        at = np.where(whole, start, 0)
+        return _short(np.where(whole, substring_hash(sums, at, at + (PIECE + SIDE) * whole), content))
+
+    return (
+        text, first - bounds[text], count, np.clip(piece - SIDE + 1 - first, 0, count), _short(smallest[first]), (content >> np.uint64(16)).view(np.int64),
+        side(piece - SIDE), side(piece), loops,
+    )
+
+
+def _short(hashes: np.ndarray) -> np.ndarray:
+    """The leading 32 bits."""
+    return (hashes >> np.uint64(32)).astype(np.uint32).view(np.int32)
 
 
 def _texts(batches: Iterator[pa.RecordBatch], limit: int, rows: list) -> Iterator[list[bytes]]:
@@ -88,34 +112,27 @@ def _texts(batches: Iterator[pa.RecordBatch], limit: int, rows: list) -> Iterato
         rows.clear()
 
 
-ENTRY = "key bigint, content bigint, doc_id bigint, start bigint, n bigint, kind int"
-_ENTRY_NAMES = ["key", "content", "doc_id", "start", "n", "kind"]
-#: Kinds of entries on their way to the merge, beside WHOLE and LOOK.
-MERGE, MERGE_LOOP = 2, 3
+# Keys and sides only bring runs together, so 32 bits do; 48 bits of content tell runs apart.
+ENTRY = "key int, content bigint, before int, after int, doc_id bigint, start bigint, n int, n_before int, kind int"
+_ENTRY_NAMES = ["key", "content", "before", "after", "doc_id", "start", "n", "n_before", "kind"]
 
 
 def _sorted_entries(docs: DataFrame) -> DataFrame:
-    """Each batch's suffix entries, without what repeats within the batch.
+    """Each batch's suffix entries, with runs that repeat within the batch marked as such.
 
-    Settled rows (``WHOLE``, ``LOOK``) have keys that spread them evenly.
+    Those have keys that spread them evenly.
     """
 
     def settle(parts: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
-        doc, start, n, key, content, loops = (np.concatenate(column) for column in zip(*parts))
+        doc, start, n, n_before, key, content, before, after, loops = (np.concatenate(column) for column in zip(*parts))
         order = np.lexsort((start, doc, content, key))
-        doc, start, n, key, content, loops = (c[order] for c in (doc, start, n, key, content, loops))
-        new_key = np.concatenate([[True], key[1:] != key[:-1]])
-        seen = ~(new_key | np.concatenate([[True], content[1:] != content[:-1]]))
-        kind = np.where(seen, WHOLE, np.where(loops, MERGE_LOOP, MERGE)).astype(np.int32)
-        # A key with very many different runs goes to the merge once, as a looping one.
-        group = np.cumsum(new_key) - 1
-        crowded = np.bincount(group, ~seen)[group] > CROWDED
-        kind[crowded & ~seen] = LOOK
-        head = np.flatnonzero(crowded & new_key)
-        columns = [np.concatenate([c, c[head]]) for c in (key, content, doc, start, n)]
-        kind = np.concatenate([kind, np.full(len(head), MERGE_LOOP, np.int32)])
-        columns[0] = np.where(kind < MERGE, columns[1] ^ columns[2] * 31 ^ columns[3], columns[0])
-        return pa.RecordBatch.from_arrays([*map(pa.array, columns), pa.array(kind)], _ENTRY_NAMES)
+        doc, start, n, n_before, key, content, before, after, loops = (
+            c[order] for c in (doc, start, n.astype(np.int32), n_before.astype(np.int32), key, content, before, after, loops)
+        )
+        seen = np.concatenate([[False], (key[1:] == key[:-1]) & (content[1:] == content[:-1])])[: len(key)]
+        kind = np.where(seen, WHOLE, np.where(loops, LOOPING, PLAIN)).astype(np.int32)
+        key = np.where(seen, content ^ doc * 31 ^ start, key).astype(np.int32)
+        return pa.RecordBatch.from_arrays([*map(pa.array, (key, content, before, after, doc, start, n, n_before, kind))], _ENTRY_NAMES)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, parts, held = [], [], 0
@@ -135,20 +152,28 @@ def _sorted_entries(docs: DataFrame) -> DataFrame:
 
 def _merged(entries: DataFrame) -> DataFrame:
     """Rows ``doc_id, start, n, kind``: runs found whole earlier, and runs to look into."""
-    merging = F.col("kind") >= MERGE
-    by_key = Window.partitionBy("key").orderBy("content", "doc_id", "start")
-    all_of_key = by_key.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    seen = F.lag("content").over(by_key) == F.col("content")
-    marked = entries.select(
-        "doc_id", "start", "n", "kind",
-        F.coalesce(seen, F.lit(False)).alias("seen"),
-        (F.first("content").over(all_of_key) != F.last("content").over(all_of_key)).alias("differ"),
-        (F.max(F.when(merging, F.col("kind"))).over(all_of_key) == MERGE_LOOP).alias("loops"),
+
+    def differ(side: str) -> Column:
+        runs = Window.partitionBy("key", side)
+        return F.min("content").over(runs) != F.max("content").over(runs)
+
+    place = F.row_number().over(Window.partitionBy("key", "content").orderBy("doc_id", "start"))
+    marked = (
+        entries.withColumn("place", place)
+        .withColumn("loops", F.max("kind").over(Window.partitionBy("key")) == LOOPING)
+        .withColumn("differ_before", differ("before"))
+        .withColumn("differ_after", differ("after"))
     )
-    kind = F.when(~merging, F.col("kind")).when(F.col("seen"), WHOLE).when(
-        F.col("differ") | F.col("loops"), LOOK
+    all_of = F.struct("start", F.col("n").cast("bigint").alias("n"), F.lit(WHOLE).alias("kind"))
+    look = lambda start, n: F.struct(start.alias("start"), n.cast("bigint").alias("n"), F.lit(LOOK).alias("kind"))
+    start, n, n_before = F.col("start"), F.col("n"), F.col("n_before")
+    found = (
+        F.when((F.col("kind") == WHOLE) | (F.col("place") > 1), F.array(all_of))
+        .when(F.col("loops") | (F.col("differ_before") & F.col("differ_after")), F.array(look(start, n)))
+        .when(F.col("differ_before"), F.array(look(start, n_before)))
+        .when(F.col("differ_after"), F.array(look(start + n_before, n - n_before)))
     )
-    return marked.select("doc_id", "start", "n", kind.alias("kind")).where("kind is not null")
+    return marked.select("doc_id", F.inline(found)).where("n > 0")
 
 
 def _by_document(rows: DataFrame, *columns: str) -> DataFrame:
@@ -157,15 +182,24 @@ def _by_document(rows: DataFrame, *columns: str) -> DataFrame:
 
 
 def _windows(docs: DataFrame, looks: DataFrame) -> DataFrame:
-    """``hash, doc_id, start, seen`` of the windows in these runs, each batch's first ones unseen."""
+    """The windows in these runs: ``hash``, ``doc_id``, ``start``, ``n`` and ``seen``.
+
+    Windows that repeat within a batch are seen, and neighbours among them share a row.
+    """
 
     def settle(parts: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
         hashes, doc, start = (np.concatenate(column) for column in zip(*parts))
         order = np.lexsort((start, doc, hashes))
-        hashes, doc, start = hashes[order], doc[order], start[order]
-        seen = np.concatenate([[False], hashes[1:] == hashes[:-1]])[: len(hashes)]
+        again = np.concatenate([[False], hashes[order[1:]] == hashes[order[:-1]]])[: len(order)]
+        seen = np.empty(len(order), bool)
+        seen[order] = again
+        # Rows of a document stand together, by start.
+        follows = seen[1:] & seen[:-1] & (doc[1:] == doc[:-1]) & (start[1:] == start[:-1] + 1)
+        first = np.flatnonzero(~np.concatenate([[False], follows])[: len(order)])
+        n = np.diff(first, append=len(order))
+        hashes, doc, start, seen = (c[first] for c in (hashes, doc, start, seen))
         hashes = np.where(seen, hashes ^ doc * 31 ^ start, hashes)
-        return pa.RecordBatch.from_arrays([*map(pa.array, (hashes, doc, start, seen))], ["hash", "doc_id", "start", "seen"])
+        return pa.RecordBatch.from_arrays([*map(pa.array, (hashes, doc, start, n, seen))], ["hash", "doc_id", "start", "n", "seen"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts, held = [], 0
@@ -187,7 +221,7 @@ def _windows(docs: DataFrame, looks: DataFrame) -> DataFrame:
 
     texts = docs.select("doc_id", F.col("text").cast("binary").alias("text"))
     wanted = _by_document(looks, "start", "n").join(texts, "doc_id").select("doc_id", "places", "text")
-    return wanted.mapInArrow(run, "hash bigint, doc_id bigint, start bigint, seen boolean")
+    return wanted.mapInArrow(run, "hash bigint, doc_id bigint, start bigint, n bigint, seen boolean")
 
 
 def find_repeats(docs: DataFrame) -> DataFrame:
@@ -200,9 +234,9 @@ def find_repeats(docs: DataFrame) -> DataFrame:
     runs = spark.read.schema("doc_id bigint, start bigint, n bigint, kind int").parquet(f"{folder}/runs")
     windows = _windows(docs, runs.where(F.col("kind") == LOOK))
     earlier = F.lag("hash").over(Window.partitionBy("hash").orderBy("seen", "doc_id", "start"))
-    again = windows.select("doc_id", "start", (F.col("seen") | earlier.isNotNull()).alias("again")).where("again")
+    again = windows.select("doc_id", "start", "n", (F.col("seen") | earlier.isNotNull()).alias("again")).where("again")
     whole = runs.where(F.col("kind") == WHOLE).select("doc_id", "start", "n")
-    return whole.union(again.select("doc_id", "start", F.lit(1).cast("bigint").alias("n")))
+    return whole.union(again.select("doc_id", "start", "n"))
 
 
 def _spans(places: list[dict]) -> list[tuple[int, int]]:
