@@ -10,7 +10,8 @@ import zipfile
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC times, adaptive execution with skew
-# handling, and Arrow for the few pandas stages.
+# handling, Arrow for the few Python stages, and Bloom filters of fixed size that
+# keep rows without a partner out of a join's shuffle.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -18,6 +19,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.execution.arrow.maxRecordsPerBatch": "2000",
+    "spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold": "32MB",
+    "spark.sql.optimizer.runtime.bloomFilter.creationSideThreshold": "1GB",
     "spark.sql.parquet.filterPushdown": "true",
 }
 
