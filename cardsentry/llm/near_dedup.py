@@ -8,12 +8,15 @@ that agree on a band are compared: first by the share of equal registers, correc
 for chance collisions, then on their full sets.
 
 Documents with the same set stand as one. Within a band, all documents are compared
-with one hub first, and only what is still apart afterwards is compared pair by
-pair, so a large group of copies costs a few comparisons for each copy.
+with one hub first, which joins most of a large group of copies. Those still apart
+get further hubs as long as that helps. The rest is checked against whole blocks of
+its band mates at once, through an index of their shingles, so no pair is written out
+unless it is a link.
 """
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -31,6 +34,8 @@ BAND = 8
 MANTISSA_BITS = 10
 ESTIMATE_SLACK = 0.12  # over six standard deviations of the estimate near 0.8
 HUB_LOAD = 2_000  # comparisons with one hub that a task takes at once
+FEW_PAIRS = 2  # pairs for each document of a shared band, up to which another hub is no help
+BLOCK_SHINGLES = 1_000_000  # shingles that a block's index holds
 CHUNK_BYTES = 1 << 21
 _SPACES = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 
@@ -165,12 +170,72 @@ def _verified(docs: DataFrame, pairs: DataFrame, size: int, threshold: int) -> D
         "id", "hub", F.pmod(F.xxhash64("id"), F.col("parts")).cast("int").alias("part")
     )
     hubs = loads.select(F.col("hub").alias("id"), "hub", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
+    path = run_folder(docs.sparkSession, "comparisons")
+    members.union(hubs).write.parquet(path)
+    # The condition always holds; it lets Spark filter the texts before their shuffle.
+    sent = docs.sparkSession.read.parquet(path).where("part >= 0")
     texts = docs.select(F.col("doc_id").alias("id"), "text")
-    sent = members.union(hubs).join(texts, "id").repartition("hub", "part")
-    ordered = sent.sortWithinPartitions("hub", "part", F.col("id") != F.col("hub"))
+    ordered = sent.join(texts, "id").repartition("hub", "part").sortWithinPartitions(
+        "hub", "part", F.col("id") != F.col("hub")
+    )
     return ordered.select("hub", "id", "text").mapInArrow(run, "a bigint, b bigint")
 
 
+def _linked_in_blocks(docs: DataFrame, apart: DataFrame, size: int, threshold: int) -> DataFrame:
+    """Links between documents of different components that share a band.
+
+    ``apart`` has ``id``, its ``component`` and ``n_shingles``, and the band's ``main``
+    component. Documents outside the main component ask, all documents of the band
+    answer. Answers are dealt into blocks of bounded size, and every question visits
+    each block. A question gets one link for each component that it is linked with.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block, sets, ids, parts, index = None, [], [], [], None
+        for batch in _chunks(batches):
+            rows = zip(*(batch.column(c).to_pylist() for c in ("main", "block", "asks", "id", "component")))
+            found = []
+            for (main, number, asks, doc, component), own in zip(rows, shingle_sets(batch.column("text").to_pylist(), size)):
+                if (main, number) != block:
+                    block, sets, ids, parts, index = (main, number), [], [], [], None
+                if not asks:
+                    sets.append(own)
+                    ids.append(doc)
+                    parts.append(component)
+                    continue
+                if not sets:
+                    continue
+                if index is None:
+                    sizes = np.array([len(s) for s in sets])
+                    shingles, owners = np.concatenate(sets), np.repeat(np.arange(len(sets)), sizes)
+                    order = np.argsort(shingles, kind="stable")
+                    index, owners = shingles[order], owners[order]
+                first, last = np.searchsorted(index, own), np.searchsorted(index, own, "right")
+                counts = last - first
+                at = np.repeat(first - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+                both = np.bincount(owners[at], minlength=len(sets))
+                near = np.flatnonzero(100 * both >= threshold * (sizes + len(own) - both))
+                partners = {parts[i]: ids[i] for i in near if parts[i] != component}
+                found += [(doc, partner) for partner in partners.values()]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([f[k] for f in found], pa.int64()) for k in (0, 1)], ["a", "b"]
+            )
+
+    members = apart.select("id", "component", "n_shingles", F.col("main.component").alias("main")).distinct()
+    blocks = members.groupBy("main").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("blocks"))
+    numbered = members.join(blocks, "main")
+    answers = numbered.withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
+    questions = numbered.where("component <> main").withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    columns = ["id", "component", "main", "block"]
+    path = run_folder(docs.sparkSession, "comparisons")
+    answers.select(*columns, F.lit(False).alias("asks")).union(questions.select(*columns, F.lit(True))).write.parquet(path)
+    # The condition always holds; it lets Spark filter the texts before their shuffle.
+    sent = docs.sparkSession.read.parquet(path).where("block >= 0")
+    texts = docs.select(F.col("doc_id").alias("id"), "text")
+    ordered = sent.join(texts, "id").repartition("main", "block").sortWithinPartitions("main", "block", "asks")
+    return ordered.select(*columns, "asks", "text").mapInArrow(run, "a bigint, b bigint")
+
+
 def near_duplicates(docs: DataFrame, shingle_size: int = 5, threshold: int = 80) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` for every document.
 
@@ -192,30 +257,41 @@ def near_duplicates(docs: DataFrame, shingle_size: int = 5, threshold: int = 80)
         F.min("doc_id").alias("id"), F.first("bands").alias("bands")
     )
     sets = stored(sets, "sets")
-    keys = sets.select("id", F.explode("bands").alias("band"))
+    keys = sets.select("id", "n_shingles", F.explode("bands").alias("band"))
     shared = keys.groupBy("band").agg(F.min("id").alias("hub"), F.count("*").alias("n")).where("n > 1")
     # Documents that agree with another on some band, with the band's first one as hub.
     met = stored(keys.join(shared.select("band", "hub"), "band"), "met")
-    pairs = stored(met.where("id <> hub").select("id", "hub").distinct(), "pairs")
-    links = stored(_verified(docs, pairs, shingle_size, threshold), "links")
-    found = components(links)
-    # What still stands apart within a band is compared pair by pair.
-    placed = met.join(found, "id", "left").select("band", "id", F.coalesce("component", "id").alias("component"))
-    split = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    apart = placed.join(split.where("low <> high").select("band"), "band")
-    other = apart.select("band", F.col("id").alias("hub"), F.col("component").alias("hub_component"))
-    rest = (
-        apart.join(other, "band")
-        .where("id > hub and component <> hub_component")
-        .select("id", "hub")
-        .distinct()
-        .join(pairs, ["id", "hub"], "left_anti")
-    )
-    rest = stored(rest, "rest")
-    if not rest.isEmpty():
-        more = stored(_verified(docs, rest, shingle_size, threshold), "more-links")
-        if not more.isEmpty():
-            found = components(links.union(more))
+    pairs = met.where("id <> hub").select("id", "hub").distinct()
+    links = stored(_verified(docs, pairs, shingle_size, threshold), "links-0")
+    found, crossing, last = stored(components(links), "components-0"), float("inf"), False
+    for turn in itertools.count(1):
+        placed = met.select("band", "id", "n_shingles").join(found, "id", "left").withColumn("component", F.coalesce("component", "id"))
+        parts = placed.groupBy("band", "component").agg(
+            F.count("*").alias("n"), F.min_by("id", F.xxhash64("id", F.lit(turn))).alias("hub")
+        )
+        bands = parts.groupBy("band").agg(
+            F.sum("n").alias("n"),
+            ((F.sum("n") * F.sum("n") - F.sum(F.col("n") * F.col("n"))) / 2).alias("pairs"),
+            F.max_by(F.struct("component", "hub"), F.struct("n", "component")).alias("main"),
+        )
+        apart = stored(placed.join(bands.where("pairs > 0"), "band"), f"apart-{turn}")
+        left = apart.groupBy("band").agg(F.first("pairs").alias("pairs"), F.first("n").alias("n")).agg(F.sum("pairs"), F.sum("n")).first()
+        if not left[0]:
+            break
+        # Another hub for those outside the largest component, while that halves the pairs.
+        last = left[0] <= FEW_PAIRS * left[1] or left[0] > crossing / 2
+        crossing = left[0]
+        if last:
+            new = _linked_in_blocks(docs, apart, shingle_size, threshold)
+        else:
+            pairs = apart.where("component <> main.component").select("id", F.col("main.hub").alias("hub")).distinct()
+            new = _verified(docs, pairs, shingle_size, threshold)
+        new = stored(new, f"links-{turn}")
+        if not new.isEmpty():
+            links = links.union(new)
+            found = stored(components(links), f"components-{turn}")
+        if last:
+            break
     groups = sets.select(*same, "id").join(found, "id", "left").select(
         *same, F.coalesce("component", "id").alias("component_id")
     )
