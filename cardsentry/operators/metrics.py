@@ -46,7 +46,7 @@ def ranking_metrics(pairs: DataFrame, by: list[str] | None = None) -> DataFrame:
     )
     return agg.select(
         *by,
-        F.col("n_pairs").cast("long").alias("n_pairs"),
+        F.coalesce(F.col("n_pairs"), F.lit(0)).cast("long").alias("n_pairs"),
         F.when((F.col("P") > 0) & (F.col("N") > 0), F.col("_auc") / (F.col("P") * F.col("N"))).alias("roc_auc"),
         F.when(F.col("P") > 0, F.col("_ap") / F.col("P")).alias("average_precision"),
     )

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from cardsentry import schema
 from cardsentry.functions.columns import clean_double, derived_features, round_half_even
 from cardsentry.operators.features import learn_fills
+from cardsentry.operators.windows import as_of_literal
 
 # Default boosted-tree settings: 200 trees of depth 5, learning rate 0.1, seed 42.
 DEFAULT_PARAMS = {"n_estimators": 200, "max_depth": 5, "learning_rate": 0.1}
@@ -34,6 +35,8 @@ REASON_UNDEFINED = "undefined_feature"
 # The minimum split loss reduction ("gamma", searched over 0-5) is a node total;
 # MLlib's minInfoGain is a per-row variance decrease, so it is scaled down.
 GAMMA_TO_MIN_INFO_GAIN = 0.001
+# A derived ratio whose divisor is zero, as the trees see it.
+UNDEFINED_RATIO = -1.0
 
 
 class GapFiller(Estimator, DefaultParamsReadable, DefaultParamsWritable):
@@ -76,10 +79,17 @@ class GapFillerModel(Model, DefaultParamsReadable, DefaultParamsWritable):
 
 
 class DerivedFeatures(Transformer, DefaultParamsReadable, DefaultParamsWritable):
-    """Adds amount_per_item, high_amount, distance_velocity_ratio and is_young."""
+    """Adds amount_per_item, high_amount, distance_velocity_ratio and is_young.
+
+    The trees need a number everywhere, so a ratio whose divisor is zero becomes
+    ``UNDEFINED_RATIO``, in fitting and in scoring alike.
+    """
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        return derived_features(dataset)
+        ratios = ("amount_per_item", "distance_velocity_ratio")
+        return derived_features(dataset).withColumns(
+            {c: F.coalesce(F.col(c), F.lit(UNDEFINED_RATIO)) for c in ratios}
+        )
 
 
 def gbt_params(params: dict | None) -> tuple[dict, list[str]]:
@@ -130,20 +140,9 @@ def build_classifier(params: dict | None = None, seed: int = DEFAULT_SEED) -> GB
     )
 
 
-def build_pipeline(params: dict | None = None, seed: int = DEFAULT_SEED) -> Pipeline:
-    """Gap filler, derived features, assembler and class-weighted boosted trees."""
-    assembler = VectorAssembler(inputCols=schema.MODEL_FEATURES, outputCol="features", handleInvalid="keep")
-    return Pipeline(stages=[GapFiller(), DerivedFeatures(), assembler, build_classifier(params, seed)])
-
-
-def undefined_ratio(df: DataFrame) -> F.Column:
-    """True where a derived ratio would divide by zero (velocity or item count of -1)."""
-    return (clean_double("velocity_score") == -1.0) | (clean_double("num_items") == -1.0)
-
-
 def fit_rows(train: DataFrame, scale_pos_weight: float) -> DataFrame:
-    """Training rows with label and class weight, rows with undefined ratios left out."""
-    return train.where(~F.coalesce(undefined_ratio(train), F.lit(False))).withColumns(
+    """Training rows with label and class weight."""
+    return train.withColumns(
         {
             "label": F.col(schema.LABEL).cast("double"),
             "weight": F.when(F.col(schema.LABEL) == 1, F.lit(float(scale_pos_weight))).otherwise(F.lit(1.0)),
@@ -166,20 +165,16 @@ def check_classes(train: DataFrame) -> tuple[int, int]:
 def fit(train: DataFrame, params: dict | None = None, seed: int = DEFAULT_SEED) -> tuple[PipelineModel, float]:
     """Fit the whole pipeline on ``train``; returns the model and the positive-class weight.
 
-    Fill values are learned on every training row; the trees are fitted on the
-    rows whose derived ratios are defined. The result is one ``PipelineModel``
+    Fill values and trees are learned on every training row. The result is one ``PipelineModel``
     (gap filler, derived features, assembler, trees).
     """
     neg, pos = check_classes(train)
     weight = neg / pos
     filler = GapFiller().fit(train)
     rows = fit_rows(train, weight)
-    # Boosting runs a few jobs per tree level; size partitions at about 10k rows
-    # so small fits are not dominated by task scheduling, while large inputs
-    # keep their full parallelism.
-    parallelism = rows.sparkSession.sparkContext.defaultParallelism
-    n_parts = max(1, min(parallelism, (neg + pos) // 10_000 + 1))
-    rows = rows.repartition(n_parts).persist() if (neg + pos) < 10_000 * parallelism else rows.persist()
+    # Boosting runs a few jobs per tree level; partitions of about 10k rows keep
+    # task scheduling from dominating them.
+    rows = rows.repartition((neg + pos) // 10_000 + 1).persist()
     try:
         assembler = VectorAssembler(inputCols=schema.MODEL_FEATURES, outputCol="features", handleInvalid="keep")
         tail = Pipeline(stages=[DerivedFeatures(), assembler, build_classifier(params, seed)]).fit(
@@ -216,7 +211,7 @@ def score_records(
     rejected = rows.where(F.coalesce(undefined, F.lit(False))).select(
         F.col(key).alias("transaction_id"), F.lit(REASON_UNDEFINED).alias("reason")
     )
-    when = F.current_timestamp() if as_of is None else F.lit(as_of).cast("timestamp")
+    when = as_of_literal(as_of)
     scored = fraud_probability(model, ok).select(
         F.col(key).cast("long").alias("transaction_id"),
         F.greatest(F.lit(0.0), F.least(F.lit(1.0), round_half_even(F.col("p"), 4))).alias("fraud_probability"),
@@ -226,63 +221,3 @@ def score_records(
         when.alias("predicted_at"),
     )
     return scored, rejected
-
-
-def feature_importance(model: PipelineModel) -> list[tuple[str, float]]:
-    """(feature, importance) of the fitted trees, importances summing to 1."""
-    gbt = model.stages[-1]
-    imp = gbt.featureImportances.toArray()
-    return [(name, float(imp[i]) if i < len(imp) else 0.0) for i, name in enumerate(schema.MODEL_FEATURES)]
-
-
-class ModelRegistry:
-    """Versioned model folders: ``<root>/<name>/<version>/`` plus stage pointers.
-
-    Each version folder holds the saved ``PipelineModel`` under ``model/`` and a
-    one-row ``meta/`` JSON table with parameters and metrics.
-    """
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-
-    def new_version(self, prefix: str = "gbt") -> str:
-        stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%d%H%M%S")
-        return f"{prefix}-{stamp}-{uuid.uuid4().hex[:6]}"
-
-    def model_path(self, name: str, version: str) -> str:
-        return f"{self.root}/{name}/{version}/model"
-
-    def save(self, model: PipelineModel, name: str, version: str, meta: dict) -> str:
-        """Save a new version; an existing version folder is never replaced."""
-        path = self.model_path(name, version)
-        model.write().save(path)
-        record = json.dumps({"name": name, "version": version, **meta}, default=str)
-        self.spark.createDataFrame([(record,)], "meta string").coalesce(1).write.text(
-            f"{self.root}/{name}/{version}/meta"
-        )
-        return path
-
-    def meta(self, name: str, version: str) -> dict:
-        rows = self.spark.read.text(f"{self.root}/{name}/{version}/meta").collect()
-        return json.loads(rows[0]["value"])
-
-    def promote(self, name: str, version: str, stage: str = "Production") -> None:
-        """Record that ``version`` now serves ``stage``; earlier records are kept."""
-        stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%d%H%M%S%f")
-        self.spark.createDataFrame([(stamp, version)], "promoted_at string, version string").coalesce(1).write.json(
-            f"{self.root}/{name}/stages/{stage}/{stamp}-{uuid.uuid4().hex[:6]}"
-        )
-
-    def version_of(self, name: str, stage: str = "Production") -> str:
-        """The most recently promoted version of ``stage``."""
-        records = self.spark.read.json(f"{self.root}/{name}/stages/{stage}/*")
-        return records.orderBy(F.desc("promoted_at")).first()["version"]
-
-    def load(self, name: str, stage: str = "Production") -> tuple[PipelineModel, str]:
-        version = self.version_of(name, stage)
-        return PipelineModel.load(self.model_path(name, version)), version
-
-    @staticmethod
-    def load_path(path: str) -> PipelineModel:
-        return PipelineModel.load(path)

@@ -145,6 +145,10 @@ def pairwise_moments(df: DataFrame, cols: list[str]) -> DataFrame:
     )
 
 
+# Share of a column's squares up to which its variance counts as rounding errors.
+CONSTANT = 1e-12
+
+
 def pairwise_correlation(df: DataFrame, cols: list[str], names: tuple[str, str] = ("feature_a", "feature_b")) -> DataFrame:
     """Pearson correlation of every ordered pair over pairwise-complete rows.
 
@@ -160,7 +164,8 @@ def pairwise_correlation(df: DataFrame, cols: list[str], names: tuple[str, str]
     cxy = F.col("sxy") - F.col("sx") * F.col("sy") / n
     cxx = F.col("sxx") - F.col("sx") * F.col("sx") / n
     cyy = F.col("syy") - F.col("sy") * F.col("sy") / n
-    defined = (n >= 2) & (cxx > 0) & (cyy > 0)
+    # A column that is constant on the pair's rows leaves nothing but rounding errors.
+    defined = (n >= 2) & (cxx > CONSTANT * F.col("sxx")) & (cyy > CONSTANT * F.col("syy"))
     corr = F.when(F.col("i") == F.col("j"), F.when(defined, F.lit(1.0))).otherwise(
         F.when(defined, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), cxy / F.sqrt(cxx * cyy))))
     )
@@ -247,18 +252,15 @@ def little_mcar_test(transactions: DataFrame, cols: list[str] | None = None) ->
         n = r["n"]
         if n >= 2:
             S[r["i"], r["j"]] = S[r["j"], r["i"]] = (r["sxy"] - r["sx"] * r["sy"] / n) / (n - 1)
-    patterns = missing_patterns(transactions, cols).collect()
-    chi = 0.0
-    dof_sum = 0
-    for row in patterns:
-        observed = [i for i, ch in enumerate(row["pattern"]) if ch == "0"]
-        if not observed:
-            continue
-        means = row["means"]
-        d = np.array([means[cols[i]] for i in observed]) - mu[observed]
-        sub = S[np.ix_(observed, observed)]
-        chi += row["n_rows"] * float(d @ np.linalg.pinv(sub) @ d)
-        dof_sum += len(observed)
+    # Sum over patterns of n (m - mu)' S^-1 (m - mu), each over its observed columns.
+    patterns = [row for row in missing_patterns(transactions, cols).collect() if "0" in row["pattern"]]
+    seen = np.array([[flag == "0" for flag in row["pattern"]] for row in patterns]).reshape(-1, p)
+    found = np.array([[row["means"].get(c) or 0.0 for c in cols] for row in patterns]).reshape(-1, p)
+    gaps = np.where(seen, found - np.nan_to_num(mu), 0.0)
+    covariances = np.where(seen[:, :, None] & seen[:, None, :], np.nan_to_num(S), 0.0)
+    rows = np.array([row["n_rows"] for row in patterns], float)
+    chi = np.einsum("k,ki,kij,kj->", rows, gaps, np.linalg.pinv(covariances), gaps) if patterns else 0.0
+    dof_sum = int(seen.sum())
     dof = max(dof_sum - p, 1)
     pval = chi2_upper(chi, dof)
     return spark.createDataFrame(

@@ -16,12 +16,15 @@ DEFAULT_BATCH_ROWS = 1000
 
 
 def as_of_literal(as_of: dt.datetime | str | None) -> Column:
-    """A timestamp literal for ``as_of`` (UTC); the current time when None."""
+    """A timestamp literal for ``as_of``; the current time when None.
+
+    Times without a zone are UTC, wherever the Spark driver runs.
+    """
     if as_of is None:
         return F.current_timestamp()
     if isinstance(as_of, str):
-        return F.to_timestamp(F.lit(as_of))
-    return F.lit(as_of).cast("timestamp")
+        as_of = dt.datetime.fromisoformat(as_of)
+    return F.lit(as_of if as_of.tzinfo else as_of.replace(tzinfo=dt.timezone.utc))
 
 
 def unscored_transactions(transactions: DataFrame, predictions: DataFrame) -> DataFrame:

@@ -64,7 +64,7 @@ def _holdout(store: TableStore, split_root: str | None, seed: int) -> tuple[Data
 def evaluate(model: PipelineModel, rows: DataFrame) -> dict:
     """Holdout metrics: ROC-AUC and average precision on the probability; precision,
     recall and F1 of ``p > 0.5``."""
-    scored = model_ops.fraud_probability(model, rows.where(~F.coalesce(model_ops.undefined_ratio(rows), F.lit(False))))
+    scored = model_ops.fraud_probability(model, rows)
     pairs = scored.select(
         F.col(schema.LABEL).alias("label"),
         F.col("p").alias("score"),
@@ -145,9 +145,7 @@ def cross_validate(
         fit_part = rows.where(F.col("fold") != f)
         valid = rows.where(F.col("fold") == f)
         model, _ = model_ops.fit(fit_part, params, seed)
-        scored = model_ops.fraud_probability(
-            model, valid.where(~F.coalesce(model_ops.undefined_ratio(valid), F.lit(False)))
-        ).select(F.col(schema.LABEL).alias("label"), F.col("p").alias("score"))
+        scored = model_ops.fraud_probability(model, valid).select(F.col(schema.LABEL).alias("label"), F.col("p").alias("score"))
         auc = ranking_metrics(scored).collect()[0]["roc_auc"]
         return f, fit_part.count(), valid.count(), auc
 
@@ -268,7 +266,8 @@ def score_backlog(
         written = None
         if summary["n"] > 0:
             written = store.append("predictions", pred_ops.append_predictions(scored, log_, as_of))
-            store.write_side("scoring_rejects", rejected.withColumn("rejected_at", F.lit(as_of).cast("timestamp")))
+        if not rejected.isEmpty():
+            store.write_side("scoring_rejects", rejected.withColumn("rejected_at", win_ops.as_of_literal(as_of)))
     finally:
         scored.unpersist()
         backlog.unpersist()
@@ -375,23 +374,20 @@ def ingest_transactions_csv(
 ) -> DataFrame:
     """Load uploaded lines: parse, quarantine bad lines, give new ids and append.
 
-    Lines already loaded (by file and line number) are skipped, so a rerun
-    loads nothing twice. Returns the rows appended by this run.
+    Each loaded or quarantined row keeps its file and line number, and lines found
+    there are skipped. A run that broke off between its two writes is therefore
+    completed by the next one without loading a line twice. Returns the rows appended
+    by this run.
     """
-    fresh = landing
-    if store.has("loaded_lines"):
-        done = store.side("loaded_lines").select("source_file", "line_no")
-        fresh = landing.join(done, ["source_file", "line_no"], "left_anti")
+    line, fresh = ["source_file", "line_no"], landing
+    for table in ("transactions", "quarantine"):
+        if store.has(table):
+            fresh = fresh.join(store.side(table).select(*line), line, "left_anti")
     accepted, rejected = csv_upload.ingest_lines(fresh, store.read("transactions"))
     accepted = reliable_checkpoint(accepted)
     run = f"ingest-{registry_token()}"
-    store.append("transactions", accepted, part=run)
+    store.write_side("transactions", accepted, part=run)
     store.write_side("quarantine", rejected, part=run)
-    store.write_side(
-        "loaded_lines",
-        accepted.select("source_file", "line_no").unionByName(rejected.select("source_file", "line_no")),
-        part=run,
-    )
     return accepted
 
 

@@ -20,7 +20,6 @@ from cardsentry.operators import model as model_ops
 from cardsentry.operators import windows as win_ops
 from cardsentry.plans import jobs
 from cardsentry.session import checkpoint_dir, run_folder, ship_library
-from cardsentry.sources import messages
 from cardsentry.sources.tables import TableStore, read_table, stream_source
 from cardsentry.streaming import publisher, running_stats, scorer
 
@@ -124,9 +123,7 @@ def model_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     by_path = model_ops.ModelRegistry.load_path(path)
     by_stage, loaded_version = registry.load(jobs.MODEL_NAME, stage="Staging")
     tx = read_table(spark, folder, "transactions")
-    defined = tx.where(~F.coalesce(model_ops.undefined_ratio(tx), F.lit(False))).select(
-        "id", *schema.TABLE_FEATURES
-    )
+    defined = tx.select("id", *schema.TABLE_FEATURES)
 
     def probs(m, name):
         return model_ops.fraud_probability(m, defined).select("id", F.col("p").alias(name))
@@ -238,7 +235,3 @@ def stream_prediction_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_probability_histogram(spark: SparkSession, folder: str) -> DataFrame:
     return _run_stats(spark, folder, running_stats.start_probability_histogram)
-
-
-def decode_message_table(spark: SparkSession, folder: str) -> DataFrame:
-    return messages.decode_messages(read_table(spark, folder, "txn_messages"))

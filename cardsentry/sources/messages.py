@@ -48,7 +48,12 @@ def decode_payload(df: DataFrame, payload: str = "payload") -> DataFrame:
     """
     keep = list(df.columns)
     cleaned = F.regexp_replace(F.col(payload), r"(:\s*)-?NaN(\s*[,}])", "$1null$2")
-    parsed = df.withColumn("_v", F.try_parse_json(cleaned))
+    # The parser stops after one value. As the only element of an array and as a field
+    # of an object, a message parses only if nothing follows it.
+    item = F.try_parse_json(F.concat(F.lit("["), cleaned, F.lit("]")))
+    field = F.try_parse_json(F.concat(F.lit('{"v":'), cleaned, F.lit("}")))
+    alone = item.isNotNull() & field.isNotNull() & F.expr("variant_get(_item, '$[1]')").isNull()
+    parsed = df.withColumn("_item", item).withColumn("_v", F.when(alone, F.expr("variant_get(_item, '$[0]')")))
     # 1. One variant per key: SQL NULL when the key is absent, a variant null for JSON null.
     fields = parsed.select(
         *keep,
@@ -72,11 +77,9 @@ def decode_payload(df: DataFrame, payload: str = "payload") -> DataFrame:
     kind = {k: F.col(f"_k_{k}") for k in MESSAGE_KEYS}
     num = {k: F.col(f"_x_{k}") for k in MESSAGE_KEYS}
     id_int = kind["id"].isin("BIGINT", "INT", "SMALLINT", "TINYINT")
-    id_str = (kind["id"] == "STRING") & F.col("_id_text").rlike(r"^[0-9]{1,18}$")
+    id_str = (kind["id"] == "STRING") & F.col("_id_text").rlike(r"^[0-9]+$")
     typed: dict[str, Column] = {
-        "id": F.when(id_int, num["id"].cast("decimal(20,0)").cast("long")).when(
-            id_str, F.col("_id_text").cast("long")
-        )
+        "id": F.when(id_int | id_str, F.col("_id_text").try_cast("long"))
     }
     for k in schema.TABLE_FEATURES + [schema.LABEL]:
         n = num[k]

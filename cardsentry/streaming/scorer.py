@@ -21,6 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 from cardsentry import schema
 from cardsentry.functions.columns import clean_double
 from cardsentry.operators import model as model_ops
+from cardsentry.operators.prediction_stats import dense_ids
 from cardsentry.sources import messages
 from cardsentry.sources.tables import TableStore
 
@@ -51,14 +52,19 @@ def classify(decoded: DataFrame) -> DataFrame:
     )
 
 
-# Each micro-batch numbers its predictions in its own id range: batch id in the
-# high bits, Spark's partition-and-position id below (partitions < 2^7).
-BATCH_ID_SHIFT = 40
+class PredictionIds:
+    """Hands out prediction ids above the largest stored one, batch after batch.
 
+    A batch that is repeated after a restart replaces its rows and takes new ids.
+    """
+
+    def __init__(self, largest: int):
+        self.largest = largest
 
-def batch_prediction_ids(id_base: int, batch_id: int) -> F.Column:
-    """Distinct prediction ids for one batch, all above ``id_base``."""
-    return (F.lit(id_base + 1) + F.lit(batch_id << BATCH_ID_SHIFT) + F.monotonically_increasing_id()).cast("long")
+    def number(self, records: DataFrame) -> DataFrame:
+        numbered = dense_ids(records, self.largest)
+        self.largest += records.count()
+        return numbered
 
 
 def handle_batch(
@@ -69,7 +75,7 @@ def handle_batch(
     model_version: str,
     threshold: float,
     stream_name: str,
-    id_base: int = 0,
+    ids: PredictionIds,
 ) -> None:
     part = f"{stream_name}-{batch_id:010d}"
     rows = classify(batch.dropDuplicates(["topic_partition", "msg_offset"])).persist()
@@ -93,7 +99,7 @@ def handle_batch(
         fresh = valid.join(seen.distinct(), "id", "left_anti")
         records, _ = model_ops.score_records(model, fresh, threshold, model_version, None)
         records = records.persist()
-        appended = records.withColumn("id", batch_prediction_ids(id_base, batch_id)).select(*schema.PREDICTION_COLUMNS)
+        appended = ids.number(records).select(*schema.PREDICTION_COLUMNS)
         with_retry(lambda: store.append("predictions", appended, part=part))
         alerts = records.where("predicted_fraud").select("transaction_id", "fraud_probability")
         with_retry(lambda: store.write_side(ALERTS, alerts, part=part))
@@ -123,14 +129,13 @@ def start_scorer(
 ) -> StreamingQuery:
     """Start the scorer; ``trigger`` defaults to one pass over what is available.
 
-    The largest stored prediction id is read once here; every batch then
-    numbers its rows in its own range above it, so no batch scans the log for
-    ids. This assumes the scorer is the only writer while it runs.
+    The largest stored prediction id is read once here; batches are numbered on
+    from there without gaps, so no batch scans the log for ids. This assumes the scorer is the only writer while it runs.
     """
     decoded = messages.decode_payload(messages_stream)
-    id_base = store.read("predictions").agg(F.coalesce(F.max("id"), F.lit(0))).collect()[0][0]
+    ids = PredictionIds(store.read("predictions").agg(F.coalesce(F.max("id"), F.lit(0))).collect()[0][0])
     writer = decoded.writeStream.foreachBatch(
-        lambda b, i: handle_batch(b, i, store, model, model_version, threshold, stream_name, id_base)
+        lambda b, i: handle_batch(b, i, store, model, model_version, threshold, stream_name, ids)
     ).option("checkpointLocation", checkpoint)
     writer = writer.trigger(**(trigger or {"availableNow": True}))
     return writer.start()

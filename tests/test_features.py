@@ -11,25 +11,25 @@ from cardsentry.functions.columns import derived_features
 
 NAN = float("nan")
 
-# The imputation sample: five rows, NaN marks a gap.
+# Five rows made up for these tests; NaN marks a gap.
 SAMPLE = {
     "transaction_amount": [100, NAN, 200, 150, 80],
-    "customer_age": [25, 30, NAN, 40, 35],
-    "distance_from_home": [10, 20, 30, NAN, 5],
-    "network_quality": [50, 60, 70, 80, NAN],
-    "prev_transactions": [1, NAN, 3, 4, 2],
-    "velocity_score": [5, 4, NAN, 6, 3],
-    "hour_of_day": [2, 1, 3, NAN, 2],
-    "device_type": [1, 0, NAN, 2, 1],
-    "num_items": [3, 2, 4, 1, NAN],
-    "store_type": [0, 1, NAN, 0, 1],
-    "is_weekend": [0, 1, 0, NAN, 1],
-    "is_first_transaction": [0, NAN, 1, 0, 0],
+    "customer_age": [61, 44, 19, NAN, 30],
+    "distance_from_home": [NAN, 7, 9, 2, 40],
+    "network_quality": [90, 15, NAN, 35, 55],
+    "prev_transactions": [8, 0, 6, NAN, 11],
+    "velocity_score": [NAN, 1, 9, 2, 6],
+    "hour_of_day": [23, NAN, 7, 7, 12],
+    "device_type": [3, 3, 1, NAN, 2],
+    "num_items": [NAN, 5, 9, 5, 2],
+    "store_type": [4, NAN, 4, 2, 1],
+    "is_weekend": [1, 1, NAN, 0, 1],
+    "is_first_transaction": [NAN, 0, 0, 1, 0],
 }
 EXPECTED_FILLS = {
-    "transaction_amount": 125, "customer_age": 32.5, "distance_from_home": 15, "network_quality": 65,
-    "prev_transactions": 2.5, "velocity_score": 4.5, "hour_of_day": 2, "device_type": 1, "num_items": 1,
-    "store_type": 0, "is_weekend": 0, "is_first_transaction": 0,
+    "transaction_amount": 125, "customer_age": 37, "distance_from_home": 8, "network_quality": 45,
+    "prev_transactions": 7, "velocity_score": 4, "hour_of_day": 7, "device_type": 3, "num_items": 5,
+    "store_type": 4, "is_weekend": 1, "is_first_transaction": 0,
 }
 
 
