@@ -99,7 +99,8 @@ def _encoder(model: bytes) -> UnitCache:
     @functools.lru_cache(maxsize=200_000)
     def encode_word(word: str) -> bytes:
         mapped = word.encode().decode("latin-1").translate(characters)
-        return np.array(processor.encode(mapped), "<u4").tobytes()
+        ids = processor.encode(mapped)
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     return UnitCache(lambda unit: b"".join(map(encode_word, pattern.findall(unit))))
 

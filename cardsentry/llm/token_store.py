@@ -19,10 +19,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cardsentry.llm.byte_bpe import SPLIT_PATTERN, byte_characters
 from cardsentry.llm.units import UnitCache
 
 BLOCK_TOKENS = 1 << 20
@@ -90,15 +92,17 @@ def token_at(codes: bytes, index: int) -> int:
 def _encoder(definition: str) -> UnitCache:
     from tokenizers import Tokenizer
 
+    # Special tokens are no part of the merges, so their strings in a text are ordinary text.
     tokenizer = Tokenizer.from_str(definition)
-    tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
-    split, model = tokenizer.pre_tokenizer.pre_tokenize_str, tokenizer.model
+    split, tokenize = regex.compile(SPLIT_PATTERN).findall, tokenizer.model.tokenize
+    characters = byte_characters()
 
     @functools.lru_cache(maxsize=200_000)
     def encode_word(word: str) -> bytes:
-        return np.array([token.id for token in model.tokenize(word)], "<u4").tobytes()
+        ids = [token.id for token in tokenize(word.encode().decode("latin-1").translate(characters))]
+        return struct.pack(f"<{len(ids)}I", *ids)
 
-    return UnitCache(lambda unit: b"".join(encode_word(word) for word, _ in split(unit)))
+    return UnitCache(lambda unit: b"".join(map(encode_word, split(unit))))
 
 
 def read_definition(folder: str | None = None, name: str = "byte_bpe_50k.json") -> str:
@@ -112,8 +116,8 @@ def write(docs: DataFrame, path: str, definition: str, end_id: int = 2) -> None:
 
     ``end_id`` follows each document. Null and empty texts hold that id alone.
     Repeated rows are stored each, rows without a ``doc_id`` come first, and an
-    empty table gives an empty store. The tokenizer must split and merge bytes
-    (byte-level BPE without a normaliser).
+    empty table gives an empty store. The tokenizer must be a byte-level BPE without a
+    normaliser that splits text by ``SPLIT_PATTERN``.
     """
     end = struct.pack("<I", end_id)
 

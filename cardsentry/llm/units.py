@@ -13,15 +13,16 @@ from collections.abc import Callable
 
 SPACE = "\t-\r \x85\xa0  -     　"
 UNIT = re.compile(f" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
-MAX_UNITS = 400_000
+MAX_UNITS = 1_000_000
 LONGEST_CACHED = 64
 
 
 class UnitCache(dict):
     """Unit to encoded ids (little-endian unsigned 32-bit), filled on demand.
 
-    It is emptied when ``MAX_UNITS`` units are stored, so its memory is bounded;
-    units over ``LONGEST_CACHED`` characters are encoded but not stored.
+    At most ``MAX_UNITS`` units are stored, so its memory is bounded. The first ones
+    stay, as frequent units come early; later ones, and units over ``LONGEST_CACHED``
+    characters, are encoded each time.
     """
 
     def __init__(self, encode: Callable[[str], bytes]):
@@ -30,9 +31,7 @@ class UnitCache(dict):
 
     def __missing__(self, unit: str) -> bytes:
         ids = self.encode(unit)
-        if len(unit) <= LONGEST_CACHED:
-            if len(self) >= MAX_UNITS:
-                self.clear()
+        if len(unit) <= LONGEST_CACHED and len(self) < MAX_UNITS:
             self[unit] = ids
         return ids
 
