@@ -15,7 +15,11 @@ from pyspark.sql import functions as F
 from cardsentry.llm.license_texts import LICENSE_TEXTS
 
 MAX_KNOWN = 20_000  # digests that are broadcast
-COPYRIGHT_LINE = r"(?m)^[^\p{L}\n©(]*(?:copyright\b|\(c\)|©|all rights reserved)[^\n]*$"
+# A line that names an owner; "copyright notice" at the start of a wrapped line is none.
+COPYRIGHT_LINE = (
+    r"(?m)^[^\p{L}\n©(]*"
+    r"(?:copyright\b(?=[^\n]*(?:\d{4}|\(c\)|©))|\(c\)\s*(?:copyright|\d{4})|©|all rights reserved)[^\n]*$"
+)
 # Spellings that count as equal: pattern and common form, on lower-case text.
 SPELLINGS = [
     (r"licence", "license"),
