@@ -21,7 +21,7 @@ import regex
 import sentencepiece
 from pyspark.sql import DataFrame
 
-from cardsentry.llm.units import UnitCache
+from cardsentry.llm.units import MAX_WORDS, UnitCache
 
 # Split pattern that belongs to the rank vocabularies.
 SPLIT_PATTERN = (
@@ -96,13 +96,13 @@ def _encoder(model: bytes) -> UnitCache:
     processor = sentencepiece.SentencePieceProcessor(model_proto=model)
     pattern, characters = regex.compile(SPLIT_PATTERN), byte_characters()
 
-    @functools.lru_cache(maxsize=200_000)
     def encode_word(word: str) -> bytes:
         mapped = word.encode().decode("latin-1").translate(characters)
         ids = processor.encode(mapped)
         return struct.pack(f"<{len(ids)}I", *ids)
 
-    return UnitCache(lambda unit: b"".join(map(encode_word, pattern.findall(unit))))
+    word_ids = UnitCache(encode_word, MAX_WORDS).__getitem__
+    return UnitCache(lambda unit: b"".join(map(word_ids, pattern.findall(unit))))
 
 
 @functools.lru_cache(maxsize=2)

@@ -14,24 +14,26 @@ from collections.abc import Callable
 SPACE = "\t-\r \x85\xa0  -     　"
 UNIT = re.compile(f" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
 MAX_UNITS = 1_000_000
+MAX_WORDS = 200_000  # words that units are made of
 LONGEST_CACHED = 64
 
 
 class UnitCache(dict):
     """Unit to encoded ids (little-endian unsigned 32-bit), filled on demand.
 
-    At most ``MAX_UNITS`` units are stored, so its memory is bounded. The first ones
+    At most ``max_units`` units are stored, so its memory is bounded. The first ones
     stay, as frequent units come early; later ones, and units over ``LONGEST_CACHED``
     characters, are encoded each time.
     """
 
-    def __init__(self, encode: Callable[[str], bytes]):
+    def __init__(self, encode: Callable[[str], bytes], max_units: int = MAX_UNITS):
         super().__init__()
         self.encode = encode
+        self.max_units = max_units
 
     def __missing__(self, unit: str) -> bytes:
         ids = self.encode(unit)
-        if len(unit) <= LONGEST_CACHED and len(self) < MAX_UNITS:
+        if len(unit) <= LONGEST_CACHED and len(self) < self.max_units:
             self[unit] = ids
         return ids
 
