@@ -21,7 +21,7 @@ import regex
 import sentencepiece
 from pyspark.sql import DataFrame
 
-from cardsentry.llm.units import MAX_WORDS, UnitCache
+from cardsentry.llm.units import UnitCache, unit_encoder
 
 # Split pattern that belongs to the rank vocabularies.
 SPLIT_PATTERN = (
@@ -101,8 +101,7 @@ def _encoder(model: bytes) -> UnitCache:
         ids = processor.encode(mapped)
         return struct.pack(f"<{len(ids)}I", *ids)
 
-    word_ids = UnitCache(encode_word, MAX_WORDS).__getitem__
-    return UnitCache(lambda unit: b"".join(map(word_ids, pattern.findall(unit))))
+    return unit_encoder(encode_word, pattern.findall)
 
 
 @functools.lru_cache(maxsize=2)

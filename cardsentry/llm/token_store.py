@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardsentry.llm.byte_bpe import SPLIT_PATTERN, byte_characters
-from cardsentry.llm.units import MAX_WORDS, UnitCache
+from cardsentry.llm.units import UnitCache, unit_encoder
 
 BLOCK_TOKENS = 1 << 20
 GROUP = 512  # ids for each entry of a rank directory
@@ -101,8 +101,7 @@ def _encoder(definition: str) -> UnitCache:
         ids = [token.id for token in tokenize(word.encode().decode("latin-1").translate(characters))]
         return struct.pack(f"<{len(ids)}I", *ids)
 
-    word_ids = UnitCache(encode_word, MAX_WORDS).__getitem__
-    return UnitCache(lambda unit: b"".join(map(word_ids, split(unit))))
+    return unit_encoder(encode_word, split)
 
 
 def read_definition(folder: str | None = None, name: str = "byte_bpe_50k.json") -> str:

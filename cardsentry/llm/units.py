@@ -40,3 +40,15 @@ class UnitCache(dict):
     def encode_text(self, text: str | None) -> bytes:
         """Ids of the whole text; null counts as empty."""
         return b"".join(map(self.__getitem__, UNIT.findall(text))) if text else b""
+
+
+def unit_encoder(encode_word: Callable[[str], bytes], split: Callable[[str], list[str]]) -> UnitCache:
+    """Encodes whole texts by units, and units not seen before by the words that ``split`` finds."""
+    word_ids = UnitCache(encode_word, MAX_WORDS).__getitem__
+
+    def encode_unit(unit: str) -> bytes:
+        if unit.isascii() and unit.removeprefix(" ").isalpha():  # a single word
+            return word_ids(unit)
+        return b"".join(map(word_ids, split(unit)))
+
+    return UnitCache(encode_unit)
