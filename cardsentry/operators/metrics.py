@@ -7,7 +7,7 @@ scan, so neither step needs one task to see every pair.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardsentry.functions.scan import running_totals
@@ -25,16 +25,18 @@ def scored_pairs(transactions: DataFrame, predictions: DataFrame) -> DataFrame:
     )
 
 
-def ranking_metrics(pairs: DataFrame, by: list[str] | None = None) -> DataFrame:
+def ranking_metrics(pairs: DataFrame, by: list[str] | None = None, totals: dict[str, Column] | None = None) -> DataFrame:
     """Exact ROC-AUC (ties count one half) and step-wise average precision per group.
 
-    Columns: ``by``..., n_pairs, roc_auc, average_precision.
+    Columns: ``by``..., n_pairs, roc_auc, average_precision, then ``totals``: counts
+    or sums over the pairs of a group, taken in the same pass.
     """
-    by = by or []
+    by, totals = by or [], totals or {}
     per_score = pairs.groupBy(*by, "score").agg(
         F.count_if(F.col("label") == 1).alias("pos"),
         F.count_if(F.col("label") == 0).alias("neg"),
         F.count(F.lit(1)).alias("cnt"),
+        *[total.alias(name) for name, total in totals.items()],
     )
     cum = running_totals(per_score, by, "score", {"tp": "pos", "fp": "neg"}, descending=True)
     agg = cum.groupBy(*by).agg(
@@ -43,12 +45,14 @@ def ranking_metrics(pairs: DataFrame, by: list[str] | None = None) -> DataFrame:
         F.sum("neg").alias("N"),
         F.sum(F.col("neg") * (F.col("tp") - F.col("pos") / 2.0)).alias("_auc"),
         F.sum(F.col("pos") * F.try_divide(F.col("tp").cast("double"), (F.col("tp") + F.col("fp")).cast("double"))).alias("_ap"),
+        *[F.sum(name).alias(name) for name in totals],
     )
     return agg.select(
         *by,
         F.coalesce(F.col("n_pairs"), F.lit(0)).cast("long").alias("n_pairs"),
         F.when((F.col("P") > 0) & (F.col("N") > 0), F.col("_auc") / (F.col("P") * F.col("N"))).alias("roc_auc"),
         F.when(F.col("P") > 0, F.col("_ap") / F.col("P")).alias("average_precision"),
+        *totals,
     )
 
 
@@ -145,14 +149,21 @@ def classification_report(pairs: DataFrame) -> DataFrame:
 
 def production_model_quality(pairs: DataFrame) -> DataFrame:
     """Per model version: pair count, label and flag rates, ranking and decision metrics."""
-    rates = pairs.groupBy("model_version").agg(
-        F.avg("label").alias("fraud_rate"), F.avg("predicted").alias("flagged_rate")
-    )
-    ranking = ranking_metrics(pairs, ["model_version"])
-    prf = precision_recall_f1(pairs, ["model_version"])
-    return ranking.join(rates, "model_version").join(prf, "model_version").select(
-        "model_version", "n_pairs", "fraud_rate", "flagged_rate", "roc_auc",
-        "average_precision", "precision", "recall", "f1",
+    label, flag = F.col("label"), F.col("predicted")
+    totals = {
+        "hits": F.count_if((label == 1) & (flag == 1)),
+        "false_alarms": F.count_if((label == 0) & (flag == 1)),
+        "missed": F.count_if((label == 1) & (flag == 0)),
+        "labelled": F.count(label), "fraud": F.sum(label),
+        "decided": F.count(flag), "flagged": F.sum(flag),
+    }
+    precision, recall, f1 = _prf(F.col("hits"), F.col("false_alarms"), F.col("missed"))
+    return ranking_metrics(pairs, ["model_version"], totals).select(
+        "model_version", "n_pairs",
+        F.try_divide(F.col("fraud").cast("double"), F.col("labelled")).alias("fraud_rate"),
+        F.try_divide(F.col("flagged").cast("double"), F.col("decided")).alias("flagged_rate"),
+        "roc_auc", "average_precision",
+        precision.alias("precision"), recall.alias("recall"), f1.alias("f1"),
     )
 
 

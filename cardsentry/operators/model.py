@@ -27,6 +27,7 @@ from cardsentry import schema
 from cardsentry.functions.columns import clean_double, derived_features, round_half_even
 from cardsentry.operators.features import learn_fills
 from cardsentry.operators.windows import as_of_literal
+from cardsentry.sources.tables import path_exists
 
 # Default boosted-tree settings: 200 trees of depth 5, learning rate 0.1, seed 42.
 DEFAULT_PARAMS = {"n_estimators": 200, "max_depth": 5, "learning_rate": 0.1}
@@ -262,6 +263,10 @@ class ModelRegistry:
             f"{self.root}/{name}/stages/{stage}/{stamp}-{uuid.uuid4().hex[:6]}"
         )
 
+    def has(self, name: str, stage: str = "Production") -> bool:
+        """Whether any version was ever promoted to ``stage``."""
+        return path_exists(self.spark, f"{self.root}/{name}/stages/{stage}")
+
     def version_of(self, name: str, stage: str = "Production") -> str:
         """The most recently promoted version of ``stage``."""
         records = self.spark.read.json(f"{self.root}/{name}/stages/{stage}/*")

@@ -273,31 +273,25 @@ def iqr_outliers(imputed: DataFrame, cols: list[str] | None = None, approximate:
                  accuracy: int = 10000) -> DataFrame:
     """Per feature: quartiles, 1.5 IQR fences and the count strictly outside them."""
     cols = cols or schema.CONTINUOUS
-    long = imputed.select(*cols).unpivot([], cols, "feature", "value")
     if approximate:
         row = imputed.agg(
-            *[F.percentile_approx(F.col(c), [0.25, 0.75], accuracy).alias(c) for c in cols]
-        )
-        per_feature = F.array(
-            *[F.struct(F.lit(c).alias("feature"), F.get(F.col(c), 0).alias("q1"), F.get(F.col(c), 1).alias("q3"))
-              for c in cols]
-        )
-        q = row.select(F.inline(per_feature))
+            *[F.percentile_approx(F.col(c).cast("double"), [0.25, 0.75], accuracy).alias(c) for c in cols]
+        ).first()
+        quartiles = {c: row[c] or [None, None] for c in cols}
     else:
         qs = column_quantiles(imputed.select(*cols), cols, [0.25, 0.75])
-        q = imputed.sparkSession.createDataFrame(
-            [(c, qs[(c, 0.25)], qs[(c, 0.75)]) for c in cols], "feature string, q1 double, q3 double"
-        )
-    fences = q.select(
-        "feature", "q1", "q3",
-        (F.col("q1") - 1.5 * (F.col("q3") - F.col("q1"))).alias("lower"),
-        (F.col("q3") + 1.5 * (F.col("q3") - F.col("q1"))).alias("upper"),
-    )
-    counts = long.join(F.broadcast(fences), "feature").groupBy("feature").agg(
-        F.count_if((F.col("value") < F.col("lower")) | (F.col("value") > F.col("upper"))).alias("n_outliers")
-    )
-    return fences.join(counts, "feature", "left").select(
-        "feature", "q1", "q3", "lower", "upper", F.coalesce("n_outliers", F.lit(0)).cast("long").alias("n_outliers")
+        quartiles = {c: [qs[(c, 0.25)], qs[(c, 0.75)]] for c in cols}
+    fences = {
+        c: (q1 - 1.5 * (q3 - q1), q3 + 1.5 * (q3 - q1)) if q1 is not None else (None, None)
+        for c, (q1, q3) in quartiles.items()
+    }
+    # One aggregate counts all features; a column without values has no outliers.
+    counts = imputed.agg(
+        *[F.count_if((F.col(c) < F.lit(low)) | (F.col(c) > F.lit(high))).alias(c) for c, (low, high) in fences.items()]
+    ).first()
+    return imputed.sparkSession.createDataFrame(
+        [(c, *quartiles[c], *fences[c], counts[c]) for c in cols],
+        "feature string, q1 double, q3 double, lower double, upper double, n_outliers bigint",
     )
 
 

@@ -51,8 +51,8 @@ def request_errors(df: DataFrame, reject_undefined_ratio: bool = True) -> Column
     return sorted_errors(flags)
 
 
-def validate_transactions(transactions: DataFrame) -> DataFrame:
-    """(id, valid, errors) for every stored transaction under the request rules.
+def transaction_errors() -> Column:
+    """Sorted failing fields of a stored transaction under the request rules.
 
     Booleans always pass when present; fractions pass.
     """
@@ -60,8 +60,12 @@ def validate_transactions(transactions: DataFrame) -> DataFrame:
     for c in schema.TABLE_FEATURES:
         v = clean_double(c)
         flags[c] = _fails(c, v, check_bounds=c not in schema.BOOLEAN_FEATURES)
-    errors = sorted_errors(flags)
-    return transactions.select("id", errors.alias("errors")).select(
+    return sorted_errors(flags)
+
+
+def validate_transactions(transactions: DataFrame) -> DataFrame:
+    """(id, valid, errors) for every stored transaction."""
+    return transactions.select("id", transaction_errors().alias("errors")).select(
         "id", (F.size("errors") == 0).alias("valid"), "errors"
     )
 

@@ -29,7 +29,7 @@ from cardsentry.operators import windows as win_ops
 from cardsentry.operators.metrics import precision_recall_f1, ranking_metrics
 from cardsentry.session import reliable_checkpoint
 from cardsentry.sources import csv_upload
-from cardsentry.sources.tables import TableStore
+from cardsentry.sources.tables import TableStore, path_exists
 
 log = logging.getLogger(__name__)
 
@@ -227,11 +227,10 @@ def load_best_params(spark: SparkSession, path: str) -> dict:
 
 def load_best_params_or_none(spark: SparkSession, path: str) -> dict | None:
     """Saved best parameters, or None when no tuning result is there (use the defaults)."""
-    try:
+    if path_exists(spark, path):
         return load_best_params(spark, path)
-    except Exception:
-        log.info("no tuned parameters at %s; using the defaults", path)
-        return None
+    log.info("no tuned parameters at %s; using the defaults", path)
+    return None
 
 
 # -- scoring -------------------------------------------------------------------
@@ -399,12 +398,11 @@ def validate_and_route(store: TableStore, transactions: DataFrame) -> DataFrame:
 
     Returns (id, valid, errors) for every row.
     """
-    checked = reliable_checkpoint(valid_ops.validate_transactions(transactions))
     run = f"validate-{registry_token()}"
-    rows = transactions.join(checked, "id")
-    store.write_side("valid_transactions", rows.where("valid").drop("valid", "errors"), part=run)
-    store.write_side("rejected_transactions", rows.where(~F.col("valid")).drop("valid"), part=run)
-    return checked
+    rows = transactions.withColumn("errors", valid_ops.transaction_errors())
+    store.write_side("valid_transactions", rows.where(F.size("errors") == 0).drop("errors"), part=run)
+    store.write_side("rejected_transactions", rows.where(F.size("errors") > 0), part=run)
+    return valid_ops.validate_transactions(transactions)
 
 
 def append_prediction_batch(store: TableStore, batch: DataFrame, as_of=win_ops.DEFAULT_AS_OF) -> DataFrame:

@@ -48,11 +48,9 @@ def registry_for(spark: SparkSession, folder: str) -> model_ops.ModelRegistry:
 def production_model(spark: SparkSession, folder: str, params: dict | None = None):
     """(model, version, registry): the registered production model, trained once if absent."""
     registry = registry_for(spark, folder)
-    try:
-        model, version = registry.load(jobs.MODEL_NAME)
-    except Exception:
+    if not registry.has(jobs.MODEL_NAME):
         jobs.train_fraud_model(spark, _store(spark, folder, "train"), registry, params)
-        model, version = registry.load(jobs.MODEL_NAME)
+    model, version = registry.load(jobs.MODEL_NAME)
     return model, version, registry
 
 
@@ -214,8 +212,9 @@ def stream_fraud_alerts(spark: SparkSession, folder: str) -> DataFrame:
 
 def publish_unscored_stream(spark: SparkSession, folder: str) -> DataFrame:
     store = _store(spark, folder, "publish")
-    source = stream_source(spark, folder, "transactions", schema.TRANSACTIONS)
-    query = publisher.start_publisher(source, store, f"{store.root}/_checkpoint", {"availableNow": True})
+    # The arrival of the table is the only poll.
+    arrivals = stream_source(spark, folder, "transactions", schema.TRANSACTIONS)
+    query = publisher.start_publisher(store, f"{store.root}/_checkpoint", {"availableNow": True}, polls=arrivals)
     query.awaitTermination()
     if not store.has("outbox"):
         return spark.createDataFrame([], "transaction_id bigint, payload string")

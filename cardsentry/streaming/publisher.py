@@ -1,9 +1,9 @@
 """Publish unscored transactions to the transaction topic as JSON messages.
 
-The transactions table is read as a stream; each micro-batch is anti-joined
-with the prediction log (so rows scored in between are not sent), encoded to
-JSON with every key kept, and written to Kafka (no message key) or to a
-message folder, one part per batch id.
+A stream sets the times of the polls. Each poll reads both tables anew and sends
+every transaction that has no score yet, also those sent before: rows scored in
+between are left out. Messages are JSON with every key kept, and go to Kafka (no
+message key) or to a message folder, one part per poll.
 """
 
 from __future__ import annotations
@@ -18,8 +18,9 @@ from cardsentry.sources.tables import TableStore
 TOPIC = "transactions"
 
 
-def publish_batch(batch: DataFrame, batch_id: int, store: TableStore, kafka: dict | None, name: str) -> None:
-    pending = unscored_transactions(batch, store.read("predictions"))
+def publish_unscored(store: TableStore, poll: int, kafka: dict | None = None, name: str = "publisher") -> None:
+    """Send all transactions that have no score at this moment."""
+    pending = unscored_transactions(store.read("transactions"), store.read("predictions"))
     encoded = messages.encode_rows(pending, key="transaction_id")
     if kafka:
         (
@@ -32,19 +33,23 @@ def publish_batch(batch: DataFrame, batch_id: int, store: TableStore, kafka: dic
             .save()
         )
     else:
-        store.write_side("outbox", encoded, part=f"{name}-{batch_id:010d}")
+        store.write_side("outbox", encoded, part=f"{name}-{poll:010d}")
 
 
 def start_publisher(
-    transactions_stream: DataFrame,
     store: TableStore,
     checkpoint: str,
     trigger: dict | None = None,
     kafka: dict | None = None,
     name: str = "publisher",
+    polls: DataFrame | None = None,
 ) -> StreamingQuery:
-    """Start publishing; ``trigger`` defaults to polling every 10 seconds."""
-    writer = transactions_stream.writeStream.foreachBatch(
-        lambda b, i: publish_batch(b, i, store, kafka, name)
+    """Start publishing; ``trigger`` defaults to polling every 10 seconds.
+
+    ``polls`` is a stream whose micro-batches start the polls, by default a clock.
+    """
+    polls = polls if polls is not None else store.spark.readStream.format("rate").load()
+    writer = polls.writeStream.foreachBatch(
+        lambda _, poll: publish_unscored(store, poll, kafka, name)
     ).option("checkpointLocation", checkpoint)
     return writer.trigger(**(trigger or {"processingTime": "10 seconds"})).start()

@@ -10,7 +10,7 @@ from cardsentry.operators import model as model_ops
 from cardsentry.operators import prediction_stats
 from cardsentry.sources import messages
 from cardsentry.sources.tables import TableStore, read_table, stream_source
-from cardsentry.streaming import running_stats, scorer
+from cardsentry.streaming import publisher, running_stats, scorer
 
 
 @pytest.fixture(scope="module")
@@ -114,3 +114,24 @@ def test_bounded_batches_score_the_same_rows(spark, setup, tmp_path):
     run(spark, folder, model, one_batch, str(tmp_path / "ck1"))
     assert sorted(ids) == sorted(r["transaction_id"] for r in scorer.stream_output(one_batch, "predictions", "scorer").collect())
     assert store.side("predictions").select("part").distinct().count() >= 2
+
+
+def test_each_poll_sends_what_is_unscored_by_then(spark, setup, tmp_path):
+    folder, _ = setup
+    store = TableStore(spark, None, str(tmp_path))
+    rows = read_table(spark, folder, "transactions").orderBy("id").limit(3)
+    first, second, third = [r["id"] for r in rows.collect()]
+    store.append("transactions", rows)
+
+    def score(transaction_id):
+        one = read_table(spark, folder, "predictions").limit(1)
+        store.append("predictions", one.withColumn("transaction_id", F.lit(transaction_id)))
+
+    score(first)
+    publisher.publish_unscored(store, 0)
+    score(second)
+    publisher.publish_unscored(store, 1)
+    sent = store.side("outbox").select("part", "transaction_id").collect()
+    assert sorted(map(tuple, sent)) == [
+        ("publisher-0000000000", second), ("publisher-0000000000", third), ("publisher-0000000001", third)
+    ]
