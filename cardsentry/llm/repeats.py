@@ -117,7 +117,7 @@ ENTRY = "key int, content bigint, before int, after int, doc_id bigint, start bi
 _ENTRY_NAMES = ["key", "content", "before", "after", "doc_id", "start", "n", "n_before", "kind"]
 
 
-def _sorted_entries(docs: DataFrame) -> DataFrame:
+def sorted_entries(docs: DataFrame) -> DataFrame:
     """Each batch's suffix entries, with runs that repeat within the batch marked as such.
 
     Those have keys that spread them evenly.
@@ -224,13 +224,14 @@ def _windows(docs: DataFrame, looks: DataFrame) -> DataFrame:
     return wanted.mapInArrow(run, "hash bigint, doc_id bigint, start bigint, n bigint, seen boolean")
 
 
-def find_repeats(docs: DataFrame) -> DataFrame:
+def find_repeats(docs: DataFrame, entries: DataFrame | None = None) -> DataFrame:
     """``doc_id``, ``start`` and ``n``: in each row, ``n`` windows from ``start`` on are repeated.
 
     ``doc_id`` must be an integer that identifies a row; texts are taken as UTF-8.
+    ``entries`` are the documents' :func:`sorted_entries`, where they are stored already.
     """
     spark, folder = docs.sparkSession, run_folder(docs.sparkSession, "repeats")
-    _merged(_sorted_entries(docs)).write.parquet(f"{folder}/runs")
+    _merged(sorted_entries(docs) if entries is None else entries).write.parquet(f"{folder}/runs")
     runs = spark.read.schema("doc_id bigint, start bigint, n bigint, kind int").parquet(f"{folder}/runs")
     windows = _windows(docs, runs.where(F.col("kind") == LOOK))
     earlier = F.lag("hash").over(Window.partitionBy("hash").orderBy("seen", "doc_id", "start"))
@@ -257,6 +258,11 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     ``spans`` lists the removed (start, end) byte ranges of the original text. Null
     texts count as empty. What is left may begin or end inside a character.
     """
+    return cut_places(docs, find_repeats(docs))
+
+
+def cut_places(docs: DataFrame, repeats: DataFrame) -> DataFrame:
+    """The result of :func:`remove_repeats` for repeats that :func:`find_repeats` found."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -273,7 +279,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
             )
 
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("binary").alias("text"))
-    found = _by_document(find_repeats(docs), "start", "n")
+    found = _by_document(repeats, "start", "n")
     schema = "doc_id bigint, kept binary, n_bytes bigint, spans array<struct<start: bigint, end: bigint>>"
     return texts.join(found, "doc_id", "left").select("doc_id", "text", "places").mapInArrow(run, schema)
 
