@@ -12,6 +12,7 @@ from cardsentry import schema
 DEFAULT_AS_OF = dt.datetime(2025, 3, 29, 0, 0, 0)
 DEFAULT_LOOKBACK_DAYS = 7
 DEFAULT_WINDOW_ROWS = 5000
+MAX_BROADCAST_ROWS = 100_000  # predictions of a window that every executor may hold
 DEFAULT_BATCH_ROWS = 1000
 
 
@@ -80,10 +81,19 @@ def current_window(
     days: int = DEFAULT_LOOKBACK_DAYS,
     n: int | None = DEFAULT_WINDOW_ROWS,
 ) -> DataFrame:
-    """Drift current side: the ``n`` latest scored rows of the lookback (ties: larger prediction id)."""
-    scored = scored_transactions(transactions, predictions, as_of, days)
+    """Drift current side: the ``n`` latest scored rows of the lookback (ties: larger prediction id).
+
+    The latest predictions are chosen by ids alone; features are read for those only.
+    """
     if n is None:
-        return scored
+        return scored_transactions(transactions, predictions, as_of, days)
+    ids = transactions.select(F.col("id").alias("transaction_id"))
+    known = lookback_predictions(predictions, as_of, days).join(ids, "transaction_id", "left_semi")
+    latest = known.orderBy(F.desc("predicted_at"), F.desc("id")).limit(n)
+    if n <= MAX_BROADCAST_ROWS:
+        latest = F.broadcast(latest)
+    # A repeated transaction id gives more rows than predictions, hence the second limit.
+    scored = scored_transactions(transactions, latest, as_of, days)
     return scored.orderBy(F.desc("predicted_at"), F.desc("prediction_id")).limit(n)
 
 

@@ -221,8 +221,10 @@ def tune_hyperparameters(
 
 
 def load_best_params(spark: SparkSession, path: str) -> dict:
-    """The best parameters written by ``tune_hyperparameters``."""
-    return json.loads(spark.read.text(path).collect()[0]["value"])["params"]
+    """The best parameters that the latest tuning run wrote to ``path`` or to a folder in it."""
+    records = spark.read.option("recursiveFileLookup", "true").text(path)
+    latest = records.orderBy(F.desc("_metadata.file_modification_time")).select("value").first()
+    return json.loads(latest["value"])["params"]
 
 
 def load_best_params_or_none(spark: SparkSession, path: str) -> dict | None:
@@ -265,6 +267,8 @@ def score_backlog(
         written = None
         if summary["n"] > 0:
             written = store.append("predictions", pred_ops.append_predictions(scored, log_, as_of))
+        if store.has("scoring_rejects"):
+            rejected = rejected.join(store.side("scoring_rejects").select("transaction_id"), "transaction_id", "left_anti")
         if not rejected.isEmpty():
             store.write_side("scoring_rejects", rejected.withColumn("rejected_at", win_ops.as_of_literal(as_of)))
     finally:

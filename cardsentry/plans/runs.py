@@ -1,10 +1,10 @@
 """Model, streaming and ingest jobs as ``(spark, folder)`` calls.
 
-Each call works in a fresh run folder under the session's shared checkpoint
-folder (``spark.checkpoint.dir``): appended rows, stream checkpoints and side
-tables land there, and the tables in ``folder`` are only read. Fitted models
-are kept in a registry folder per data folder, so the production model is
-trained once and then loaded by name and stage.
+The tables in ``folder`` are only read. What a job appends, its stream checkpoints,
+tuned parameters and models go to ``state``, a lasting folder that every executor
+can reach: jobs that share it see each other's predictions, loaded lines and models.
+Without ``state``, a call works in a fresh run folder under the session's
+``spark.checkpoint.dir``, and only the production model of each data folder lasts.
 """
 
 from __future__ import annotations
@@ -20,10 +20,12 @@ from cardsentry.operators import model as model_ops
 from cardsentry.operators import windows as win_ops
 from cardsentry.plans import jobs
 from cardsentry.session import checkpoint_dir, run_folder, ship_library
+from cardsentry.sources.csv_upload import read_uploads
 from cardsentry.sources.tables import TableStore, read_table, stream_source
 from cardsentry.streaming import publisher, running_stats, scorer
 
 AS_OF = win_ops.DEFAULT_AS_OF
+TUNED = "tuned"  # folder of a state with one sub-folder for each tuning run
 
 # Reduced search used by the scheduled retrain in small environments: same
 # parameters, narrower tree counts and depths (the full ranges are SEARCH_SPACE).
@@ -34,22 +36,24 @@ QUICK_SPACE = {
 }
 
 
-def _store(spark: SparkSession, folder: str, prefix: str) -> TableStore:
+def _store(spark: SparkSession, folder: str, prefix: str, state: str | None = None) -> TableStore:
     ship_library(spark)
-    return TableStore(spark, folder, run_folder(spark, prefix))
+    return TableStore(spark, folder, state or run_folder(spark, prefix))
 
 
-def registry_for(spark: SparkSession, folder: str) -> model_ops.ModelRegistry:
-    """The model registry kept for one data folder under the checkpoint folder."""
+def registry_for(spark: SparkSession, folder: str, state: str | None = None) -> model_ops.ModelRegistry:
+    """The model registry in ``state``, or the one kept for the data folder under the checkpoint folder."""
+    if state:
+        return model_ops.ModelRegistry(spark, f"{state.rstrip('/')}/models")
     tag = hashlib.sha1(folder.rstrip("/").encode()).hexdigest()[:10]
     return model_ops.ModelRegistry(spark, f"{checkpoint_dir(spark)}/models-{tag}")
 
 
-def production_model(spark: SparkSession, folder: str, params: dict | None = None):
+def production_model(spark: SparkSession, folder: str, params: dict | None = None, state: str | None = None):
     """(model, version, registry): the registered production model, trained once if absent."""
-    registry = registry_for(spark, folder)
+    registry = registry_for(spark, folder, state)
     if not registry.has(jobs.MODEL_NAME):
-        jobs.train_fraud_model(spark, _store(spark, folder, "train"), registry, params)
+        train_fraud_model(spark, folder, params, state=state)
     model, version = registry.load(jobs.MODEL_NAME)
     return model, version, registry
 
@@ -68,14 +72,19 @@ def stratified_split(spark: SparkSession, folder: str, test_size: float = 0.2, s
 
 
 def train_fraud_model(
-    spark: SparkSession, folder: str, params: dict | None = None, params_path: str | None = None
+    spark: SparkSession,
+    folder: str,
+    params: dict | None = None,
+    params_path: str | None = None,
+    state: str | None = None,
 ) -> DataFrame:
-    """Train with ``params``, else the best parameters saved at ``params_path``
-    by a tuning run, else the defaults (200 trees, depth 5, learning rate 0.1)."""
-    if params is None and params_path:
-        params = jobs.load_best_params_or_none(spark, params_path)
-    registry = registry_for(spark, folder)
-    return jobs.train_fraud_model(spark, _store(spark, folder, "train"), registry, params)
+    """Train with ``params``, else the best parameters that a tuning run saved at
+    ``params_path`` or last saved in ``state``, else the defaults (200 trees, depth 5,
+    learning rate 0.1)."""
+    if params is None and (params_path or state):
+        params = jobs.load_best_params_or_none(spark, params_path or f"{state.rstrip('/')}/{TUNED}")
+    store = _store(spark, folder, "train", state)
+    return jobs.train_fraud_model(spark, store, registry_for(spark, folder, state), params)
 
 
 def cross_validate(spark: SparkSession, folder: str, params: dict | None = None, k: int = 5) -> DataFrame:
@@ -83,16 +92,19 @@ def cross_validate(spark: SparkSession, folder: str, params: dict | None = None,
     return jobs.cross_validate(spark, read_table(spark, folder, "transactions"), params, k)
 
 
-def tune_hyperparameters(spark: SparkSession, folder: str, n_trials: int = 3, space: dict | None = None) -> DataFrame:
-    store = _store(spark, folder, "tune")
-    return jobs.tune_hyperparameters(
-        spark, store, f"{store.root}/best_params", n_trials, 5, 42, space or QUICK_SPACE
-    )
+def tune_hyperparameters(
+    spark: SparkSession, folder: str, n_trials: int = 3, space: dict | None = None, state: str | None = None
+) -> DataFrame:
+    store = _store(spark, folder, "tune", state)
+    out_path = f"{store.root}/{TUNED}/{jobs.registry_token()}"
+    return jobs.tune_hyperparameters(spark, store, out_path, n_trials, 5, 42, space or QUICK_SPACE)
 
 
-def weekly_retrain(spark: SparkSession, folder: str, n_trials: int = 2, space: dict | None = None) -> DataFrame:
-    store = _store(spark, folder, "retrain")
-    registry = model_ops.ModelRegistry(spark, f"{store.root}/models")
+def weekly_retrain(
+    spark: SparkSession, folder: str, n_trials: int = 2, space: dict | None = None, state: str | None = None
+) -> DataFrame:
+    store = _store(spark, folder, "retrain", state)
+    registry = registry_for(spark, folder, store.root)
     return jobs.weekly_retrain(spark, store, registry, n_trials, 5, space or QUICK_SPACE, as_of=AS_OF)
 
 
@@ -136,11 +148,12 @@ def model_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
 
 # -- scoring -----------------------------------------------------------------------
 
-def score_backlog(spark: SparkSession, folder: str, threshold: float = 0.5, as_of=AS_OF) -> DataFrame:
-    model, version, _ = production_model(spark, folder)
-    store = _store(spark, folder, "backlog")
-    jobs.score_backlog(spark, store, model, version, threshold, as_of)
-    return _appended(store, "predictions")
+def score_backlog(
+    spark: SparkSession, folder: str, threshold: float = 0.5, as_of=AS_OF, state: str | None = None
+) -> DataFrame:
+    """Score every transaction without a prediction; returns the predictions added."""
+    model, version, _ = production_model(spark, folder, state=state)
+    return jobs.score_backlog(spark, _store(spark, folder, "backlog", state), model, version, threshold, as_of)
 
 
 def _appended(store: TableStore, table: str, prefix: str | None = None) -> DataFrame:
@@ -158,17 +171,20 @@ def score_request_table(spark: SparkSession, folder: str, threshold: float = 0.5
     return jobs.score_request_table(read_table(spark, folder, "score_requests"), model, threshold)
 
 
-def monitor_drift(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
+def monitor_drift(spark: SparkSession, folder: str, as_of=AS_OF, state: str | None = None) -> DataFrame:
     """Drift report for the folder; when retraining is called for, a model is trained
-    and registered in this run's own registry."""
-    store = _store(spark, folder, "drift")
-    registry = model_ops.ModelRegistry(spark, f"{store.root}/models")
+    and registered in ``state``, where the next scoring run finds it."""
+    store = _store(spark, folder, "drift", state)
+    registry = registry_for(spark, folder, store.root)
     return jobs.monitor_drift(spark, store, as_of, registry=registry, retrain=True)
 
 
-def ingest_transactions_csv(spark: SparkSession, folder: str) -> DataFrame:
-    store = _store(spark, folder, "ingest")
-    return jobs.ingest_transactions_csv(spark, store, read_table(spark, folder, "csv_landing"))
+def ingest_transactions_csv(
+    spark: SparkSession, folder: str, files: str | None = None, state: str | None = None
+) -> DataFrame:
+    """Load the CSV ``files`` (a path or pattern), or else the lines of ``csv_landing``."""
+    landing = read_uploads(spark, files) if files else read_table(spark, folder, "csv_landing")
+    return jobs.ingest_transactions_csv(spark, _store(spark, folder, "ingest", state), landing)
 
 
 def validate_transactions(spark: SparkSession, folder: str) -> DataFrame:
@@ -187,17 +203,18 @@ def append_predictions(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFra
 
 # -- streaming ---------------------------------------------------------------------
 
-def _run_scorer(spark: SparkSession, folder: str, threshold: float = 0.5) -> TableStore:
-    model, version, _ = production_model(spark, folder)
-    store = _store(spark, folder, "stream")
+def _run_scorer(spark: SparkSession, folder: str, threshold: float = 0.5, state: str | None = None) -> TableStore:
+    model, version, _ = production_model(spark, folder, state=state)
+    store = _store(spark, folder, "stream", state)
     source = stream_source(spark, folder, "txn_messages", schema.MESSAGES)
-    query = scorer.start_scorer(source, store, model, version, f"{store.root}/_checkpoint", threshold)
+    query = scorer.start_scorer(source, store, model, version, f"{store.root}/_checkpoint-scorer", threshold)
     query.awaitTermination()
     return store
 
 
-def score_transaction_stream(spark: SparkSession, folder: str) -> DataFrame:
-    return _appended(_run_scorer(spark, folder), "predictions", "scorer")
+def score_transaction_stream(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
+    """Score all messages that have arrived; returns every prediction the stream has added."""
+    return _appended(_run_scorer(spark, folder, state=state), "predictions", "scorer")
 
 
 def stream_dead_letters(spark: SparkSession, folder: str) -> DataFrame:

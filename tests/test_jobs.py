@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cardsentry.operators import model as model_ops
-from cardsentry.plans import jobs
+from cardsentry.plans import jobs, runs
 from cardsentry.sources.tables import TableStore, read_table
 
 
@@ -90,3 +90,30 @@ def test_append_batch_gives_new_ids_and_skips_empty(spark, tables, tmp_path):
     assert out.where("predicted_at IS NULL").count() == 0
     empty = jobs.append_prediction_batch(store, log.drop("id").limit(0))
     assert empty.count() == 0 and store.read("predictions").count() == log.count() + 20
+
+
+def test_jobs_with_one_state_build_on_each_other(spark, tables, tmp_path):
+    folder, _ = tables
+    state = str(tmp_path / "state")
+    space = {"n_estimators": (2, 2, "int"), "max_depth": (2, 3, "int")}
+    tuned = runs.tune_hyperparameters(spark, folder, 2, space, state=state).where("is_best").first()["params"]
+    version = runs.train_fraud_model(spark, folder, state=state).first()["model_version"]
+    registry = runs.registry_for(spark, folder, state)
+    used = registry.meta(jobs.MODEL_NAME, version)["params"]
+    assert {name: used[name] for name in tuned} == tuned
+    scored = runs.score_backlog(spark, folder, state=state)
+    assert {r["model_version"] for r in scored.collect()} == {version}
+    rejects = TableStore(spark, folder, state).side("scoring_rejects").count()
+    assert runs.score_backlog(spark, folder, state=state).count() == 0
+    assert TableStore(spark, folder, state).side("scoring_rejects").count() == rejects
+    better = runs.train_fraud_model(spark, folder, {"n_estimators": 2}, state=state).first()["model_version"]
+    assert runs.production_model(spark, folder, state=state)[1] == better
+
+
+def test_csv_files_load_once_into_a_state(spark, tables, tmp_path):
+    folder, _ = tables
+    # A made-up upload with its columns out of order.
+    (tmp_path / "up.csv").write_text("is_fraud,transaction_amount\n1,12.5\n0,3\n")
+    load = lambda: runs.ingest_transactions_csv(spark, folder, str(tmp_path / "up.csv"), str(tmp_path / "state"))
+    assert sorted(r["transaction_amount"] for r in load().collect()) == [3.0, 12.5]
+    assert load().count() == 0

@@ -134,6 +134,17 @@ def test_reading_raw_upload_files(spark, tmp_path):
     assert parsed[4]["bad_columns"] == ["transaction_amount"]
 
 
+def test_upload_columns_follow_the_header(spark, tmp_path):
+    # Made-up uploads for the test: columns in another order, an unknown column with a comma, absent columns.
+    (tmp_path / "a.csv").write_text('is_fraud,note,"Customer_Age",transaction_amount\n1,"late, ""night""",44,"12.5"\n\n0,,,7\n')
+    (tmp_path / "b.csv").write_text("transaction_amount,is_fraud\n3,0\n4\n")
+    rows = csv_upload.parse_csv_rows(csv_upload.read_uploads(spark, str(tmp_path / "*.csv"))).collect()
+    got = {(r["source_file"][-5:], r["line_no"]): (r["transaction_amount"], r["customer_age"], r["is_fraud"]) for r in rows}
+    assert got == {
+        ("a.csv", 2): (12.5, 44, 1), ("a.csv", 4): (7.0, None, 0), ("b.csv", 2): (3.0, None, 0), ("b.csv", 3): (4.0, None, None),
+    }
+
+
 def python_double_rule(text):
     """The double-cell rule written plainly: trimmed, missing tokens, finite ASCII decimal."""
     import math
