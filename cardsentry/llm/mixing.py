@@ -16,7 +16,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardsentry.llm.text_classes import fit_logistic, labelled_sample, telling_terms, terms, vectoriser
+from cardsentry.llm.text_classes import fit_logistic, labelled_sample, telling_terms, terms_and_size, vectoriser
 from cardsentry.session import run_folder
 
 MAX_ROWS = 30_000  # labelled documents that the classifier looks at
@@ -25,33 +25,37 @@ STEPS = 60
 TOLERANCE = 1e-4
 
 
-def domain_posteriors(docs: DataFrame, labels: DataFrame, domains: list[str], max_rows: int = MAX_ROWS) -> DataFrame:
-    """``row`` (all columns), ``n_tokens`` and ``posterior``, one probability per domain.
+def domain_posteriors(
+    docs: DataFrame, labels: DataFrame, domains: list[str], max_rows: int = MAX_ROWS, keep: list[str] | None = None
+) -> DataFrame:
+    """``row`` (the columns in ``keep``, or all), ``n_tokens`` and ``posterior``, one probability per domain.
 
-    ``labels`` has ``doc_id`` and ``domain``. Domains without labelled documents get
+    Tokens are words and symbol runs. ``labels`` has ``doc_id`` and ``domain``. Domains without labelled documents get
     probability 0; if there is only one with any, it gets 1.
     """
     known = labels.where(F.col("domain").isin(domains)).select("doc_id", "domain")
     sample = labelled_sample(docs, known, max_rows)
     number = F.array_position(F.array(*map(F.lit, domains)), F.col("domain")) - 1
-    path = run_folder(docs.sparkSession, "domain-sample")
-    sample.withColumn("label", number.cast("double")).write.parquet(path)
-    sample = docs.sparkSession.read.parquet(path)
+    spark, path = docs.sparkSession, run_folder(docs.sparkSession, "domain-sample")
+    sample.withColumn("label", number.cast("double")).write.parquet(f"{path}/terms")
+    sample = spark.read.parquet(f"{path}/terms")
     present = sorted(int(r["label"]) for r in sample.select("label").distinct().collect())
-    rows = docs.select(
-        F.struct("*").alias("row"),
-        F.size(F.split(F.btrim(F.coalesce("text", F.lit(""))), r"\s+")).cast("double").alias("n_tokens"),
-        terms(F.col("text")).alias("terms"),
+    rows = docs.select(F.struct(*(keep or ["*"])).alias("row"), terms_and_size(F.col("text")).alias("found")).select(
+        "row", F.greatest(F.lit(1), "found.size").cast("double").alias("n_tokens"), "found.terms"
     )
     if len(present) < 2:
         only = present[0] if present else 0
         fixed = F.array(*[F.lit(float(i == only)) for i in range(len(domains))])
         return rows.drop("terms").withColumn("posterior", fixed)
     one = lambda i: sample.withColumn("one", (F.col("label") == i).cast("int"))
-    vocabulary = sorted({t for i in present for t in telling_terms(one(i), "one", MAX_TERMS)})
+    # Of two domains, both have the same telling terms.
+    ranked = present[:1] if len(present) == 2 else present
+    vocabulary = sorted({t for i in ranked for t in telling_terms(one(i), "one", MAX_TERMS)})
     marks = vectoriser(vocabulary, "marks")
     index = F.array_position(F.array(*map(F.lit, map(float, present))), F.col("label")) - 1
-    model = fit_logistic(marks.transform(sample).withColumn("label", index.cast("double")), "marks", "label")
+    # Fitting reads its rows several times.
+    marks.transform(sample).select("marks", index.cast("double").alias("label")).write.parquet(f"{path}/marks")
+    model = fit_logistic(spark.read.parquet(f"{path}/marks"), "marks", "label")
     scored = model.setFeaturesCol("marks").transform(marks.transform(rows))
     found = vector_to_array("probability")
     spread = [found[present.index(i)] if i in present else F.lit(0.0) for i in range(len(domains))]
@@ -114,8 +118,10 @@ def fit_rates(rows: DataFrame, weights: list[float]) -> tuple[np.ndarray, float]
     return steps, start
 
 
-def mix(docs: DataFrame, labels: DataFrame, weights: dict[str, float], seed: int = 7) -> DataFrame:
-    """``row`` (all columns), ``posterior``, ``rate`` and ``copies`` of every document.
+def mix(
+    docs: DataFrame, labels: DataFrame, weights: dict[str, float], seed: int = 7, keep: list[str] | None = None
+) -> DataFrame:
+    """``row`` (the columns in ``keep``, ``doc_id`` among them, or all), ``posterior``, ``rate`` and ``copies`` of every document.
 
     ``copies`` is the rate rounded up or down by a hash of ``doc_id``, so that it
     equals the rate on average and is the same in every run. Null and empty texts
@@ -123,7 +129,7 @@ def mix(docs: DataFrame, labels: DataFrame, weights: dict[str, float], seed: int
     """
     spark, domains = docs.sparkSession, list(weights)
     path = run_folder(spark, "posteriors")
-    domain_posteriors(docs, labels, domains).write.parquet(path)
+    domain_posteriors(docs, labels, domains, keep=keep).write.parquet(path)
     rows = spark.read.parquet(path)
     steps, start = fit_rates(rows, list(weights.values()))
     rate = F.lit(start)

@@ -106,7 +106,7 @@ def cut_repeats(spark: SparkSession, folder: str) -> DataFrame:
 
 def mix_domains(spark: SparkSession, folder: str) -> DataFrame:
     """Rate and number of copies with which every document enters the mixture."""
-    mixed = mixing.mix(documents(spark, folder), domain_labels(spark, folder), DOMAIN_WEIGHTS)
+    mixed = mixing.mix(documents(spark, folder), domain_labels(spark, folder), DOMAIN_WEIGHTS, keep=["doc_id"])
     shares = [F.col("posterior")[i].alias(f"p_{domain}") for i, domain in enumerate(DOMAIN_WEIGHTS)]
     return mixed.select("row.doc_id", "n_tokens", *shares, "rate", "copies")
 
