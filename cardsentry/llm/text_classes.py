@@ -11,22 +11,29 @@ TERM = r"[\p{L}\p{N}]+|[^\p{L}\p{N}\s]+"
 HASH_STEPS = 1_000_000
 
 
-def terms_and_size(text: Column) -> Column:
-    """``terms``: distinct lower-case words and symbol runs of a text, and first letters of
-    words; ``size``: how many words and symbol runs it has, repeated ones too.
+def _found(text: Column) -> Column:
+    return F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(TERM), F.lit(0))
+
+
+def _with_stems(words: Column) -> Column:
+    return F.concat(words, F.array_distinct(F.transform(words, lambda w: F.concat(F.lit("^"), F.substring(w, 1, 4)))))
+
+
+# An array of one element names a value, so that it is computed once.
+
+
+def terms(text: Column) -> Column:
+    """Distinct lower-case words and symbol runs of a text, and first letters of words.
 
     A word's first four letters, marked ``^``, let unseen forms of a known stem count.
     """
-    found = F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(TERM), F.lit(0))
-    # Arrays of one element name a value, so that it is computed once.
-    named = F.transform(F.array(found), lambda all_: F.struct(F.array_distinct(all_).alias("words"), F.size(all_).alias("size")))
-    stems = lambda words: F.array_distinct(F.transform(words, lambda w: F.concat(F.lit("^"), F.substring(w, 1, 4))))
-    return F.transform(named, lambda x: F.struct(F.concat(x["words"], stems(x["words"])).alias("terms"), x["size"].alias("size")))[0]
+    return F.transform(F.array(F.array_distinct(_found(text))), _with_stems)[0]
 
 
-def terms(text: Column) -> Column:
-    """The terms of :func:`terms_and_size` alone."""
-    return terms_and_size(text)["terms"]
+def terms_and_size(text: Column) -> Column:
+    """:func:`terms`, and ``size``: how many words and symbol runs there are, repeated ones too."""
+    named = F.transform(F.array(_found(text)), lambda words: F.struct(F.array_distinct(words).alias("words"), F.size(words).alias("size")))
+    return F.transform(named, lambda x: F.struct(_with_stems(x["words"]).alias("terms"), x["size"].alias("size")))[0]
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:

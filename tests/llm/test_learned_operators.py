@@ -4,7 +4,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from cardsentry.llm import mixing, toxicity
+from cardsentry.llm import mixing, text_classes, toxicity
 
 # "grubble" words stand for insults in these invented texts.
 BAD = ["grubblish", "grubbler", "grubbled"]
@@ -40,3 +40,12 @@ def test_mixture_reaches_its_target_share(spark):
     assert abs(sums[1] / (sums[0] + sums[1]) - 0.1) < 0.002
     assert mixed.where("rate < 0 or copies < 0").count() == 0
     assert mixing.mix(docs.limit(0), domains, {"good": 0.9, "poor": 0.1}).count() == 0
+
+
+def test_terms_are_the_same_with_and_without_their_count(spark):
+    rows = spark.createDataFrame([(None,), ("",), ("One two, one !! Twofold",)], "text string")
+    both = text_classes.terms_and_size(rows.text)
+    got = rows.select(text_classes.terms(rows.text).alias("a"), both["terms"].alias("b"), both["size"].alias("n")).collect()
+    assert all(r["a"] == r["b"] for r in got)
+    assert [r["n"] for r in got] == [0, 0, 6]
+    assert got[2]["a"] == ["one", "two", ",", "!!", "twofold", "^one", "^two", "^,", "^!!", "^twof"]
