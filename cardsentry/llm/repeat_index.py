@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardsentry.llm.repeats import ENTRY, WHOLE, cut_places, find_repeats, sorted_entries
+from cardsentry.llm.repeats import ENTRY, WHOLE, cut_places, find_repeats, number_copies, sorted_entries
 from cardsentry.sources.tables import path_exists
 
 
@@ -57,9 +57,8 @@ class RepeatIndex:
         """
         batches, levels = self.levels()
         texts = f"{self.root}/texts"
-        docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("binary").alias("text")).write.parquet(
-            f"{texts}/{(name := uuid.uuid4().hex)}"
-        )
+        rows = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("binary").alias("text"))
+        number_copies(rows).write.parquet(f"{texts}/{(name := uuid.uuid4().hex)}")
         batch = self.spark.read.parquet(f"{texts}/{name}")
         new = self._write(sorted_entries(batch))
         entries = self._entries(new)

@@ -13,6 +13,10 @@ sorts its own entries and settles what repeats within it. The batches' arrays ar
 then merged by key. A run that is found whole earlier is repeated. Other runs of one
 key can only have equal windows if they agree on the 32 bytes before the smallest
 piece or on the 32 bytes after it; the windows that reach so far are then compared.
+
+Rows that share an id are told apart by a number, ``copy``, which stands in the upper
+half of every ``start``: the bytes of such rows follow each other in that order. Rows
+without an id have no place in the order; their text stays whole and is not compared.
 """
 
 from __future__ import annotations
@@ -23,6 +27,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cardsentry.llm.rolling import running_sums, substring_hash
 from cardsentry.session import run_folder
@@ -33,6 +38,7 @@ PIECE = LENGTH - PIECES + 1
 SIDE = PIECES // 2  # a window reaches at least so far beyond its smallest piece on one side
 CHUNK_BYTES = 1 << 20
 BATCH_BYTES = 1 << 26
+COPY_BITS = 32  # where the number of a copy begins in a start
 # A run that repeats; one whose windows must be compared; and, before the merge, a run
 # with one smallest piece, and one in which that piece occurs again.
 WHOLE, LOOK, PLAIN, LOOPING = range(4)
@@ -117,6 +123,22 @@ ENTRY = "key int, content bigint, before int, after int, doc_id bigint, start bi
 _ENTRY_NAMES = ["key", "content", "before", "after", "doc_id", "start", "n", "n_before", "kind"]
 
 
+def ids_repeat(docs: DataFrame) -> bool:
+    """Whether several rows share a ``doc_id``; null is none."""
+    return not docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").isEmpty()
+
+
+def number_copies(docs: DataFrame) -> DataFrame:
+    """The rows with ``copy``, which counts those of one ``doc_id`` in the order of their texts."""
+    # Rows without an id need no number; their texts only spread them.
+    same = Window.partitionBy("doc_id", F.when(F.col("doc_id").isNull(), F.xxhash64("text"))).orderBy("text")
+    return docs.withColumn("copy", F.row_number().over(same).cast("bigint") - 1)
+
+
+def _row_key(docs: DataFrame) -> list[str]:
+    return ["doc_id", "copy"] if "copy" in docs.columns else ["doc_id"]
+
+
 def sorted_entries(docs: DataFrame) -> DataFrame:
     """Each batch's suffix entries, with runs that repeat within the batch marked as such.
 
@@ -138,8 +160,9 @@ def sorted_entries(docs: DataFrame) -> DataFrame:
         rows, parts, held = [], [], 0
         for texts in _texts(batches, CHUNK_BYTES, rows):
             text, *columns = _runs(texts)
-            ids = np.array([row[0] for row in rows], np.int64)
-            parts.append((ids[text], *columns))
+            ids, copies = np.array(rows, np.int64).T
+            start, *columns = columns
+            parts.append((ids[text], start + (copies[text] << COPY_BITS), *columns))
             held += sum(map(len, texts))
             if held >= BATCH_BYTES:
                 yield settle(parts)
@@ -147,7 +170,9 @@ def sorted_entries(docs: DataFrame) -> DataFrame:
         if parts:
             yield settle(parts)
 
-    return docs.select("doc_id", F.col("text").cast("binary").alias("text")).mapInArrow(run, ENTRY)
+    copy = F.col("copy") if "copy" in docs.columns else F.lit(0).alias("copy")
+    texts = docs.where("doc_id is not null").select("doc_id", copy, F.col("text").cast("binary").alias("text"))
+    return texts.mapInArrow(run, ENTRY)
 
 
 def _merged(entries: DataFrame) -> DataFrame:
@@ -176,9 +201,10 @@ def _merged(entries: DataFrame) -> DataFrame:
     return marked.select("doc_id", F.inline(found)).where("n > 0")
 
 
-def _by_document(rows: DataFrame, *columns: str) -> DataFrame:
-    """One row per document with its rows as an array; a document's own size bounds it."""
-    return rows.groupBy("doc_id").agg(F.collect_list(F.struct(*columns)).alias("places"))
+def _by_document(rows: DataFrame, key: list[str]) -> DataFrame:
+    """One row per document with its places as an array; a document's own size bounds it."""
+    numbered = rows.withColumn("copy", F.shiftright("start", COPY_BITS))
+    return numbered.groupBy(*key).agg(F.collect_list(F.struct("start", "n")).alias("places"))
 
 
 def _windows(docs: DataFrame, looks: DataFrame) -> DataFrame:
@@ -205,13 +231,16 @@ def _windows(docs: DataFrame, looks: DataFrame) -> DataFrame:
         parts, held = [], 0
         for batch in batches:
             for doc_id, places, text in zip(*(c.to_pylist() for c in batch.columns)):
+                if places is None:
+                    continue
                 sums = running_sums(np.frombuffer(text, np.uint8))
-                first = np.array([p["start"] for p in places])
+                copy = places[0]["start"] >> COPY_BITS << COPY_BITS
+                first = np.array([p["start"] - copy for p in places])
                 count = np.array([p["n"] for p in places])
                 at = np.repeat(first - np.cumsum(count) + count, count) + np.arange(count.sum())
                 at = np.unique(at)
                 hashes = substring_hash(sums, at, at + LENGTH).view(np.int64)
-                parts.append((hashes, np.full(len(at), doc_id, np.int64), at))
+                parts.append((hashes, np.full(len(at), doc_id, np.int64), at + copy))
                 held += len(at)
                 if held >= BATCH_BYTES // 16:
                     yield settle(parts)
@@ -219,15 +248,19 @@ def _windows(docs: DataFrame, looks: DataFrame) -> DataFrame:
         if parts:
             yield settle(parts)
 
-    texts = docs.select("doc_id", F.col("text").cast("binary").alias("text"))
-    wanted = _by_document(looks, "start", "n").join(texts, "doc_id").select("doc_id", "places", "text")
+    key = _row_key(docs)
+    texts = docs.select(*key, F.col("text").cast("binary").alias("text"))
+    # An outer join filters no ids, so it can share its shuffle of the texts with the one that cuts them.
+    found = texts.join(_by_document(looks, key), key, "left")
+    wanted = found.select("doc_id", "places", F.when(F.col("places").isNotNull(), F.col("text")).alias("text"))
     return wanted.mapInArrow(run, "hash bigint, doc_id bigint, start bigint, n bigint, seen boolean")
 
 
 def find_repeats(docs: DataFrame, entries: DataFrame | None = None) -> DataFrame:
     """``doc_id``, ``start`` and ``n``: in each row, ``n`` windows from ``start`` on are repeated.
 
-    ``doc_id`` must be an integer that identifies a row; texts are taken as UTF-8.
+    ``doc_id`` is an integer that identifies a row, together with ``copy`` where
+    :func:`number_copies` added it. Rows without an id are left out. Texts are taken as UTF-8.
     ``entries`` are the documents' :func:`sorted_entries`, where they are stored already.
     """
     spark, folder = docs.sparkSession, run_folder(docs.sparkSession, "repeats")
@@ -243,7 +276,7 @@ def find_repeats(docs: DataFrame, entries: DataFrame | None = None) -> DataFrame
 def _spans(places: list[dict]) -> list[tuple[int, int]]:
     """Maximal runs of bytes that the repeated windows cover."""
     spans: list[tuple[int, int]] = []
-    for start, n in sorted((p["start"], p["n"]) for p in places or ()):
+    for start, n in sorted((p["start"] % (1 << COPY_BITS), p["n"]) for p in places or ()):
         end = start + n - 1 + LENGTH
         if spans and start <= spans[-1][1]:
             spans[-1] = (spans[-1][0], max(end, spans[-1][1]))
@@ -252,17 +285,31 @@ def _spans(places: list[dict]) -> list[tuple[int, int]]:
     return spans
 
 
-def remove_repeats(docs: DataFrame) -> DataFrame:
+def remove_repeats(docs: DataFrame, keep: list[str | Column] | None = None) -> DataFrame:
     """``doc_id``, ``kept`` (the remaining bytes), ``n_bytes`` and ``spans`` of every document.
 
     ``spans`` lists the removed (start, end) byte ranges of the original text. Null
-    texts count as empty. What is left may begin or end inside a character.
+    texts count as empty. What is left may begin or end inside a character. Of rows that
+    repeat a ``doc_id``, the first one keeps the text that they share; rows without an
+    id keep all their text. Columns in ``keep`` are returned as the fields of ``row``.
     """
-    return cut_places(docs, find_repeats(docs))
+    texts = docs.select(
+        F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("binary").alias("text"),
+        *([F.struct(*keep).alias("row")] if keep else []),
+    )
+    if ids_repeat(docs):
+        folder = run_folder(docs.sparkSession, "copies")
+        number_copies(texts).write.parquet(folder)
+        texts = docs.sparkSession.read.parquet(folder)
+    return cut_places(texts, find_repeats(texts))
 
 
 def cut_places(docs: DataFrame, repeats: DataFrame) -> DataFrame:
-    """The result of :func:`remove_repeats` for repeats that :func:`find_repeats` found."""
+    """The result of :func:`remove_repeats` for repeats that :func:`find_repeats` found.
+
+    ``docs`` has ``doc_id``, ``text`` as bytes and, where wanted, ``copy`` and ``row``.
+    """
+    row = [field for field in docs.schema if field.name == "row"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -274,14 +321,17 @@ def cut_places(docs: DataFrame, repeats: DataFrame) -> DataFrame:
                 spans.append([{"start": a, "end": b} for a, b in found])
                 sizes.append(len(text))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(kept, pa.binary()), pa.array(sizes, pa.int64()), pa.array(spans, _SPANS)],
-                ["doc_id", "kept", "n_bytes", "spans"],
+                [
+                    batch.column("doc_id"), pa.array(kept, pa.binary()), pa.array(sizes, pa.int64()), pa.array(spans, _SPANS),
+                    *(batch.column(field.name) for field in row),
+                ],
+                ["doc_id", "kept", "n_bytes", "spans", *(field.name for field in row)],
             )
 
-    texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("binary").alias("text"))
-    found = _by_document(repeats, "start", "n")
-    schema = "doc_id bigint, kept binary, n_bytes bigint, spans array<struct<start: bigint, end: bigint>>"
-    return texts.join(found, "doc_id", "left").select("doc_id", "text", "places").mapInArrow(run, schema)
+    key = _row_key(docs)
+    schema = T.StructType.fromDDL("doc_id bigint, kept binary, n_bytes bigint, spans array<struct<start: bigint, end: bigint>>")
+    found = docs.join(_by_document(repeats, key), key, "left").select("doc_id", "text", "places", *(field.name for field in row))
+    return found.mapInArrow(run, T.StructType([*schema, *row]))
 
 
 _SPANS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))

@@ -28,22 +28,29 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the first document of each group that shares most of its five-word shingles."""
+    """Keep the first document of each group that shares most of its five-word shingles.
+
+    A row that occurs again with the same id and text is kept once.
+    """
     _ready(spark)
     first = near_dedup.near_duplicates(docs).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi")
+    kept = docs.join(first, "doc_id", "left_semi")
+    return kept.dropDuplicates(["doc_id", "text"]) if repeats.ids_repeat(docs) else kept
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cut passages that occur earlier in the corpus; documents with nothing left go."""
     _ready(spark)
-    found = repeats.remove_repeats(docs).where(F.size("spans") > 0)
+    others = [c for c in docs.columns if c != "text"]
+    found = repeats.remove_repeats(docs, keep=[*others, F.col("text").isNull().alias("no_text")])
+    whole = F.col("kept").cast("string")
     # A cut may split a character; its remains are dropped.
-    text = F.regexp_replace(F.make_valid_utf8(F.col("kept").cast("string")), "�+", "")
-    cut = found.select("doc_id", text.alias("cut"))
-    columns = {"text": F.coalesce("cut", "text"), "n_chars": F.coalesce(F.length("cut"), "n_chars")}
-    kept = docs.join(cut, "doc_id", "left").where("cut is null or trim(cut) <> ''")
-    return kept.select(*[columns.get(c, F.col(c)).cast(docs.schema[c].dataType).alias(c) for c in docs.columns])
+    cut = F.regexp_replace(F.make_valid_utf8(whole), "�+", "")
+    is_cut = F.size("spans") > 0
+    text = F.when(is_cut, cut).when(~F.col("row.no_text"), whole)
+    kept = found.select("row", is_cut.alias("is_cut"), text.alias("text")).where("not is_cut or trim(text) <> ''")
+    columns = {"text": F.col("text"), "n_chars": F.when(F.col("is_cut"), F.length("text")).otherwise(F.col("row.n_chars"))}
+    return kept.select(*[columns.get(c, F.col(f"row.{c}")).cast(docs.schema[c].dataType).alias(c) for c in docs.columns])
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
