@@ -124,7 +124,8 @@ def mix(
     """``row`` (the columns in ``keep``, ``doc_id`` among them, or all), ``posterior``, ``rate`` and ``copies`` of every document.
 
     ``copies`` is the rate rounded up or down by a hash of ``doc_id``, so that it
-    equals the rate on average and is the same in every run. Null and empty texts
+    equals the rate on average and is the same in every run; without an id, the
+    document's size and domains are hashed. Null and empty texts
     count one token. An empty table gives no rows.
     """
     spark, domains = docs.sparkSession, list(weights)
@@ -136,7 +137,9 @@ def mix(
     for step in steps.tolist():
         moved = sum((F.col("posterior")[i] * x for i, x in enumerate(step)), F.lit(0.0))
         rate = F.greatest(F.lit(0.0), rate - moved)
-    chance = F.pmod(F.xxhash64("row.doc_id", F.lit(seed)), F.lit(1 << 30)) / float(1 << 30)
+    drawn = F.when(F.col("row.doc_id").isNotNull(), F.xxhash64("row.doc_id", F.lit(seed)))
+    drawn = F.coalesce(drawn, F.xxhash64("n_tokens", "posterior", F.lit(seed)))
+    chance = F.pmod(drawn, F.lit(1 << 30)) / float(1 << 30)
     return rows.withColumn("rate", rate).withColumn(
         "copies", (F.floor("rate") + (chance < F.col("rate") - F.floor("rate")).cast("int")).cast("int")
     )

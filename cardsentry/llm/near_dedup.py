@@ -242,7 +242,8 @@ def near_duplicates(docs: DataFrame, shingle_size: int = 5, threshold: int = 80)
     Documents are linked if their shingle sets have a Jaccard similarity of at least
     ``threshold`` percent; ``component_id`` is the smallest ``doc_id`` that links
     lead to. Texts without words are linked with nothing. ``doc_id`` must identify a
-    row; rows that repeat one are reported each and share its component.
+    row; rows that repeat one are reported each and share its component. A row without
+    an id is a group of its own: it is linked with nothing and its component is null.
     """
     spark, folder = docs.sparkSession, run_folder(docs.sparkSession, "near-duplicates")
 
@@ -250,10 +251,9 @@ def near_duplicates(docs: DataFrame, shingle_size: int = 5, threshold: int = 80)
         rows.write.parquet(f"{folder}/{name}")
         return spark.read.parquet(f"{folder}/{name}")
 
-    docs = docs.where("doc_id is not null")
     sketches = stored(_sketched(docs, shingle_size), "sketches")
     same = ["n_shingles", "set_a", "set_b"]
-    sets = sketches.where("n_shingles > 0").groupBy(*same).agg(
+    sets = sketches.where("n_shingles > 0 and doc_id is not null").groupBy(*same).agg(
         F.min("doc_id").alias("id"), F.first("bands").alias("bands")
     )
     sets = stored(sets, "sets")
@@ -296,5 +296,5 @@ def near_duplicates(docs: DataFrame, shingle_size: int = 5, threshold: int = 80)
         *same, F.coalesce("component", "id").alias("component_id")
     )
     return sketches.select("doc_id", *same).join(groups, same, "left").select(
-        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
+        "doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")).alias("component_id")
     )

@@ -88,13 +88,19 @@ def assign_shards(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
-    """Near-duplicate group of every document, on pairs of words; the first of a group is kept."""
+    """Near-duplicate group of every document, on pairs of words; the first of a group is kept.
+
+    Documents without an id are in no group and are kept.
+    """
     found = near_dedup.near_duplicates(documents(spark, folder), shingle_size=2)
-    return found.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+    return found.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
 
 def cut_repeats(spark: SparkSession, folder: str) -> DataFrame:
-    """How much of every document repeats earlier text, and a digest of what is left."""
+    """How much of every document repeats earlier text, and a digest of what is left.
+
+    Documents without an id are not compared and keep all their text.
+    """
     return repeats.remove_repeats(documents(spark, folder)).select(
         "doc_id",
         "n_bytes",

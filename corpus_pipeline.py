@@ -1,7 +1,8 @@
 """From raw documents to token ids, in five stages.
 
 Each stage takes the documents that the one before kept and returns documents with
-the same columns; the last one returns their token ids. ``run`` writes each stage's
+the same columns; the last one returns their token ids. Documents without an id pass
+through: they count as near copies of nothing and no passage is cut from them. ``run`` writes each stage's
 result to the session's shared folder and goes on from there, so a lost executor
 costs no finished stage.
 """
@@ -30,16 +31,23 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the first document of each group that shares most of its five-word shingles.
 
-    A row that occurs again with the same id and text is kept once.
+    A row that occurs again with the same id and text is kept once. Rows without an id
+    are all kept.
     """
     _ready(spark)
-    first = near_dedup.near_duplicates(docs).where("doc_id = component_id").select("doc_id").distinct()
-    kept = docs.join(first, "doc_id", "left_semi")
-    return kept.dropDuplicates(["doc_id", "text"]) if repeats.ids_repeat(docs) else kept
+    later = near_dedup.near_duplicates(docs).where("doc_id <> component_id").select("doc_id").distinct()
+    kept = docs.join(later, "doc_id", "left_anti")
+    if not repeats.ids_repeat(docs):
+        return kept
+    once = kept.where("doc_id is not null").dropDuplicates(["doc_id", "text"])
+    return once.unionByName(kept.where("doc_id is null"))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Cut passages that occur earlier in the corpus; documents with nothing left go."""
+    """Cut passages that occur earlier in the corpus; documents with nothing left go.
+
+    Rows without an id keep all their text.
+    """
     _ready(spark)
     others = [c for c in docs.columns if c != "text"]
     found = repeats.remove_repeats(docs, keep=[*others, F.col("text").isNull().alias("no_text")])

@@ -1,12 +1,16 @@
-"""Rows that repeat an id lose no text that stands nowhere else."""
+"""Rows that repeat an id, or have none, lose no text that stands nowhere else."""
 
 import collections
+import hashlib
+import os
 import tempfile
 
+import pytest
+
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from cardsentry.llm import repeats
+from cardsentry.llm import queries, repeats
 from cardsentry.llm.repeat_index import RepeatIndex
 from tests.llm.odd_texts import frame
 
@@ -38,3 +42,36 @@ def test_stages_keep_a_repeated_row_once(spark):
     assert texts(once) == [(1, A), (2, B), (3, C + " " + B)]
     cut = corpus_pipeline.cut_repeated_passages(spark, once, "")
     assert texts(cut) == want and cut.where("n_chars <> length(text)").isEmpty()
+
+
+NO_ID = [(1, A), (None, A), (None, A), (None, B), (2, B), (3, B), (None, None)]
+
+
+@pytest.fixture(scope="module")
+def folder(spark):
+    """Documents of which some have no id, with labels for the others."""
+    path = tempfile.mkdtemp()
+    frame(spark, NO_ID).withColumn("n_chars", F.length("text")).write.parquet(f"{path}/documents.parquet")
+    labels = spark.createDataFrame([(1, 1, 0), (2, 1, 0), (3, 0, 0)], "doc_id bigint, quality int, toxic int")
+    labels.write.parquet(f"{path}/labels.parquet")
+    return path
+
+
+def test_rows_without_an_id_are_groups_of_their_own(spark, folder):
+    groups = queries.group_near_duplicates(spark, folder).select("doc_id", "component_id", "kept").collect()
+    assert collections.Counter(map(tuple, groups)) == {(None, None, True): 4, (1, 1, True): 1, (2, 2, True): 1, (3, 2, False): 1}
+    digest = lambda text: hashlib.sha256(text.encode()).hexdigest()
+    cut = queries.cut_repeats(spark, folder).select("doc_id", "kept_sha256").collect()
+    want = [(1, A), (None, A), (None, A), (None, B), (2, B), (3, ""), (None, "")]
+    assert collections.Counter(map(tuple, cut)) == collections.Counter((i, digest(t)) for i, t in want)
+
+
+@pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
+def test_stages_pass_rows_without_an_id_on(spark, folder, name, stage):
+    if name == "token ids" and "TOKENIZER_DIR" not in os.environ:
+        pytest.skip("TOKENIZER_DIR is not set")
+    rows = stage(spark, queries.documents(spark, folder), folder).where("doc_id is null")
+    if name == "token ids":
+        assert rows.count() == 4
+    else:
+        assert collections.Counter(r["text"] for r in rows.collect()) == {A: 2, B: 1, None: 1}
