@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardsentry.llm.license_texts import LICENSE_TEXTS
+from cardsentry.llm.license_texts import known_texts
 
 MAX_KNOWN = 20_000  # digests that are broadcast
 # A line that names an owner; "copyright notice" at the start of a wrapped line is none.
@@ -62,7 +62,7 @@ def scan(docs: DataFrame, licenses: DataFrame | None = None) -> DataFrame:
     """
     spark = docs.sparkSession
     if licenses is None:
-        licenses = spark.createDataFrame(LICENSE_TEXTS, "license_id string, text string")
+        licenses = spark.createDataFrame(known_texts(), "license_id string, text string")
     known = known_digests(licenses)
     if known.limit(MAX_KNOWN + 1).count() <= MAX_KNOWN:
         known = F.broadcast(known)

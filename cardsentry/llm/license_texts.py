@@ -1,4 +1,13 @@
-"""Texts of common licences and one-line licence notices, by SPDX identifier."""
+"""Texts of common licences and one-line licence notices, by SPDX identifier.
+
+Long texts are files in the folder ``licenses``, named by identifier; what follows a ``_``
+tells wordings of one licence apart. All full texts are also known in the
+forms in which they are often copied: without their title or under another one, without
+the advice that follows the terms, and with former addresses or list marks.
+"""
+
+import re
+from pathlib import Path
 
 _WARRANTY = """THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR
 IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR
@@ -88,3 +97,44 @@ License.""",
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("CC0-1.0", "Licensed under CC0 1.0."),
 ]
+
+# Titles that short licences are known by; each text may also stand without one.
+_TITLES = {
+    "MIT": ["MIT License", "The MIT License", "The MIT License (MIT)"],
+    "ISC": ["ISC License", "The ISC License"],
+    "0BSD": ["BSD Zero Clause License", "Zero-Clause BSD"],
+    "Zlib": ["zlib License", "The zlib License"],
+    "BSD-2-Clause": ["BSD 2-Clause License", "The 2-Clause BSD License", "Simplified BSD License"],
+    "BSD-3-Clause": ["BSD 3-Clause License", "The 3-Clause BSD License", "New BSD License"],
+}
+# Paragraphs before the text proper, where it is not one.
+_TITLE_PARAGRAPHS = {"0BSD": 0, "Zlib": 0, "Unlicense": 0, "CC0-1.0": 2}
+_N_SHORT = 4  # full texts at the start of LICENSE_TEXTS
+_FORMER = [
+    (r"https://", "http://"),
+    (r"51 Franklin (?:Street|St), Fifth Floor, Boston,\s+MA\s+02110-1301,?\s+USA", "59 Temple Place, Suite 330, Boston, MA 02111-1307 USA"),
+    (r"COPYRIGHT HOLDER OR CONTRIBUTORS", "COPYRIGHT OWNER OR CONTRIBUTORS"),
+]
+
+
+def _forms(license_id: str, text: str) -> set[str]:
+    """The forms in which a full text is known."""
+    forms, rest = {text}, text.strip()
+    for _ in range(_TITLE_PARAGRAPHS.get(license_id, 1)):
+        rest = re.split(r"\n\s*\n", rest, maxsplit=1)[1]
+        forms.add(rest)
+    forms |= {f"{title}\n\n{rest}" for title in _TITLES.get(license_id, [])}
+    end = "END OF TERMS AND CONDITIONS"
+    forms |= {form[: form.index(end) + shown] for form in forms if end in form for shown in (0, len(end))}
+    for pattern, former in _FORMER:
+        forms |= {re.sub(pattern, former, form) for form in forms}
+    if license_id.startswith("BSD"):
+        forms |= {re.sub(r"(?m)^\d\. ", "* ", form) for form in forms}
+    return forms
+
+
+def known_texts() -> list[tuple[str, str]]:
+    """(identifier, text) of every notice and of every form of the full texts."""
+    files = sorted((Path(__file__).parent / "licenses").glob("*.txt"))
+    full = LICENSE_TEXTS[:_N_SHORT] + [(file.stem.split("_")[0], file.read_text("utf-8")) for file in files]
+    return LICENSE_TEXTS[_N_SHORT:] + [(name, form) for name, text in full for form in sorted(_forms(name, text))]

@@ -2,9 +2,9 @@
 
 Each stage takes the documents that the one before kept and returns documents with
 the same columns; the last one returns their token ids. Documents without an id pass
-through: they count as near copies of nothing and no passage is cut from them. ``run`` writes each stage's
-result to the session's shared folder and goes on from there, so a lost executor
-costs no finished stage.
+through: they count as near copies of nothing and no passage is cut from them. ``run``
+writes each stage's result to the session's shared folder and goes on from there, so a
+lost executor costs no finished stage.
 """
 
 from __future__ import annotations

@@ -14,6 +14,7 @@ from tokenizers import Tokenizer
 from cardsentry.llm import (
     byte_bpe, graph, license_scan, near_dedup, quality_rules, repeats, sharding, token_store, vector_search,
 )
+from cardsentry.llm.license_texts import LICENSE_TEXTS
 from tests.llm.odd_texts import corpus, frame
 
 ROWS = corpus()
@@ -165,7 +166,7 @@ def test_exact_vector_search_and_its_ties(spark):
 
 
 def test_licenses_match_across_case_spelling_and_copyright_lines(spark):
-    texts = dict(license_scan.LICENSE_TEXTS[:5])
+    texts = dict(LICENSE_TEXTS[:5])
     rows = [
         (1, "Copyright (c) 2020 A. Person\n" + texts["MIT"].upper().replace(" ", "\n  ")),
         (2, texts["ISC"] + " and more"),
@@ -176,6 +177,22 @@ def test_licenses_match_across_case_spelling_and_copyright_lines(spark):
     assert got == {1: ("MIT", []), 2: (None, []), 3: (None, ["MIT"]), 4: (None, []), 5: (None, []), 6: ("Zlib", [])}
 
 
+def test_every_full_license_is_found_with_and_without_its_title(spark):
+    folder = os.path.join(os.path.dirname(license_scan.__file__), "licenses")
+    texts = dict(LICENSE_TEXTS[:4])
+    for name in os.listdir(folder):
+        with open(os.path.join(folder, name), encoding="utf-8") as file:
+            texts[name.removesuffix(".txt")] = file.read()
+    assert {"Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "GPL-2.0-only", "GPL-3.0-only", "LGPL-2.1-only", "MPL-2.0", "CC0-1.0"} < set(texts)
+    untitled = {"0BSD", "Zlib", "Unlicense"}
+    rows, want = [], {}
+    for name, text in texts.items():
+        for form in (text, text if name in untitled else re.split(r"\n\s*\n", text.strip(), maxsplit=1)[1]):
+            want[len(rows)] = (name.split("_")[0],)
+            rows.append((len(rows), "Copyright (c) 2020 A. Person\n\n" + " \n".join(form.split("\n"))))
+    assert by_id(license_scan.scan(frame(spark, rows)), "license_id") == want
+
+
 def test_components_of_a_long_path_and_a_star(spark):
     edges = [(i, i + 1) for i in range(100, 140)] + [(1, i) for i in range(2, 30)] + [(7, 7)]
     found = {r["id"]: r["component"] for r in graph.components(spark.createDataFrame(edges, "a bigint, b bigint")).collect()}
