@@ -27,14 +27,6 @@ from cardsentry.streaming import publisher, running_stats, scorer
 AS_OF = win_ops.DEFAULT_AS_OF
 TUNED = "tuned"  # folder of a state with one sub-folder for each tuning run
 
-# Reduced search used by the scheduled retrain in small environments: same
-# parameters, narrower tree counts and depths (the full ranges are SEARCH_SPACE).
-QUICK_SPACE = {
-    **jobs.SEARCH_SPACE,
-    "n_estimators": (10, 30, "int"),
-    "max_depth": (3, 5, "int"),
-}
-
 
 def _store(spark: SparkSession, folder: str, prefix: str, state: str | None = None) -> TableStore:
     ship_library(spark)
@@ -93,19 +85,19 @@ def cross_validate(spark: SparkSession, folder: str, params: dict | None = None,
 
 
 def tune_hyperparameters(
-    spark: SparkSession, folder: str, n_trials: int = 3, space: dict | None = None, state: str | None = None
+    spark: SparkSession, folder: str, n_trials: int = 50, space: dict | None = None, state: str | None = None
 ) -> DataFrame:
     store = _store(spark, folder, "tune", state)
     out_path = f"{store.root}/{TUNED}/{jobs.registry_token()}"
-    return jobs.tune_hyperparameters(spark, store, out_path, n_trials, 5, 42, space or QUICK_SPACE)
+    return jobs.tune_hyperparameters(spark, store, out_path, n_trials, 5, 42, space)
 
 
 def weekly_retrain(
-    spark: SparkSession, folder: str, n_trials: int = 2, space: dict | None = None, state: str | None = None
+    spark: SparkSession, folder: str, n_trials: int = 50, space: dict | None = None, state: str | None = None
 ) -> DataFrame:
     store = _store(spark, folder, "retrain", state)
     registry = registry_for(spark, folder, store.root)
-    return jobs.weekly_retrain(spark, store, registry, n_trials, 5, space or QUICK_SPACE, as_of=AS_OF)
+    return jobs.weekly_retrain(spark, store, registry, n_trials, 5, space, as_of=AS_OF)
 
 
 def feature_importance(spark: SparkSession, folder: str) -> DataFrame:

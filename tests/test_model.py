@@ -1,6 +1,7 @@
 """The fraud model on small made-up training rows: fitting, persistence, the decision
 rule, the JVM-only scoring plan and exact TreeSHAP attributions."""
 
+import inspect
 import itertools
 import math
 import random
@@ -216,6 +217,22 @@ def test_parameter_mapping_reports_what_mllib_cannot_honour():
     assert unsupported == ["reg_alpha"]
 
 
+@pytest.mark.parametrize("search", ["tune_hyperparameters", "weekly_retrain"])
+def test_searches_cover_the_full_ranges_by_default(spark, monkeypatch, search):
+    from cardsentry.plans import jobs, runs
+
+    passed = {}
+
+    def keep(*args, **named):
+        passed.update(inspect.signature(real).bind(*args, **named).arguments)
+
+    real = getattr(jobs, search)
+    monkeypatch.setattr(jobs, search, keep)
+    getattr(runs, search)(spark, "/no/such/folder")
+    trees = [p["n_estimators"] for p in jobs.draw_trials(passed["n_trials"], space=passed["space"])]
+    assert len(trees) == 50 and min(trees) >= 100 and max(trees) > 900
+
+
 def test_trials_are_seeded_and_in_range():
     from cardsentry.plans import jobs
 
