@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cardsentry.llm import (
     byte_bpe,
+    filter_audit,
     license_scan,
     mixing,
     near_dedup,
@@ -15,6 +16,7 @@ from cardsentry.llm import (
     sharding,
     token_store,
     toxicity,
+    url_filter,
     vector_search,
 )
 from cardsentry.session import run_folder
@@ -25,6 +27,11 @@ TOXIC_FROM = 0.5
 # Shares of the tokens that good and poor documents are to have.
 DOMAIN_WEIGHTS = {"good": 0.97, "poor": 0.03}
 POLICY = "v1"
+# Sites whose pages are always taken or never, whatever else their urls hold.
+SITES = [
+    ("com/", "allow"), ("example.com/en/", "block"), ("www.example.com/en/", "allow"),
+    ("net/es/", "block"), ("net/fr/", "block"),
+]
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -128,3 +135,19 @@ def store_tokens(spark: SparkSession, folder: str, tokenizers: str | None = None
     path = run_folder(spark, "tokens")
     token_store.write(documents(spark, folder), path, token_store.read_definition(tokenizers))
     return token_store.read(spark, path).select("doc_id", "start", "n_tokens", F.crc32("token_ids").alias("ids_crc32"))
+
+
+def audit_filters(spark: SparkSession, folder: str) -> DataFrame:
+    """What five text filters remove from each source, at every step of every order."""
+    labels = spark.read.parquet(f"{folder}/labels.parquet")
+    wanted = labels.select("doc_id", (F.col("quality") == 1).alias("good"), (F.col("toxic") == 1).alias("toxic"))
+    return filter_audit.audit(filter_audit.failure_counts(documents(spark, folder), wanted))
+
+
+def judge_urls(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether to take each page by its url: by the rule for its site, else by patterns."""
+    rules = [url_filter.site_rule(site, verdict) for site, verdict in SITES]
+    rules += [url_filter.pattern_rule(pattern) for pattern in url_filter.PATTERNS]
+    judged = url_filter.judge(spark.read.parquet(f"{folder}/pages.parquet"), rules)
+    name = lambda on_site: F.when(F.col("on_site") == on_site, F.col("rule"))
+    return judged.select("page_id", "host", "path", name(True).alias("rule"), "verdict", name(False).alias("pattern"))
