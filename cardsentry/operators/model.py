@@ -14,28 +14,32 @@ import json
 import uuid
 
 from pyspark import keyword_only
-from pyspark.ml import Estimator, Model, Pipeline, PipelineModel, Transformer
-from pyspark.ml.classification import GBTClassifier
+from pyspark.ml import Estimator, Model, PipelineModel, Transformer
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsentry import schema
 from cardsentry.functions.columns import clean_double, derived_features, round_half_even
+from cardsentry.operators import boosting
+from cardsentry.operators.ensemble import as_classifier
 from cardsentry.operators.features import learn_fills
 from cardsentry.operators.windows import as_of_literal
+from cardsentry.session import run_folder
 from cardsentry.sources.tables import path_exists
 
 # Default boosted-tree settings: 200 trees of depth 5, learning rate 0.1, seed 42.
 DEFAULT_PARAMS = {"n_estimators": 200, "max_depth": 5, "learning_rate": 0.1}
 DEFAULT_SEED = 42
 REASON_UNDEFINED = "undefined_feature"
-# The minimum split loss reduction ("gamma", searched over 0-5) is a node total;
-# MLlib's minInfoGain is a per-row variance decrease, so it is scaled down.
-GAMMA_TO_MIN_INFO_GAIN = 0.001
+# What the trees can be told; ``gamma`` is the least loss reduction of a split.
+TREE_PARAMS = {
+    "n_estimators", "best_trees", "max_depth", "learning_rate", "subsample", "colsample_bytree", "min_child_weight",
+    "gamma", "reg_alpha", "reg_lambda",
+}
 # A derived ratio whose divisor is zero, as the trees see it.
 UNDEFINED_RATIO = -1.0
 
@@ -93,61 +97,24 @@ class DerivedFeatures(Transformer, DefaultParamsReadable, DefaultParamsWritable)
         )
 
 
-def gbt_params(params: dict | None) -> tuple[dict, list[str]]:
-    """Map boosted-tree parameter names to ``GBTClassifier`` settings.
+def tree_settings(params: dict | None) -> dict:
+    """All parameters of the trees, with defaults; fails on a name that has no meaning here.
 
-    Returns the settings and the names that MLlib cannot honour (reported, not dropped silently).
+    ``best_trees``, where a search has found it, takes the place of ``n_estimators``.
     """
-    params = {**DEFAULT_PARAMS, **(params or {})}
-    out: dict = {}
-    unsupported = []
-    for name, value in params.items():
-        if value is None:
-            continue
-        if name == "n_estimators":
-            out["maxIter"] = int(value)
-        elif name == "max_depth":
-            out["maxDepth"] = int(value)
-        elif name == "learning_rate":
-            out["stepSize"] = float(value)
-        elif name == "subsample":
-            out["subsamplingRate"] = float(value)
-        elif name == "colsample_bytree":
-            out["featureSubsetStrategy"] = str(float(value))
-        elif name == "min_child_weight":
-            out["minInstancesPerNode"] = max(1, int(round(value)))
-        elif name == "gamma":
-            out["minInfoGain"] = float(value) * GAMMA_TO_MIN_INFO_GAIN
-        elif name in ("reg_alpha", "reg_lambda"):
-            if float(value) != 0.0:
-                unsupported.append(name)
-        elif name in ("scale_pos_weight", "random_state", "eval_metric"):
-            continue
-        else:
-            unsupported.append(name)
-    return out, unsupported
-
-
-def build_classifier(params: dict | None = None, seed: int = DEFAULT_SEED) -> GBTClassifier:
-    settings, _ = gbt_params(params)
-    return GBTClassifier(
-        featuresCol="features",
-        labelCol="label",
-        weightCol="weight",
-        seed=seed,
-        cacheNodeIds=False,
-        maxMemoryInMB=512,
-        **settings,
-    )
-
-
-def fit_rows(train: DataFrame, scale_pos_weight: float) -> DataFrame:
-    """Training rows with label and class weight."""
-    return train.withColumns(
-        {
-            "label": F.col(schema.LABEL).cast("double"),
-            "weight": F.when(F.col(schema.LABEL) == 1, F.lit(float(scale_pos_weight))).otherwise(F.lit(1.0)),
-        }
+    params = DEFAULT_PARAMS | {name: value for name, value in (params or {}).items() if value is not None}
+    if unknown := params.keys() - TREE_PARAMS:
+        raise ValueError(f"unknown parameters: {', '.join(sorted(unknown))}")
+    trees = params.pop("best_trees", params["n_estimators"])
+    return boosting.settings({**params, "n_estimators": max(1, int(trees))}, len(schema.MODEL_FEATURES))
+
+
+def tree_rows(filler: GapFillerModel, rows: DataFrame, fold: int, role: Column, blocks: int) -> DataFrame:
+    """Rows as the growing of trees takes them, with the gaps filled by ``filler``."""
+    block = F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int")
+    features = F.array(*[F.col(c).cast("double") for c in schema.MODEL_FEATURES])
+    return DerivedFeatures().transform(filler.transform(rows)).select(
+        F.lit(fold).alias("fold"), block.alias("block"), role.alias("role"), F.col(schema.LABEL).alias("label"), features.alias("features")
     )
 
 
@@ -156,11 +123,14 @@ def check_classes(train: DataFrame) -> tuple[int, int]:
     row = train.agg(
         F.count_if(F.col(schema.LABEL) == 0).alias("neg"), F.count_if(F.col(schema.LABEL) == 1).alias("pos")
     ).collect()[0]
-    if row["neg"] == 0 or row["pos"] == 0:
-        raise ValueError(
-            f"training rows hold a single class (negatives={row['neg']}, positives={row['pos']})"
-        )
-    return int(row["neg"]), int(row["pos"])
+    return both_classes(row["neg"], row["pos"])
+
+
+def both_classes(negatives: int, positives: int) -> tuple[int, int]:
+    """The two counts, unless one of them is zero."""
+    if not negatives or not positives:
+        raise ValueError(f"training rows hold a single class (negatives={negatives}, positives={positives})")
+    return negatives, positives
 
 
 def fit(train: DataFrame, params: dict | None = None, seed: int = DEFAULT_SEED) -> tuple[PipelineModel, float]:
@@ -169,21 +139,18 @@ def fit(train: DataFrame, params: dict | None = None, seed: int = DEFAULT_SEED)
     Fill values and trees are learned on every training row. The result is one ``PipelineModel``
     (gap filler, derived features, assembler, trees).
     """
+    spark, folder = train.sparkSession, run_folder(train.sparkSession, "fit")
+    settings = tree_settings(params)
     neg, pos = check_classes(train)
-    weight = neg / pos
     filler = GapFiller().fit(train)
-    rows = fit_rows(train, weight)
-    # Boosting runs a few jobs per tree level; partitions of about 10k rows keep
-    # task scheduling from dominating them.
-    rows = rows.repartition((neg + pos) // 10_000 + 1).persist()
-    try:
-        assembler = VectorAssembler(inputCols=schema.MODEL_FEATURES, outputCol="features", handleInvalid="keep")
-        tail = Pipeline(stages=[DerivedFeatures(), assembler, build_classifier(params, seed)]).fit(
-            filler.transform(rows)
-        )
-    finally:
-        rows.unpersist()
-    return PipelineModel(stages=[filler, *tail.stages]), weight
+    rows = tree_rows(filler, train, 0, F.lit(boosting.GROW), -(-(neg + pos) // boosting.BLOCK_ROWS))
+    edges = boosting.bin_edges(rows, len(schema.MODEL_FEATURES))
+    boosting.pack(rows, edges).write.parquet(f"{folder}/rows")
+    model = boosting.Model(0, 0, settings, seed, None)
+    (model,) = boosting.grow(spark.read.parquet(f"{folder}/rows"), [model], {0: neg / pos})
+    assembler = VectorAssembler(inputCols=schema.MODEL_FEATURES, outputCol="features", handleInvalid="keep")
+    trees = as_classifier(spark, model.trees, edges, folder)
+    return PipelineModel(stages=[filler, DerivedFeatures(), assembler, trees]), neg / pos
 
 
 def fraud_probability(model: PipelineModel, rows: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ import logging
 import math
 import uuid
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 import numpy as np
 from pyspark.ml import PipelineModel
@@ -19,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsentry import schema
+from cardsentry.operators import boosting
 from cardsentry.operators import drift as drift_ops
 from cardsentry.operators import explain as explain_ops
 from cardsentry.operators import model as model_ops
@@ -27,7 +29,7 @@ from cardsentry.operators import splits as split_ops
 from cardsentry.operators import validation as valid_ops
 from cardsentry.operators import windows as win_ops
 from cardsentry.operators.metrics import precision_recall_f1, ranking_metrics
-from cardsentry.session import reliable_checkpoint
+from cardsentry.session import reliable_checkpoint, run_folder
 from cardsentry.sources import csv_upload
 from cardsentry.sources.tables import TableStore, path_exists
 
@@ -102,16 +104,13 @@ def train_fraud_model(
     test = tx.join(split.where(F.col("split") == "test").select("id"), "id", "left_semi")
     counts = split.groupBy("split").count().collect()
     n = {r["split"]: r["count"] for r in counts}
-    settings, unsupported = model_ops.gbt_params(params)
-    if unsupported:
-        log.warning("parameters the trainer cannot honour: %s", ", ".join(unsupported))
     model, weight = model_ops.fit(train, params, seed)
     metrics = evaluate(model, test)
     registry.save(
         model,
         MODEL_NAME,
         version,
-        {"params": {**model_ops.DEFAULT_PARAMS, **(params or {})}, "unsupported_params": unsupported,
+        {"params": {**model_ops.DEFAULT_PARAMS, **(params or {})},
          "scale_pos_weight": weight, "metrics": metrics, "seed": seed},
     )
     if promote:
@@ -126,42 +125,68 @@ def train_fraud_model(
     return row
 
 
-def cross_validate(
-    spark: SparkSession,
-    transactions: DataFrame,
-    params: dict | None = None,
-    k: int = 5,
-    seed: int = 42,
-    parallelism: int = 5,
+def _rows_by_fold(train: DataFrame, folds: DataFrame, k: int, seed: int, watch: bool) -> DataFrame:
+    """Each training row once for every fold, with its use there and the 16 model features.
+
+    Gaps are filled with what the fold's other rows teach. With ``watch``, an eighth of those
+    rows only tells when to stop.
+    """
+    rows = train.join(folds.withColumnRenamed("fold", "own"), "id").persist()
+    count = rows.count()
+    blocks = -(-count // boosting.BLOCK_ROWS)
+    watched = F.pmod(F.xxhash64(F.lit(seed), F.lit("watch"), "id"), F.lit(8)) == 0
+
+    def of(fold: int) -> DataFrame:
+        filler = model_ops.GapFiller().fit(rows.where(F.col("own") != fold))
+        role = F.when(F.col("own") == fold, boosting.HOLD).when(watched & F.lit(watch), boosting.WATCH).otherwise(boosting.GROW)
+        return model_ops.tree_rows(filler, rows, fold, role, blocks)
+
+    with ThreadPoolExecutor(k) as pool:
+        return reduce(DataFrame.unionByName, pool.map(of, range(k)))
+
+
+def cross_validated_trials(
+    transactions: DataFrame, trials: list[dict], k: int = 5, seed: int = 42, patience: int | None = boosting.PATIENCE
 ) -> DataFrame:
-    """Per-fold ROC-AUC over ``k`` stratified folds of the training split, refitting
-    imputers, features and trees on the other folds each time."""
-    split = split_ops.stratified_split(transactions, 0.2, seed)
-    train = split_ops.training_rows(transactions, split)
-    folds = split_ops.stratified_folds(train, k, seed)
-    rows = train.join(folds, "id").persist()
-
-    def one(f: int):
-        fit_part = rows.where(F.col("fold") != f)
-        valid = rows.where(F.col("fold") == f)
-        model, _ = model_ops.fit(fit_part, params, seed)
-        scored = model_ops.fraud_probability(model, valid).select(F.col(schema.LABEL).alias("label"), F.col("p").alias("score"))
-        auc = ranking_metrics(scored).collect()[0]["roc_auc"]
-        return f, fit_part.count(), valid.count(), auc
+    """``trial``, ``fold``, ``n_train``, ``n_valid``, ``roc_auc`` and ``n_trees`` of every trial and fold.
 
-    try:
-        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-            results = list(pool.map(one, range(k)))
-    finally:
-        rows.unpersist()
-    aucs = [r[3] for r in results if r[3] is not None]
-    mean = float(np.mean(aucs)) if aucs else None
+    All models are grown together on the rows outside the holdout of ``stratified_split``.
+    With ``patience``, a model stops after so many trees without a better loss on rows set
+    aside from its training rows, and keeps its best trees.
+    """
+    spark = transactions.sparkSession
+    train = split_ops.training_rows(transactions, split_ops.stratified_split(transactions, 0.2, seed))
+    rows = _rows_by_fold(train, split_ops.stratified_folds(train, k, seed), k, seed, patience is not None)
+    folder = run_folder(spark, "folds")
+    boosting.pack(rows, boosting.bin_edges(rows.where("fold = 0"), len(schema.MODEL_FEATURES))).write.parquet(folder)
+    packed = spark.read.parquet(folder)
+    held = F.col("role") == boosting.HOLD
+    sizes = {r["fold"]: r for r in rows.select("fold", "role", "label").groupBy("fold").agg(
+        F.count_if(held).alias("valid"), F.count_if(~held & (F.col("label") == 0)).alias("neg"), F.count_if(~held & (F.col("label") == 1)).alias("pos")
+    ).collect()}
+    for fold, r in sizes.items():
+        model_ops.both_classes(r["neg"], r["pos"])
+    models = [
+        boosting.Model(i * k + fold, fold, model_ops.tree_settings(params), seed, patience)
+        for i, params in enumerate(trials) for fold in sorted(sizes)
+    ]
+    models = boosting.grow(packed, models, {fold: r["neg"] / r["pos"] for fold, r in sizes.items()})
+    scores = ranking_metrics(boosting.held_out_scores(packed, models), ["model"])
+    found = {r["model"]: r["roc_auc"] for r in scores.collect()}
     return spark.createDataFrame(
-        [(int(f), int(a), int(b), auc, mean) for f, a, b, auc in results],
-        "fold int, n_train bigint, n_valid bigint, roc_auc double, mean_roc_auc double",
+        [(m.number // k, m.fold, sizes[m.fold]["neg"] + sizes[m.fold]["pos"], sizes[m.fold]["valid"], found[m.number], len(m.kept())) for m in models],
+        "trial int, fold int, n_train bigint, n_valid bigint, roc_auc double, n_trees int",
     )
 
 
+def cross_validate(transactions: DataFrame, params: dict | None = None, k: int = 5, seed: int = 42) -> DataFrame:
+    """Per-fold ROC-AUC over ``k`` stratified folds of the training split, refitting
+    imputers, features and trees on the other folds each time."""
+    found = cross_validated_trials(transactions, [params or {}], k, seed, patience=None)
+    mean = found.agg(F.avg("roc_auc").alias("mean_roc_auc"))
+    return found.select("fold", "n_train", "n_valid", "roc_auc").crossJoin(F.broadcast(mean))
+
+
 def draw_trials(n_trials: int, seed: int = 42, space: dict | None = None) -> list[dict]:
     """Seeded random parameter sets from ``space``."""
     space = space or SEARCH_SPACE
@@ -188,7 +213,6 @@ def tune_hyperparameters(
     k: int = 5,
     seed: int = 42,
     space: dict | None = None,
-    parallelism: int = 5,
 ) -> DataFrame:
     """Seeded random search maximising mean cross-validated ROC-AUC on the training split.
 
@@ -196,22 +220,18 @@ def tune_hyperparameters(
     parameters with ``best_cv_roc_auc``, ``n_trials``, ``test_size`` and
     ``random_state`` to ``out_path`` and returns one row per trial.
     """
-    tx = store.read("transactions")
-    results = []
-    for i, params in enumerate(draw_trials(n_trials, seed, space)):
-        cv = cross_validate(spark, tx, params, k, seed, parallelism).collect()
-        score = cv[0]["mean_roc_auc"] if cv else None
-        results.append((i, params, score))
+    trials = draw_trials(n_trials, seed, space)
+    found = cross_validated_trials(store.read("transactions"), trials, k, seed)
+    scores = {r["trial"]: r for r in found.groupBy("trial").agg(F.avg("roc_auc").alias("auc"), F.avg("n_trees").alias("trees")).collect()}
+    results = [(i, {**params, "best_trees": float(round(scores[i]["trees"]))}, scores[i]["auc"]) for i, params in enumerate(trials)]
     scored = [r for r in results if r[2] is not None]
     best = max(scored, key=lambda r: (r[2], -r[0])) if scored else results[0]
-    _, unsupported = model_ops.gbt_params(best[1])
     record = {
         "params": best[1],
         "best_cv_roc_auc": best[2],
         "n_trials": n_trials,
         "test_size": 0.2,
         "random_state": seed,
-        "unsupported_params": unsupported,
     }
     spark.createDataFrame([(json.dumps(record),)], "value string").coalesce(1).write.text(out_path)
     return spark.createDataFrame(

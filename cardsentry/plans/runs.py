@@ -81,7 +81,7 @@ def train_fraud_model(
 
 def cross_validate(spark: SparkSession, folder: str, params: dict | None = None, k: int = 5) -> DataFrame:
     ship_library(spark)
-    return jobs.cross_validate(spark, read_table(spark, folder, "transactions"), params, k)
+    return jobs.cross_validate(read_table(spark, folder, "transactions"), params, k)
 
 
 def tune_hyperparameters(

@@ -205,16 +205,12 @@ def test_holdout_auc_clearly_beats_chance(spark):
     assert 0.0 <= metrics["pr_auc"] <= 1.0 and 0.0 <= metrics["f1"] <= 1.0
 
 
-def test_parameter_mapping_reports_what_mllib_cannot_honour():
-    settings, unsupported = model_ops.gbt_params(
-        {"n_estimators": 120.0, "max_depth": 4.0, "learning_rate": 0.05, "subsample": 0.8,
-         "colsample_bytree": 0.7, "min_child_weight": 3.0, "gamma": 2.0, "reg_alpha": 1.5, "reg_lambda": 0.0}
-    )
-    assert settings["maxIter"] == 120 and settings["maxDepth"] == 4 and settings["stepSize"] == 0.05
-    assert settings["subsamplingRate"] == 0.8 and settings["featureSubsetStrategy"] == "0.7"
-    assert settings["minInstancesPerNode"] == 3
-    assert settings["minInfoGain"] == pytest.approx(2.0 * model_ops.GAMMA_TO_MIN_INFO_GAIN)
-    assert unsupported == ["reg_alpha"]
+def test_parameters_have_defaults_and_unknown_names_fail():
+    settings = model_ops.tree_settings({"max_depth": 4.0, "n_estimators": 300.0, "best_trees": 41.0, "reg_alpha": 1.5, "gamma": None})
+    assert settings["n_estimators"] == 41 and settings["max_depth"] == 4 and settings["learning_rate"] == 0.1
+    assert settings["reg_alpha"] == 1.5 and "gamma" not in settings
+    with pytest.raises(ValueError, match="max_leaves"):
+        model_ops.tree_settings({"max_leaves": 4})
 
 
 @pytest.mark.parametrize("search", ["tune_hyperparameters", "weekly_retrain"])
