@@ -46,10 +46,9 @@ class Tree(NamedTuple):
 
     def leaves(self, bins: np.ndarray, depth: int) -> np.ndarray:
         """The node that each row of binned features reaches within ``depth`` levels."""
-        node, at = np.zeros(len(bins), np.int64), np.arange(len(bins)) * bins.shape[1]
-        flat = bins.ravel()
+        node, rows = np.zeros(len(bins), np.int64), np.arange(len(bins))
         for _ in range(depth):
-            node = self.child[node] + (flat[at + self.feature[node]] > self.cut[node])
+            node = self.child[node] + (bins[rows, self.feature[node]] > self.cut[node])
         return node
 
 
@@ -183,14 +182,15 @@ def _level_sums(block: Block, tasks: list[tuple]) -> Iterator[tuple[int, tuple]]
         if subsample < 1:
             drawn &= np.random.default_rng([block.number, number, count]).random(n, np.float32) < subsample
         rows = np.flatnonzero(drawn)
-        weight = block.weight[rows]
-        cells = (slot[rows, None] * len(columns) + np.arange(len(columns))) * BINS + block.bins[rows[:, None], columns]
-        shape = len(open_nodes), len(columns), BINS
-        sums = np.stack([
-            np.bincount(cells.ravel(), np.repeat(values, len(columns)), int(np.prod(shape))).reshape(shape)
-            for values in (weight * (chance[rows] - block.label[rows]), weight * chance[rows] * (1 - chance[rows]))
-        ], axis=-1)
-        yield number, (loss, sums.astype(np.float32))
+        weight, chance, label = block.weight[rows], chance[rows], block.label[rows]
+        gradient, curvature = weight * (chance - label), weight * chance * (1 - chance)
+        first, sums = slot[rows] * BINS, np.empty((len(columns), len(open_nodes) * BINS, 2), np.float32)
+        for of, column in zip(sums, columns):
+            cells = first + block.bins[rows, column]
+            of[:, 0] = np.bincount(cells, gradient, len(of))
+            of[:, 1] = np.bincount(cells, curvature, len(of))
+        sums = sums.reshape(len(columns), len(open_nodes), BINS, 2).transpose(1, 0, 2, 3)
+        yield number, (loss, sums)
 
 
 def _added(a: tuple, b: tuple) -> tuple:
@@ -260,7 +260,7 @@ def grow(packed: DataFrame, models: list[Model], weights: dict[int, float]) -> l
         weight = np.where(label > 0, weights[row["fold"]], 1.0)[:used]
         first = place[row["fold"], row["block"]]
         for group in range(groups):
-            yield first + group, Block(row["block"], bins[:used], label[:used].astype(np.float32), weight, growing, {})
+            yield first + group, Block(row["block"], np.asfortranarray(bins[:used]), label[:used].astype(np.float32), weight, growing, {})
 
     blocks = packed.rdd.flatMap(load).partitionBy(len(keys) * groups, int)
     fold_of = [fold for fold, _ in keys for _ in range(groups)]
