@@ -131,55 +131,6 @@ def value_counts(long_df: DataFrame, group: str, value: str) -> DataFrame:
     )
 
 
-def exact_quantiles(
-    long_df: DataFrame, group: str, value: str, probs: list[float]
-) -> DataFrame:
-    """Exact linear-interpolation quantiles per group: columns (group, prob, quantile).
-
-    Position ``q * (n - 1)`` (0-based) between order statistics, as NumPy's
-    default. Works on value counts, so no task ever holds a whole column.
-    """
-    counts = value_counts(long_df, group, value)
-    cum = running_totals(counts, [group], value, {"_cum": "_n"}).withColumn(
-        "_prev", F.col("_cum") - F.col("_n")
-    )
-    spark = long_df.sparkSession
-    prob_df = spark.createDataFrame([(float(p),) for p in probs], "prob double")
-    targets = (
-        counts.groupBy(group)
-        .agg(F.sum("_n").alias("_total"))
-        .crossJoin(prob_df)
-        .withColumn("_pos", F.col("prob") * (F.col("_total") - 1))
-        .withColumn("_lo", F.floor("_pos"))
-        .withColumn("_hi", F.ceil("_pos"))
-        .withColumn("_frac", F.col("_pos") - F.col("_lo"))
-    )
-    t = F.broadcast(targets.alias("t"))
-    c = cum.alias("c")
-    lo = c.join(
-        t,
-        (F.col(f"c.{group}") == F.col(f"t.{group}"))
-        & (F.col("c._prev") <= F.col("t._lo"))
-        & (F.col("t._lo") < F.col("c._cum")),
-    ).select(F.col(f"t.{group}").alias(group), "t.prob", F.col(f"c.{value}").alias("_vlo"))
-    hi = c.join(
-        t,
-        (F.col(f"c.{group}") == F.col(f"t.{group}"))
-        & (F.col("c._prev") <= F.col("t._hi"))
-        & (F.col("t._hi") < F.col("c._cum")),
-    ).select(F.col(f"t.{group}").alias(group), "t.prob", F.col(f"c.{value}").alias("_vhi"))
-    return (
-        targets.select(group, "prob", "_frac")
-        .join(lo, [group, "prob"])
-        .join(hi, [group, "prob"])
-        .select(
-            group,
-            "prob",
-            (F.col("_vlo") + (F.col("_vhi") - F.col("_vlo")) * F.col("_frac")).alias("quantile"),
-        )
-    )
-
-
 def modes(long_df: DataFrame, group: str, value: str) -> DataFrame:
     """Most frequent non-NULL value per group, ties to the smallest: (group, mode)."""
     counts = value_counts(long_df, group, value)
@@ -221,37 +172,56 @@ def hashed_rank(df: DataFrame, by: list[str], hash_col: str, tiebreak: str, bits
     )
 
 
-# Distinct values one task may hold for Spark's exact ``percentile`` buffer.
-EXACT_BUFFER_LIMIT = 2_000_000
+ACCURACY = 10_000  # a guess lies within this share of the rows from the wanted rank
 
 
-def column_quantiles(
-    df: DataFrame, cols: list[str], probs: list[float], buffer_limit: int = EXACT_BUFFER_LIMIT
-) -> dict[tuple[str, float], float | None]:
-    """Exact linear-interpolation quantiles of numeric columns (NULLs ignored).
+def _values_at(df: DataFrame, places: set[tuple[str, int]], sizes: dict[str, int]) -> dict[tuple[str, int], float]:
+    """The values at these 0-based ranks of columns.
 
-    A first pass estimates each column's distinct count. Columns whose value
-    buffer stays under ``buffer_limit`` use Spark's exact ``percentile`` in one
-    aggregate; larger ones use the distributed ordered scan, so no task ever
-    holds an unbounded set of values. Returns {(column, prob): value}.
+    Each round guesses a value a little before, at and after every rank still open, and counts
+    the rows up to each guess. A rank is either met or shut in between two guesses, so a few
+    rounds do for any number of rows.
+    """
+    found, spans = {}, {(c, rank): (None, None, 0, sizes[c]) for c, rank in places}
+    while spans:
+        asked = list(spans.items())
+        guesses = []
+        for (c, rank), (low, high, below, inside) in asked:
+            open_ = F.lit(True) if low is None else F.col(c) > low
+            open_ = open_ if high is None else open_ & (F.col(c) < high)
+            place, slack = (rank - below + 0.5) / inside, 2 / ACCURACY
+            shares = [min(1.0, max(0.0, place + step)) for step in (-slack, 0.0, slack)]
+            guesses.append(F.percentile_approx(F.when(open_, F.col(c)), shares, ACCURACY))
+        values = df.agg(*[g.alias(str(i)) for i, g in enumerate(guesses)]).first()
+        counts = df.agg(*[
+            F.array(*[F.count_if(test) for x in values[i] for test in (F.col(c) < x, F.col(c) <= x)]).alias(str(i))
+            for i, ((c, _), _) in enumerate(asked)
+        ]).first()
+        for i, (place, (low, high, below, inside)) in enumerate(asked):
+            above = below + inside
+            for x, less, upto in zip(values[i], counts[i][::2], counts[i][1::2]):
+                if less <= place[1] < upto:
+                    found[place] = x
+                elif upto <= place[1] and (low is None or x > low):
+                    low, below = x, upto
+                elif less > place[1] and (high is None or x < high):
+                    high, above = x, less
+            spans[place] = (low, high, below, above - below)
+        spans = {place: span for place, span in spans.items() if place not in found}
+    return found
+
+
+def column_quantiles(df: DataFrame, cols: list[str], probs: list[float]) -> dict[tuple[str, float], float | None]:
+    """Exact linear-interpolation quantiles of numeric columns: {(column, prob): value}.
+
+    Position ``q * (n - 1)`` between order statistics, as NumPy's default. NULLs are
+    ignored; a column without values gives None. No task holds a column's values.
     """
-    distinct = df.agg(*[F.approx_count_distinct(c).alias(c) for c in cols]).collect()[0]
-    small = [c for c in cols if distinct[c] <= buffer_limit]
-    large = [c for c in cols if distinct[c] > buffer_limit]
-    out: dict[tuple[str, float], float | None] = {}
-    if small:
-        row = df.agg(
-            *[F.percentile(F.col(c), F.array(*[F.lit(p) for p in probs])).alias(c) for c in small]
-        ).collect()[0]
-        for c in small:
-            values = row[c] or [None] * len(probs)
-            for p, v in zip(probs, values):
-                out[(c, p)] = v
-    if large:
-        long = df.select(*large).unpivot([], large, "feature", "value")
-        for r in exact_quantiles(long, "feature", "value", probs).collect():
-            out[(r["feature"], r["prob"])] = r["quantile"]
-    for c in cols:
-        for p in probs:
-            out.setdefault((c, p), None)
+    sizes = df.agg(*[F.count(c).alias(c) for c in cols]).first().asDict()
+    at = {(c, p): p * (sizes[c] - 1) for c in cols for p in probs if sizes[c]}
+    values = _values_at(df, {(c, f(x)) for (c, _), x in at.items() for f in (math.floor, math.ceil)}, sizes)
+    out: dict[tuple[str, float], float | None] = {(c, p): None for c in cols for p in probs}
+    for (c, p), x in at.items():
+        low, high = values[c, math.floor(x)], values[c, math.ceil(x)]
+        out[c, p] = low + (high - low) * (x - math.floor(x))
     return out

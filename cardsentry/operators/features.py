@@ -1,10 +1,9 @@
 """Feature projection, gap filling (median / mode), scaling and derived features.
 
-Fill values are learned with distributed aggregates: exact medians with a
-size check (Spark's exact percentile while the value buffer is bounded, a
-distributed ordered scan beyond it), modes through value counts, and
-approximate medians with one ``percentile_approx`` pass for very large tables. Learned fills are 12 numbers; they are applied
-as literals so scoring needs no join.
+Fill values are learned with distributed aggregates: exact medians by closing in on
+their ranks, modes through value counts, and approximate medians with one
+``percentile_approx`` pass. Learned fills are 12 numbers; they are applied as literals,
+so scoring needs no join.
 """
 
 from __future__ import annotations

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -69,8 +69,6 @@ def missing_profile(transactions: DataFrame) -> DataFrame:
 
 def missing_ranking(transactions: DataFrame) -> DataFrame:
     """Every column ranked by missing share (descending), ties by name."""
-    from pyspark.sql import Window
-
     # 14 rows: a single-partition window is bounded by the column count.
     w = Window.orderBy(F.desc("pct_missing"), F.asc("column_name"))
     return _missing_long(transactions).select(
@@ -100,75 +98,68 @@ def table_profile(transactions: DataFrame) -> DataFrame:
     )
 
 
+_MOMENTS = ["n", "x", "y", "xx", "yy", "xy"]
+
+
 def _partial_moments(cols: list[str]):
-    """Per partition: pairwise-complete sums for every (i, j), from numpy matrix products."""
+    """Per partition and pair (i <= j): rows, means, centred sums and extremes where both are present."""
     k = len(cols)
 
     def run(batches):
-        n = np.zeros((k, k))
-        s1 = np.zeros((k, k))
-        s2 = np.zeros((k, k))
-        sxy = np.zeros((k, k))
+        n, mean, squares, products = (np.zeros((k, k)) for _ in range(4))
+        low, high = np.full((k, k), np.inf), np.full((k, k), -np.inf)
         for pdf in batches:
             x = pdf[cols].to_numpy(dtype=float, na_value=np.nan)
             present = ~np.isnan(x)
-            z = np.where(present, x, 0.0)
-            m = present.astype(float)
-            n += m.T @ m
-            s1 += z.T @ m
-            s2 += (z * z).T @ m
-            sxy += z.T @ z
-        ii, jj = np.triu_indices(k)
-        yield pd.DataFrame(
-            {
-                "i": ii.astype("int32"), "j": jj.astype("int32"), "n": n[ii, jj],
-                "sx": s1[ii, jj], "sy": s1[jj, ii], "sxx": s2[ii, jj], "syy": s2[jj, ii], "sxy": sxy[ii, jj],
-            }
-        )
+            both, x = present[:, :, None] & present[:, None, :], np.where(present, x, 0.0)[:, :, None]
+            count = both.sum(axis=0)
+            own = np.where(both, x, 0.0).sum(axis=0) / np.maximum(count, 1)
+            off = np.where(both, x - own, 0.0)
+            # Two sets of rows add up by the distance of their means.
+            total, apart = np.maximum(n + count, 1), own - mean
+            squares += (off * off).sum(axis=0) + apart**2 * n * count / total
+            products += (off * off.transpose(0, 2, 1)).sum(axis=0) + apart * apart.T * n * count / total
+            mean, n = mean + apart * count / total, n + count
+            low, high = np.minimum(low, np.where(both, x, np.inf).min(axis=0, initial=np.inf)), np.maximum(high, np.where(both, x, -np.inf).max(axis=0, initial=-np.inf))
+        i, j = np.triu_indices(k)
+        yield pd.DataFrame({
+            "i": i.astype("int32"), "j": j.astype("int32"), "n": n[i, j], "x": mean[i, j], "y": mean[j, i],
+            "xx": squares[i, j], "yy": squares[j, i], "xy": products[i, j],
+            "low_x": low[i, j], "high_x": high[i, j], "low_y": low[j, i], "high_y": high[j, i],
+        })
 
     return run
 
 
 def pairwise_moments(df: DataFrame, cols: list[str]) -> DataFrame:
-    """Pairwise-complete sums per unordered pair (i <= j) of ``cols``.
+    """Centred moments per unordered pair (i <= j) of ``cols``, over rows where both are present.
 
-    Columns: i, j, n, sx, sy, sxx, syy, sxy, where x is column i and y column
-    j, both shifted by their column minimum, over rows where both are present.
+    Columns: i, j, n, the sums ``xx``, ``yy`` and ``xy`` of products of distances from the
+    means, and whether each side ``varies``. Nothing large is subtracted from something
+    large, so columns far from zero keep their small differences.
     """
-    shifts = df.agg(*[F.min(F.col(c).cast("double")).alias(c) for c in cols])
-    shifted = df.crossJoin(F.broadcast(shifts.select(*[F.col(c).alias(f"_m_{c}") for c in cols]))).select(
-        *[(F.col(c).cast("double") - F.coalesce(F.col(f"_m_{c}"), F.lit(0.0))).alias(c) for c in cols]
-    )
-    schema_ = "i int, j int, n double, sx double, sy double, sxx double, syy double, sxy double"
-    return shifted.mapInPandas(_partial_moments(cols), schema_).groupBy("i", "j").agg(
-        *[F.sum(c).alias(c) for c in ("n", "sx", "sy", "sxx", "syy", "sxy")]
+    columns = [*_MOMENTS, "low_x", "high_x", "low_y", "high_y"]
+    parts = df.mapInPandas(_partial_moments(cols), "i int, j int, " + ", ".join(f"{c} double" for c in columns)).where("n > 0")
+    pair = Window.partitionBy("i", "j")  # one row for each task
+    apart = {c: F.col(c) - F.sum(F.col("n") * F.col(c)).over(pair) / F.sum("n").over(pair) for c in ("x", "y")}
+    return parts.withColumns({f"apart_{c}": a for c, a in apart.items()}).groupBy("i", "j").agg(
+        F.sum("n").alias("n"),
+        *[F.sum(F.expr(f"{a}{b} + n * apart_{a} * apart_{b}")).alias(a + b) for a, b in ("xx", "yy", "xy")],
+        *[(F.max(f"high_{c}") > F.min(f"low_{c}")).alias(f"{c}_varies") for c in ("x", "y")],
     )
 
 
-# Share of a column's squares up to which its variance counts as rounding errors.
-CONSTANT = 1e-12
-
-
 def pairwise_correlation(df: DataFrame, cols: list[str], names: tuple[str, str] = ("feature_a", "feature_b")) -> DataFrame:
     """Pearson correlation of every ordered pair over pairwise-complete rows.
 
-    Each partition forms its co-moment matrices with numpy (masked matrix
-    products over Arrow batches) and emits one row per pair; Spark sums those
-    partial rows, so the shuffle carries ``pairs x partitions`` rows. Values
-    are shifted by each column's minimum first, which keeps the sums small and
-    makes a constant column exactly constant. NULL when either side is
-    constant on the pair's complete rows or fewer than two rows remain.
+    Each partition forms its moments with NumPy and emits one row per pair, so the
+    shuffle carries ``pairs x partitions`` rows. NULL when either side has a single value
+    on the pair's rows.
     """
     sums = pairwise_moments(df, cols)
-    n = F.col("n")
-    cxy = F.col("sxy") - F.col("sx") * F.col("sy") / n
-    cxx = F.col("sxx") - F.col("sx") * F.col("sx") / n
-    cyy = F.col("syy") - F.col("sy") * F.col("sy") / n
-    # A column that is constant on the pair's rows leaves nothing but rounding errors.
-    defined = (n >= 2) & (cxx > CONSTANT * F.col("sxx")) & (cyy > CONSTANT * F.col("syy"))
-    corr = F.when(F.col("i") == F.col("j"), F.when(defined, F.lit(1.0))).otherwise(
-        F.when(defined, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), cxy / F.sqrt(cxx * cyy))))
-    )
+    defined = F.col("x_varies") & F.col("y_varies")
+    value = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.col("xy") / F.sqrt("xx") / F.sqrt("yy")))
+    corr = F.when(defined, F.when(F.col("i") == F.col("j"), 1.0).otherwise(value))
     name = F.array(*[F.lit(c) for c in cols])
     one_way = sums.select("i", "j", corr.alias("corr"))
     other_way = one_way.where(F.col("i") != F.col("j")).select(F.col("j").alias("i"), F.col("i").alias("j"), "corr")
@@ -204,8 +195,6 @@ def target_correlation(features: DataFrame) -> DataFrame:
 
 def top_correlations(features: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` features with the largest signed label correlation."""
-    from pyspark.sql import Window
-
     # 16 rows at most: ranking them in one partition is bounded by the feature count.
     tc = target_correlation(features).where(F.col("corr").isNotNull())
     w = Window.orderBy(F.desc("corr"), F.asc("feature"))
@@ -251,7 +240,7 @@ def little_mcar_test(transactions: DataFrame, cols: list[str] | None = None) ->
     for r in pairwise_moments(clean, cols).collect():
         n = r["n"]
         if n >= 2:
-            S[r["i"], r["j"]] = S[r["j"], r["i"]] = (r["sxy"] - r["sx"] * r["sy"] / n) / (n - 1)
+            S[r["i"], r["j"]] = S[r["j"], r["i"]] = r["xy"] / (n - 1)
     # Sum over patterns of n (m - mu)' S^-1 (m - mu), each over its observed columns.
     patterns = [row for row in missing_patterns(transactions, cols).collect() if "0" in row["pattern"]]
     seen = np.array([[flag == "0" for flag in row["pattern"]] for row in patterns]).reshape(-1, p)

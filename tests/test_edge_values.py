@@ -57,6 +57,13 @@ def test_correlation_is_null_where_shared_rows_are_constant(spark):
     assert found["a", "b"] is None and found["a", "a"] == 1.0
 
 
+def test_correlation_of_columns_that_hardly_vary_on_shared_rows(spark):
+    rows = [(1_000_000.0, 1.0), (1_000_001.0, 2.0), (0.0, None), (None, 5.0)]
+    frame = spark.createDataFrame(rows, "a double, b double").repartition(3)
+    found = {(r["feature_a"], r["feature_b"]): r["corr"] for r in profiling.pairwise_correlation(frame, ["a", "b"]).collect()}
+    assert found["a", "b"] == found["b", "a"] == pytest.approx(1.0, abs=1e-12)
+
+
 def test_stream_ids_stay_distinct_over_many_partitions(spark):
     ids, seen = PredictionIds(100), []
     for _ in range(2):

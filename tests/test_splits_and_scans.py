@@ -6,7 +6,7 @@ import random
 import numpy as np
 import pytest
 
-from cardsentry.functions.scan import exact_quantiles, ordered_rank, running_totals
+from cardsentry.functions.scan import column_quantiles, ordered_rank, running_totals
 from cardsentry.operators import splits
 
 
@@ -70,26 +70,21 @@ def test_running_totals_and_next_value(spark):
             assert nxt == (vals[k + 1][0] if k + 1 < len(vals) else None)
 
 
-def test_exact_quantiles_match_numpy(spark):
+def test_quantiles_match_numpy_for_ties_outliers_and_many_rows(spark):
     rng = np.random.default_rng(11)
-    values = np.round(rng.normal(50, 20, 999), 1)
-    df = spark.createDataFrame([("f", float(v)) for v in values] + [("f", None)], "feature string, value double")
-    got = {r["prob"]: r["quantile"] for r in exact_quantiles(df, "feature", "value", [0.25, 0.5, 0.75]).collect()}
-    for p in (0.25, 0.5, 0.75):
-        assert got[p] == pytest.approx(float(np.quantile(values, p)))
-
-
-def test_both_quantile_paths_agree(spark):
-    from cardsentry.functions.scan import column_quantiles
-
-    rng = np.random.default_rng(2)
-    rows = [(float(a), float(b) if i % 7 else None) for i, (a, b) in enumerate(rng.normal(0, 5, (801, 2)))]
-    df = spark.createDataFrame(rows, "a double, b double")
-    exact = column_quantiles(df, ["a", "b"], [0.25, 0.5, 0.75])
-    scanned = column_quantiles(df, ["a", "b"], [0.25, 0.5, 0.75], buffer_limit=0)
-    for key, value in exact.items():
-        assert scanned[key] == pytest.approx(value)
-    assert exact[("a", 0.5)] == pytest.approx(float(np.median([r[0] for r in rows])))
+    columns = {
+        "rounded": np.round(rng.normal(50, 20, 30_000), 1), "fine": rng.normal(0, 1, 30_000),
+        "tied": np.where(rng.random(30_000) < 0.4999, 1.0, rng.random(30_000) * 1e-9 + 2), "wide": rng.normal(0, 1, 30_000) ** 9 * 1e200,
+    }
+    data = np.stack([*columns.values()], 1).tolist()
+    rows = [(*row, None, row[0] if i == 7 else None) for i, row in enumerate(data)]
+    names = [*columns, "empty", "single"]
+    df = spark.createDataFrame(rows, ", ".join(f"{c} double" for c in names)).repartition(5)
+    probs = [0.0, 0.25, 0.5, 0.9, 1.0]
+    got = column_quantiles(df, names, probs)
+    for name, values in columns.items():
+        assert [got[name, p] for p in probs] == pytest.approx(np.quantile(values, probs).tolist(), rel=1e-12)
+    assert {got["empty", p] for p in probs} == {None} and {got["single", p] for p in probs} == {data[7][0]}
 
 
 def test_pairwise_correlation_matches_pandas(spark):
