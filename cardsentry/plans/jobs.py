@@ -121,10 +121,38 @@ def train_fraud_model(
         "model_version string, n_train bigint, n_test bigint, scale_pos_weight double, roc_auc double, "
         "pr_auc double, precision double, recall double, f1 double",
     )
-    store.write_side("training_runs", row.withColumn("trained_at", F.current_timestamp()))
+    run = F.lit(store.claim_ids("training_runs", 1) + 1)
+    store.append("training_runs", row.withColumns({"run_id": run, "trained_at": F.current_timestamp()}))
     return row
 
 
+def promote_model(
+    spark: SparkSession, store: TableStore, registry: model_ops.ModelRegistry, params: dict | None = None, seed: int = 42
+) -> DataFrame:
+    """Train a candidate and put it into service if it ranks the holdout better than the current model.
+
+    Without a model in service, one with the default parameters is trained first. If
+    training fails, the current model stays. One row for each of the two, with its holdout
+    metrics; on a tie the current one stays.
+    """
+    if not registry.has(MODEL_NAME):
+        train_fraud_model(spark, store, registry, None, seed)
+    model, version = registry.load(MODEL_NAME)
+    new = train_fraud_model(spark, store, registry, params, seed, promote=False).first()
+    tx = store.read("transactions")
+    split = split_ops.stratified_split(tx, 0.2, seed)
+    old = evaluate(model, tx.join(split.where("split = 'test'").select("id"), "id", "left_semi"))
+    better = (new["roc_auc"] or 0.0) > (old["roc_auc"] or 0.0)
+    if better:
+        registry.promote(MODEL_NAME, new["model_version"])
+    metrics = ["roc_auc", "pr_auc", "precision", "recall", "f1"]
+    return spark.createDataFrame(
+        [("current", version, new["n_test"], *[old[m] for m in metrics], not better),
+         ("candidate", new["model_version"], new["n_test"], *[new[m] for m in metrics], better)],
+        "role string, model_version string, n_test bigint, " + ", ".join(f"{m} double" for m in metrics) + ", in_service boolean",
+    )
+
+
 def _rows_by_fold(train: DataFrame, folds: DataFrame, k: int, seed: int, watch: bool) -> DataFrame:
     """Each training row once for every fold, with its use there and the 16 model features.
 
@@ -286,7 +314,7 @@ def score_backlog(
         ).collect()[0]
         written = None
         if summary["n"] > 0:
-            written = store.append("predictions", pred_ops.append_predictions(scored, log_, as_of))
+            written = store.append("predictions", pred_ops.append_predictions(scored, store.claim_ids("predictions", summary["n"]), as_of))
         if store.has("scoring_rejects"):
             rejected = rejected.join(store.side("scoring_rejects").select("transaction_id"), "transaction_id", "left_anti")
         if not rejected.isEmpty():
@@ -414,6 +442,33 @@ def ingest_transactions_csv(
     return accepted
 
 
+def daily_cycle(
+    spark: SparkSession,
+    store: TableStore,
+    registry: model_ops.ModelRegistry,
+    landing: DataFrame,
+    model: PipelineModel,
+    model_version: str,
+    threshold: float = 0.5,
+    as_of=win_ops.DEFAULT_AS_OF,
+) -> DataFrame:
+    """One day's work: load the uploads, score all that is unscored, then check drift.
+
+    Each stage sees what the ones before wrote, and the first that fails ends the cycle.
+    Returns the predictions added, with the upload line of transactions that were loaded.
+    """
+    ingest_transactions_csv(spark, store, landing)
+    scored = score_backlog(spark, store, model, model_version, threshold, as_of)
+    monitor_drift(spark, store, as_of, registry=registry, retrain=True)
+    columns = scored.columns
+    if store.has("transactions"):
+        lines = store.side("transactions").select(F.col("id").alias("transaction_id"), "source_file", "line_no")
+        scored = scored.join(lines, "transaction_id", "left")
+    else:
+        scored = scored.withColumns({"source_file": F.lit(None).cast("string"), "line_no": F.lit(None).cast("bigint")})
+    return scored.select(columns[0], "source_file", "line_no", *columns[1:])
+
+
 # -- validation and appends -----------------------------------------------------
 
 def validate_and_route(store: TableStore, transactions: DataFrame) -> DataFrame:
@@ -434,8 +489,9 @@ def append_prediction_batch(store: TableStore, batch: DataFrame, as_of=win_ops.D
 
     Returns exactly the rows appended.
     """
-    records = reliable_checkpoint(pred_ops.append_predictions(batch, store.read("predictions"), as_of))
-    if records.isEmpty():
+    batch = reliable_checkpoint(batch)
+    records = pred_ops.append_predictions(batch, store.claim_ids("predictions", batch.count()), as_of)
+    if batch.isEmpty():
         return records
     part = store.append("predictions", records)
     return store.side("predictions").where(F.col("part") == F.lit(part)).select(*schema.PREDICTION_COLUMNS)
@@ -481,6 +537,6 @@ def registry_token() -> str:
 __all__ = [
     "train_fraud_model", "evaluate", "cross_validate", "draw_trials", "tune_hyperparameters",
     "load_best_params", "load_best_params_or_none", "score_backlog", "score_request_table", "weekly_retrain", "monitor_drift",
-    "ingest_transactions_csv", "validate_and_route", "append_prediction_batch", "feature_importance",
+    "ingest_transactions_csv", "daily_cycle", "promote_model", "validate_and_route", "append_prediction_batch", "feature_importance",
     "shap_values",
 ]

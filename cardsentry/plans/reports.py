@@ -19,6 +19,7 @@ from cardsentry.operators import validation as valid_ops
 from cardsentry.operators import windows as win_ops
 from cardsentry.sources import csv_upload, messages
 from cardsentry.sources.tables import predictions, read_table, transactions
+from cardsentry.streaming.scorer import unscored_reasons
 
 AS_OF = win_ops.DEFAULT_AS_OF
 
@@ -75,12 +76,6 @@ def rethreshold_predictions(spark: SparkSession, folder: str, t: float = 0.5) ->
     return pred_ops.rethreshold_predictions(predictions(spark, folder), t)
 
 
-def append_predictions(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
-    """The prediction log re-submitted without ids: the records an append would write."""
-    log = predictions(spark, folder)
-    return pred_ops.append_predictions(log.drop("id"), log, as_of)
-
-
 # -- evaluation ------------------------------------------------------------
 
 def _pairs(spark: SparkSession, folder: str) -> DataFrame:
@@ -300,3 +295,14 @@ __all__ = sorted(
     name for name, value in list(globals().items())
     if callable(value) and getattr(value, "__module__", None) == __name__ and not name.startswith("_")
 )
+
+
+def missed_by_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Why is a transaction still unscored: never sent, sent but not scorable, or waiting?"""
+    unscored = win_ops.unscored_transactions(transactions(spark, folder), predictions(spark, folder))
+    return unscored_reasons(unscored.selectExpr("id AS transaction_id"), read_table(spark, folder, "txn_messages"))
+
+
+def quarantine_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Rejected CSV lines per upload file and failing column."""
+    return csv_upload.rejected_lines(read_table(spark, folder, "csv_landing"))

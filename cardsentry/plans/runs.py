@@ -79,6 +79,30 @@ def train_fraud_model(
     return jobs.train_fraud_model(spark, store, registry_for(spark, folder, state), params)
 
 
+def promote_model(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
+    """Train with the best saved parameters and keep the better of the new and the current model in service."""
+    params = jobs.load_best_params_or_none(spark, f"{state.rstrip('/')}/{TUNED}") if state else None
+    return jobs.promote_model(spark, _store(spark, folder, "promote", state), registry_for(spark, folder, state), params)
+
+
+def training_runs_history(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
+    """Every training run with its holdout metrics, newest first; those of ``state`` included."""
+    runs = _store(spark, folder, "history", state).read("training_runs")
+    numbers = [f.name for f in schema.TRAINING_RUNS if f.dataType.simpleString() == "double"]
+    return runs.withColumns({c: F.nanvl(c, F.lit(None)) for c in numbers}).orderBy(F.desc_nulls_last("trained_at"), F.desc("run_id"))
+
+
+def drift_report_history(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
+    """Stored drift reports, oldest first, with the gap between the fraud rates and whether to retrain."""
+    reports = _store(spark, folder, "history", state).read("drift_reports")
+    rates = ["drift_share", "reference_fraud_rate", "current_fraud_rate"]
+    return reports.withColumns({c: F.nanvl(c, F.lit(None)) for c in rates}).orderBy(F.asc_nulls_last("check_date"), "id").select(
+        "id", "check_date", "drift_share", "n_drifted_columns", *rates[1:],
+        F.abs(F.col(rates[1]) - F.col(rates[2])).alias("drift_diff"),
+        (F.coalesce("data_drift_detected", F.lit(False)) | F.coalesce("prediction_drift_detected", F.lit(False))).alias("needs_retrain"),
+    )
+
+
 def cross_validate(spark: SparkSession, folder: str, params: dict | None = None, k: int = 5) -> DataFrame:
     ship_library(spark)
     return jobs.cross_validate(read_table(spark, folder, "transactions"), params, k)
@@ -179,6 +203,14 @@ def ingest_transactions_csv(
     return jobs.ingest_transactions_csv(spark, _store(spark, folder, "ingest", state), landing)
 
 
+def daily_cycle(spark: SparkSession, folder: str, as_of=AS_OF, state: str | None = None) -> DataFrame:
+    """Load the lines of ``csv_landing``, score every unscored transaction and check drift."""
+    model, version, _ = production_model(spark, folder, state=state)
+    store = _store(spark, folder, "day", state)
+    landing = read_table(spark, folder, "csv_landing")
+    return jobs.daily_cycle(spark, store, registry_for(spark, folder, store.root), landing, model, version, as_of=as_of)
+
+
 def validate_transactions(spark: SparkSession, folder: str) -> DataFrame:
     """Validate every stored transaction; valid and rejected rows go to separate tables."""
     store = _store(spark, folder, "validate")

@@ -115,3 +115,14 @@ SCORE_REQUESTS = T.StructType(
 
 PREDICTION_COLUMNS = [f.name for f in PREDICTIONS.fields]
 TRANSACTION_COLUMNS = [f.name for f in TRANSACTIONS.fields]
+
+TRAINING_RUNS = T.StructType(
+    [
+        T.StructField("run_id", T.LongType(), False),
+        T.StructField("model_version", T.StringType(), False),
+        T.StructField("trained_at", T.TimestampType(), True),
+        T.StructField("n_train", T.LongType(), True),
+        T.StructField("n_test", T.LongType(), True),
+    ]
+    + [T.StructField(c, T.DoubleType(), True) for c in ("scale_pos_weight", "roc_auc", "pr_auc", "precision", "recall", "f1")]
+)

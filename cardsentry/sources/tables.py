@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -46,6 +47,31 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
 
 
+def _file_names(spark: SparkSession, folder: str) -> list[str]:
+    """Names in a folder, none if it is not there."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = [status.getPath().getName() for status in files.listStatus(path)] if files.exists(path) else []
+    return [name for name in names if not name.startswith((".", "_"))]
+
+
+def _create_new(spark: SparkSession, path: str) -> bool:
+    """Create an empty file; False if it is there already. Of several callers one succeeds."""
+    jvm = spark.sparkContext._jvm
+    at = jvm.org.apache.hadoop.fs.Path(path)
+    files = at.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if files.getUri().getScheme() == "file":  # here Hadoop looks first and creates then
+        files.mkdirs(at.getParent())
+        return jvm.java.io.File(at.toUri().getPath()).createNewFile()
+    try:
+        files.create(at, False).close()
+    except Py4JJavaError:
+        if not files.exists(at):
+            raise
+        return False
+    return True
+
+
 def stream_source(
     spark: SparkSession, folder: str, name: str, struct: T.StructType, max_files_per_trigger: int | None = None
 ) -> DataFrame:
@@ -64,6 +90,9 @@ def stream_source(
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
 
 
+ID_RANGE = 1 << 32  # ids that a writer claims at once
+
+
 class TableStore:
     """Append-only tables: a read-only seed snapshot plus rows appended by jobs.
 
@@ -76,6 +105,7 @@ class TableStore:
         "transactions": schema.TRANSACTIONS,
         "predictions": schema.PREDICTIONS,
         "drift_reports": schema.DRIFT_REPORTS,
+        "training_runs": schema.TRAINING_RUNS,
     }
 
     def __init__(self, spark: SparkSession, seed: str | None, root: str):
@@ -136,6 +166,25 @@ class TableStore:
     def has(self, name: str) -> bool:
         return self._exists(self.path(name))
 
+    def claim_ids(self, name: str, count: int) -> int:
+        """A number after which the next ``count`` ids of the table are the caller's alone.
+
+        Every writer claims ranges of ids, each by creating a file that no other writer can
+        create as well. Stream and batch jobs can therefore append at the same time. The
+        ranges lie above the ids of the snapshot, which never change; unused ids are left out.
+        """
+        first = 0
+        if self.seed and self._exists(table_path(self.seed, name)):
+            key = self.SCHEMAS[name].fieldNames()[0]
+            first = (read_table(self.spark, self.seed, name).agg(F.max(key)).first()[0] or 0) // ID_RANGE + 1
+        folder = f"{self.root}/_claimed_ids/{name}"
+        start = end = max([first, *(int(number) + 1 for number in _file_names(self.spark, folder))])
+        while (end - start) * ID_RANGE < max(1, count):
+            end += 1
+            if not _create_new(self.spark, f"{folder}/{end - 1}"):
+                start = end  # another writer was faster; go on behind its range
+        return start * ID_RANGE
+
 
 def new_part() -> str:
     return "run-" + uuid.uuid4().hex[:12]

@@ -52,19 +52,21 @@ def classify(decoded: DataFrame) -> DataFrame:
     )
 
 
-class PredictionIds:
-    """Hands out prediction ids above the largest stored one, batch after batch.
+def unscored_reasons(unscored: DataFrame, sent: DataFrame) -> DataFrame:
+    """What became of the messages of each ``transaction_id``.
 
-    A batch that is repeated after a restart replaces its rows and takes new ids.
+    ``state`` is 'never_sent', 'rejected' if every message is a dead letter, else 'waiting'.
+    Deliveries of one offset count once; messages without a readable id belong to no transaction.
     """
-
-    def __init__(self, largest: int):
-        self.largest = largest
-
-    def number(self, records: DataFrame) -> DataFrame:
-        numbered = dense_ids(records, self.largest)
-        self.largest += records.count()
-        return numbered
+    decoded = classify(messages.decode_messages(sent)).where("id is not null")
+    found = decoded.groupBy(F.col("id").alias("transaction_id")).agg(
+        F.count("*").alias("n_messages"), F.min("produced_at").alias("first_sent_at"), F.max("produced_at").alias("last_sent_at"),
+        F.count_if(F.col("reason").isNull()).alias("scorable"),
+    )
+    state = F.when(F.col("n_messages").isNull(), "never_sent").when(F.col("scorable") == 0, "rejected").otherwise("waiting")
+    return unscored.join(found, "transaction_id", "left").select(
+        "transaction_id", F.coalesce("n_messages", F.lit(0)).alias("n_messages"), "first_sent_at", "last_sent_at", state.alias("state")
+    )
 
 
 def handle_batch(
@@ -75,7 +77,6 @@ def handle_batch(
     model_version: str,
     threshold: float,
     stream_name: str,
-    ids: PredictionIds,
 ) -> None:
     part = f"{stream_name}-{batch_id:010d}"
     rows = classify(batch.dropDuplicates(["topic_partition", "msg_offset"])).persist()
@@ -99,7 +100,8 @@ def handle_batch(
         fresh = valid.join(seen.distinct(), "id", "left_anti")
         records, _ = model_ops.score_records(model, fresh, threshold, model_version, None)
         records = records.persist()
-        appended = ids.number(records).select(*schema.PREDICTION_COLUMNS)
+        ids = store.claim_ids("predictions", records.count())
+        appended = dense_ids(records, ids).select(*schema.PREDICTION_COLUMNS)
         with_retry(lambda: store.append("predictions", appended, part=part))
         alerts = records.where("predicted_fraud").select("transaction_id", "fraud_probability")
         with_retry(lambda: store.write_side(ALERTS, alerts, part=part))
@@ -129,13 +131,12 @@ def start_scorer(
 ) -> StreamingQuery:
     """Start the scorer; ``trigger`` defaults to one pass over what is available.
 
-    The largest stored prediction id is read once here; batches are numbered on
-    from there without gaps, so no batch scans the log for ids. This assumes the scorer is the only writer while it runs.
+    Each batch claims its own range of prediction ids, so other jobs may append to the
+    log while the scorer runs.
     """
     decoded = messages.decode_payload(messages_stream)
-    ids = PredictionIds(store.read("predictions").agg(F.coalesce(F.max("id"), F.lit(0))).collect()[0][0])
     writer = decoded.writeStream.foreachBatch(
-        lambda b, i: handle_batch(b, i, store, model, model_version, threshold, stream_name, ids)
+        lambda b, i: handle_batch(b, i, store, model, model_version, threshold, stream_name)
     ).option("checkpointLocation", checkpoint)
     writer = writer.trigger(**(trigger or {"availableNow": True}))
     return writer.start()

@@ -3,13 +3,14 @@
 import datetime as dt
 import json
 import time
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from cardsentry import schema
 from cardsentry.operators import metrics, profiling, windows
 from cardsentry.sources import messages
-from cardsentry.streaming.scorer import PredictionIds
+from cardsentry.sources.tables import ID_RANGE, TableStore
 
 
 def payload(**changes):
@@ -64,8 +65,11 @@ def test_correlation_of_columns_that_hardly_vary_on_shared_rows(spark):
     assert found["a", "b"] == found["b", "a"] == pytest.approx(1.0, abs=1e-12)
 
 
-def test_stream_ids_stay_distinct_over_many_partitions(spark):
-    ids, seen = PredictionIds(100), []
-    for _ in range(2):
-        seen += [r["id"] for r in ids.number(spark.range(400).select("id").withColumnRenamed("id", "t").repartition(200)).collect()]
-    assert sorted(seen) == list(range(101, 901))
+def test_writers_that_claim_ids_together_get_different_ones(spark, tmp_path):
+    stored = spark.createDataFrame([(7, 1, 0.5, True, 0.5, "v", None)], schema.PREDICTIONS)
+    stored.write.parquet(f"{tmp_path}/predictions.parquet")
+    stores = [TableStore(spark, str(tmp_path), f"{tmp_path}/state") for _ in range(4)]
+    with ThreadPoolExecutor(4) as pool:
+        starts = list(pool.map(lambda i: stores[i % 4].claim_ids("predictions", 1 + (i % 3) * ID_RANGE), range(24)))
+    spans = sorted((start, start + 1 + (i % 3) * ID_RANGE) for i, start in enumerate(starts))
+    assert spans[0][0] >= 7 and all(end <= after for (_, end), (after, _) in zip(spans, spans[1:]))
