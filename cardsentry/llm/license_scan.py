@@ -52,12 +52,13 @@ def known_digests(licenses: DataFrame) -> DataFrame:
 
 
 def scan(docs: DataFrame, licenses: DataFrame | None = None) -> DataFrame:
-    """One row per document: ``doc_id``, ``text_digest``, ``license_id``, ``notices``.
+    """One row for each row of ``docs``: ``doc_id``, ``text_digest``, ``license_id``, ``notices``.
 
     ``license_id`` is set where the whole text is a known licence. ``notices``
     lists, in order, the licences that single lines name. Null, empty and
-    punctuation-only texts have a null digest and match nothing; rows that repeat
-    a ``doc_id`` are reported once. ``licenses`` (license_id, text) replaces the
+    punctuation-only texts have a null digest and match nothing. Rows without an id and rows
+    that repeat one are told apart by their place in the table, which must be the same when a
+    lost task is repeated, as it is for files. ``licenses`` (license_id, text) replaces the
     built-in texts.
     """
     spark = docs.sparkSession
@@ -66,14 +67,15 @@ def scan(docs: DataFrame, licenses: DataFrame | None = None) -> DataFrame:
     known = known_digests(licenses)
     if known.limit(MAX_KNOWN + 1).count() <= MAX_KNOWN:
         known = F.broadcast(known)
-    lines = docs.select("doc_id", canonical_lines(F.col("text")).alias("lines"))
+    lines = docs.select("doc_id", F.monotonically_increasing_id().alias("row"), canonical_lines(F.col("text")).alias("lines"))
     units = lines.select(
-        "doc_id",
+        "row", "doc_id",
         F.posexplode(F.concat(F.array("lines"), F.split("lines", "\n"))).alias("unit", "content"),
-    ).select("doc_id", (F.col("unit") == 0).alias("whole"), _digest(F.col("content")).alias("digest"))
+    ).select("row", "doc_id", (F.col("unit") == 0).alias("whole"), _digest(F.col("content")).alias("digest"))
     found = units.join(known, "digest", "left")
-    return found.groupBy("doc_id").agg(
+    return found.groupBy("row").agg(
+        F.first("doc_id").alias("doc_id"),
         F.max(F.when(F.col("whole"), F.col("digest"))).alias("text_digest"),
         F.max(F.when(F.col("whole"), F.col("license_id"))).alias("license_id"),
         F.sort_array(F.collect_set(F.when(~F.col("whole"), F.col("license_id")))).alias("notices"),
-    )
+    ).drop("row")

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from bisect import bisect_right
 from dataclasses import dataclass
-from itertools import accumulate
+from itertools import accumulate, groupby
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -104,12 +104,41 @@ def find_cuts(sizes: DataFrame, shards: int) -> list[int]:
     return [first(part) for part, start in zip(ranges, sums) if start and start in ends]
 
 
+def near_equal_cuts(sizes: DataFrame, shards: int) -> list[int]:
+    """The cuts of :func:`find_cuts`, spread anew where a large text leaves shards empty.
+
+    Shards that hold a single text stay. The texts between them share all other shards in
+    proportion to their size, so none stays empty as long as there are texts for it, and
+    none gets larger.
+    """
+    cuts = find_cuts(sizes, shards)
+    if len(cuts) + 1 == shards:
+        return cuts
+    part = sum(((F.col("position") >= F.lit(cut)).cast("int") for cut in cuts), F.lit(0))
+    # One row for each shard.
+    parts = sizes.groupBy(part.alias("part")).agg(
+        F.sum("size").alias("size"), (F.min("position") < F.max("position")).alias("divisible")
+    ).orderBy("part").collect()
+    stretches = [list(group) for divisible, group in groupby(parts, lambda r: r["divisible"]) if divisible]
+    if not stretches:
+        return cuts
+    totals, shares = [sum(r["size"] for r in stretch) for stretch in stretches], [len(stretch) for stretch in stretches]
+    for _ in range(shards - len(parts)):
+        shares[max(range(len(totals)), key=lambda i: totals[i] / shares[i])] += 1
+    spread = {*cuts}
+    for stretch, share in zip(stretches, shares):
+        first, last = stretch[0]["part"], stretch[-1]["part"]
+        spread -= {*cuts[first:last]}  # those inside the stretch
+        spread |= {*find_cuts(sizes.where(part.between(first, last)), share)}
+    return sorted(spread)
+
+
 def assign(docs: DataFrame, shards: int = 8) -> DataFrame:
     """Shard and slot of every row: ``doc_id``, ``size``, ``text_crc32``, ``shard``, ``slot``.
 
     ``size`` is the text's UTF-8 bytes plus 1. Null texts count as empty ones.
     Equal texts share a shard; a text that alone exceeds an equal share sets the
-    capacity, and the last shards may then stay empty. ``slot`` counts the rows of
+    capacity, and the others spread over the remaining shards. ``slot`` counts the rows of
     a shard from 0 without gaps; rows that repeat are counted each.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
@@ -122,7 +151,7 @@ def assign(docs: DataFrame, shards: int = 8) -> DataFrame:
     ).write.parquet(path)
     sizes = docs.sparkSession.read.parquet(path)
     shard = F.lit(0)
-    for cut in find_cuts(sizes, shards):
+    for cut in near_equal_cuts(sizes, shards):
         shard = shard + (F.col("position") >= F.lit(cut)).cast("int")
     placed = sizes.withColumn("shard", shard).withColumn(
         "bucket", F.pmod(F.xxhash64("doc_id"), F.lit(SLOT_BUCKETS)).cast("int")

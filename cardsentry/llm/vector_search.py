@@ -24,7 +24,8 @@ from cardsentry.session import run_folder
 SHARD_ROWS = 16_384
 QUERY_BLOCK = 2_048
 LEAF_ROWS = 512
-RELAXATION = 1.5
+BLOCKS_AT_ONCE = 32  # query blocks for which a shard travels once
+RELAXATION = 1.0  # exact; higher factors skip more, but on vectors of many dimensions only at a loss
 
 
 @dataclass
@@ -121,7 +122,8 @@ def nearest(vectors: DataFrame, queries: Column, k: int = 20, factor: float = RE
     Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``; ties go to the
     smaller ``vec_id``. A query is not its own neighbour. Null, empty and zero vectors
     and those with null or non-finite components take no part, nor do vectors of
-    another length than most. Each block of queries meets each shard once.
+    another length than most. Each block of queries meets each shard once; with the default
+    ``factor`` the result is exact.
     """
     spark, folder = vectors.sparkSession, run_folder(vectors.sparkSession, "vectors")
     rows = vectors.where(_usable(F.col("embedding"))).select(
@@ -150,25 +152,28 @@ def nearest(vectors: DataFrame, queries: Column, k: int = 20, factor: float = RE
         return items.field("vec_id").to_numpy(), items.field("embedding").flatten().to_numpy().reshape(-1, width)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shard, index = None, None
+        index = None
         for batch in batches:
             for i in range(batch.num_rows):
                 row = batch.slice(i, 1)
-                if (number := row.column("shard")[0].as_py()) != shard:
-                    ids, points = unpack(row.column("shard_rows"))
-                    shard, index = number, ShardSearch(points, ids, k, factor)
-                asking, points = unpack(row.column("block_rows"))
+                ids, points = unpack(row.column("rows"))
+                if row.column("block")[0].as_py() < 0:
+                    index = ShardSearch(points, ids, k, factor)
+                    continue
                 scores, found = index.search(points)
-                yield pa.RecordBatch.from_pandas(_ranked(asking, scores, found, index.copies, k), preserve_index=False)
-
-    pairs = (
-        packed(rows, shards, "shard")
-        .withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-        .join(packed(rows.where("asks"), blocks, "block"), "block")
-        .repartition("shard", "block")
-        .sortWithinPartitions("shard")
+                yield pa.RecordBatch.from_pandas(_ranked(ids, scores, found, index.copies, k), preserve_index=False)
+
+    # A shard comes first in its group of query blocks, which are smaller and visit every shard.
+    groups = -(-blocks // BLOCKS_AT_ONCE)
+    held = packed(rows, shards, "shard").select(
+        "shard", F.explode(F.sequence(F.lit(0), F.lit(groups - 1))).alias("group"), F.lit(-1).alias("block"), F.col("shard_rows").alias("rows")
+    )
+    asked = packed(rows.where("asks"), blocks, "block").select(
+        F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard"), F.floor(F.col("block") / BLOCKS_AT_ONCE).cast("int").alias("group"),
+        "block", F.col("block_rows").alias("rows"),
     )
-    found = pairs.select("shard", "shard_rows", "block_rows").mapInArrow(run, "query_id bigint, vec_id bigint, score double")
+    ordered = held.unionByName(asked).repartition("shard", "group").sortWithinPartitions("shard", "group", "block")
+    found = ordered.select("block", "rows").mapInArrow(run, "query_id bigint, vec_id bigint, score double")
     best = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", best).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 

@@ -10,7 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from cardsentry.llm import queries, repeats
+from cardsentry.llm import license_scan, queries, repeats, sharding
+from cardsentry.llm.license_texts import LICENSE_TEXTS
 from cardsentry.llm.repeat_index import RepeatIndex
 from tests.llm.odd_texts import frame
 
@@ -75,3 +76,23 @@ def test_stages_pass_rows_without_an_id_on(spark, folder, name, stage):
         assert rows.count() == 4
     else:
         assert collections.Counter(r["text"] for r in rows.collect()) == {A: 2, B: 1, None: 1}
+
+
+def test_every_row_has_its_own_license_result(spark):
+    mit = dict(LICENSE_TEXTS[:5])["MIT"]
+    rows = [(None, mit), (None, "plain"), (None, None), (5, mit), (5, "under the mit license"), (5, mit)]
+    got = license_scan.scan(frame(spark, rows)).collect()
+    assert collections.Counter((r["doc_id"], r["license_id"]) for r in got) == {
+        (None, "MIT"): 1, (None, None): 2, (5, "MIT"): 2, (5, None): 1
+    }
+    assert license_scan.scan(frame(spark, rows).where("doc_id < 0")).count() == 0
+
+
+def test_a_dominant_text_leaves_no_shard_empty(spark):
+    # Hashes decide the order, so the large text stands somewhere among the small ones.
+    rows = [(i, f"{i:04d}" * 250) for i in range(200)] + [(1000, "x" * 100_000)]
+    load = collections.Counter()
+    for r in sharding.assign(frame(spark, rows)).collect():
+        load[r["shard"]] += r["size"]
+    small = sorted(load.values())[:-1]
+    assert len(load) == 8 and max(load.values()) == 100_001 and max(small) <= 2 * min(small)
