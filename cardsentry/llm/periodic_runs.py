@@ -13,7 +13,6 @@ positions whose six words occur again are sorted. Most texts have none.
 
 from __future__ import annotations
 
-import hashlib
 from bisect import bisect_left
 from collections.abc import Iterator
 

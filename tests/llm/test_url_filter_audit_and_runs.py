@@ -8,7 +8,6 @@ import re
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from cardsentry.llm import filter_audit, periodic_runs, url_filter
 from tests.llm.odd_texts import WORDS, corpus, frame
