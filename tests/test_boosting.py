@@ -41,6 +41,21 @@ def test_blocks_of_a_fold_give_the_trees_of_one_block(rows):
             assert np.allclose(s.value, t.value, atol=1e-4)
 
 
+@pytest.mark.parametrize("few", [boosting.FEW_NODES, 0])
+def test_trees_are_the_same_however_rows_are_dealt_out(rows, monkeypatch, few):
+    monkeypatch.setattr(boosting, "FEW_NODES", few)
+    monkeypatch.setattr(boosting, "AFRESH_EVERY", 2)
+    (one,), _ = grown(rows, 1, [PLAIN])
+    (many,), _ = grown(rows, 3, [PLAIN])
+    for s, t in zip(one.trees, many.trees, strict=True):
+        assert all(np.array_equal(a, b) for a, b in zip((s.feature, s.cut, s.child, s.value), (t.feature, t.cut, t.child, t.value)))
+
+
+def test_a_fold_of_some_hundred_thousand_rows_is_grown_in_one_task():
+    assert boosting.blocks_for(600_000) == 1
+    assert boosting.blocks_for(6_000_000) == 60
+
+
 @pytest.mark.parametrize("blocks", [1, 2])
 def test_a_model_stops_and_keeps_its_best_trees(rows, blocks):
     (model,), packed = grown(rows, blocks, [PLAIN | {"n_estimators": 400, "learning_rate": 0.5, "subsample": 0.7}], patience=5)
