@@ -134,6 +134,25 @@ def test_treeshap_is_exact_and_additive(spark, fitted, tmp_path):
             assert got == pytest.approx(brute_shapley(x[k], trees, len(schema.MODEL_FEATURES)), abs=1e-9)
 
 
+def test_many_rows_share_the_attributions_of_their_cell(spark, fitted, tmp_path, monkeypatch):
+    tx, model, _ = fitted
+    path = str(tmp_path / "m")
+    model.write().overwrite().save(path)
+    leaves, _ = explain.compile_leaves(explain.read_trees(spark, explain.gbt_stage_path(path, model), list(model.stages[-1].treeWeights)))
+    # Made-up values around the thresholds: on them, between them and missing.
+    rng, count = np.random.default_rng(3), len(schema.MODEL_FEATURES)
+    x = rng.uniform(-5, 60, (3000, count))
+    for _, features, _, tests in leaves:
+        for f, of in zip(features, tests):
+            x[rng.integers(0, len(x), len(of)), f] = [threshold for threshold, _ in of]
+    x[rng.random(x.shape) < 0.05] = np.nan
+    plain, worked_out = explain.shap_matrix, []
+    monkeypatch.setattr(explain, "shap_matrix", lambda x, part, n: worked_out.append(len(x) * len(part)) or plain(x, part, n))
+    got = explain.shap_by_cell(x, explain.group_leaves(leaves), count)
+    assert np.allclose(got, plain(x, leaves, count), atol=1e-12)
+    assert 0 < sum(worked_out) < len(x) * len(leaves) / 4
+
+
 def test_gain_importance_shares(spark, fitted, tmp_path):
     _, model, _ = fitted
     path = str(tmp_path / "m")
