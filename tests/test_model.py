@@ -153,6 +153,14 @@ def test_many_rows_share_the_attributions_of_their_cell(spark, fitted, tmp_path,
     assert 0 < sum(worked_out) < len(x) * len(leaves) / 4
 
 
+def test_rows_of_one_file_are_explained_on_every_core(spark, fitted, tmp_path):
+    tx, model, _ = fitted
+    path = str(tmp_path / "m")
+    model.write().overwrite().save(path)
+    found = explain.shap_values(model, path, tx.limit(200).coalesce(1))
+    assert found.select(F.spark_partition_id()).distinct().count() > 1
+
+
 def test_gain_importance_shares(spark, fitted, tmp_path):
     _, model, _ = fitted
     path = str(tmp_path / "m")
