@@ -218,6 +218,19 @@ def test_scores_equal_an_independent_walk_of_the_trees(spark, fitted, tmp_path):
         assert scored[rid] == pytest.approx(p, abs=1e-12)
 
 
+def test_training_rows_are_computed_once(spark):
+    computed = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            computed.add(batch.num_rows)
+            yield batch
+
+    tx = made_up_transactions(spark, n=300, seed=8)
+    model_ops.fit(tx.mapInArrow(counted, tx.schema), {"n_estimators": 2, "max_depth": 2})
+    assert computed.value == 300
+
+
 def test_holdout_auc_clearly_beats_chance(spark):
     from cardsentry.operators import splits
     from cardsentry.plans import jobs
