@@ -47,13 +47,18 @@ def decode_payload(df: DataFrame, payload: str = "payload") -> DataFrame:
     generated method small and let every field be extracted once.
     """
     keep = list(df.columns)
-    cleaned = F.regexp_replace(F.col(payload), r"(:\s*)-?NaN(\s*[,}])", "$1null$2")
+    text = F.col(payload)
+    cleaned = F.when(text.contains("NaN"), F.regexp_replace(text, r"(:\s*)-?NaN(\s*[,}])", "$1null$2")).otherwise(text)
     # The parser stops after one value. As the only element of an array and as a field
-    # of an object, a message parses only if nothing follows it.
-    item = F.try_parse_json(F.concat(F.lit("["), cleaned, F.lit("]")))
-    field = F.try_parse_json(F.concat(F.lit('{"v":'), cleaned, F.lit("}")))
-    alone = item.isNotNull() & field.isNotNull() & F.expr("variant_get(_item, '$[1]')").isNull()
-    parsed = df.withColumn("_item", item).withColumn("_v", F.when(alone, F.expr("variant_get(_item, '$[0]')")))
+    # of an object, a message parses only if nothing follows it. Without a bracket of its own
+    # it cannot end the array early, so the array alone tells.
+    item = F.try_parse_json(F.concat(F.lit("["), F.col("_clean"), F.lit("]")))
+    field = F.try_parse_json(F.concat(F.lit('{"v":'), F.col("_clean"), F.lit("}")))
+    alone = F.col("_item").isNotNull() & (~F.col("_clean").contains("]") | field.isNotNull()) & F.expr("variant_get(_item, '$[1]')").isNull()
+    value = F.when(alone, F.expr("variant_get(_item, '$[0]')"))
+    # A filter on a decoded column would parse the message again for each mention of it, but
+    # filters do not move below an explode: of one value, it keeps every row as it is.
+    parsed = df.withColumn("_clean", cleaned).withColumn("_item", item).select(*keep, F.explode(F.array(value)).alias("_v"))
     # 1. One variant per key: SQL NULL when the key is absent, a variant null for JSON null.
     fields = parsed.select(
         *keep,

@@ -192,3 +192,15 @@ def test_double_cells_follow_the_rule(spark):
                 assert got[i]["transaction_amount"] is None, v
 
     check()
+
+
+def test_a_filter_on_decoded_columns_does_not_parse_messages_again(spark):
+    # Payloads made up for the test: sound, followed by more text, closing the array early, with a bare NaN.
+    sound = '{"id": 7, "note": "a ] b"}'
+    payloads = [sound, sound + " x", sound + "]", sound + ", 1", '{"id": 8, "velocity_score": NaN}', '{"id": 9} ] [']
+    decoded = messages.decode_payload(spark.createDataFrame([(p,) for p in payloads], "payload string"))
+    found = decoded.where("id is not null")
+    assert sorted(r["id"] for r in found.collect()) == [7, 8]
+    assert decoded.where("error = 'malformed'").count() == 4
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("parseJson") == 2
