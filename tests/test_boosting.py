@@ -90,6 +90,34 @@ def test_best_split_matches_a_trial_of_every_cut():
     assert covers[0].sum() == pytest.approx(weight.sum())
 
 
+@pytest.mark.parametrize("depth", [3, 9])
+def test_rows_reach_the_same_leaves_whichever_way_they_are_led(monkeypatch, depth):
+    rng, full = np.random.default_rng(4), 2 ** (depth + 1) - 1
+    child = np.arange(full)
+    inner = rng.permutation(2**depth - 1)[: 2**depth - 3]
+    child[inner] = 2 * inner + 1
+    cut = np.where(child == np.arange(full), 255, rng.integers(0, 31, full)).astype(np.uint8)
+    tree = boosting.Tree(rng.integers(0, 5, full), cut, child, *[np.zeros(full)] * 3)
+    bins = rng.integers(0, boosting.BINS, (5, 700)).astype(np.uint8)
+
+    def leaf(row):
+        node = 0
+        while child[node] != node:
+            node = child[node] + int(row[tree.feature[node]] > cut[node])
+        return node
+
+    for few in (0, boosting.FEW_SPLITS):
+        monkeypatch.setattr(boosting, "FEW_SPLITS", few)
+        assert tree.leaves(bins, depth).tolist() == [leaf(row) for row in bins.T]
+
+
+def test_a_tree_on_some_columns_is_counted_in_fewer_groups():
+    bins = np.random.default_rng(6).integers(0, boosting.BINS, (8, 50)).astype(np.uint8)
+    assert len(boosting.joint_columns(bins, dict.fromkeys(range(8), boosting.BINS))) == 4
+    (joint,) = boosting.joint_columns(bins, dict.fromkeys([2, 7], boosting.BINS))
+    assert joint.columns == [2, 7] and joint.code.tolist() == (bins[2].astype(int) * boosting.BINS + bins[7]).tolist()
+
+
 def test_the_pipeline_scores_as_its_trees_do(spark):
     tx = made_up_transactions(spark, n=400, seed=5)
     model, _ = model_ops.fit(tx, {"n_estimators": 8, "max_depth": 4})
